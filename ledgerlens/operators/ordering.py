@@ -23,6 +23,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,9 +61,17 @@ def desc(name: str, nulls_first: bool | None = None) -> Key:
     return Key(name, False, nulls_first)
 
 
+def _materialize(df: DataFrame) -> tuple[DataFrame, int]:
+    """Persist ``df`` once and count it, so the count, the range sort and the
+    final plan do not each recompute the (often aggregated) input."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.count()
+
+
 def with_running_totals(df: DataFrame, order: list[Key], totals: dict[str, Column],
                         *, single_task_limit: int = SINGLE_TASK_LIMIT,
-                        rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                        rows_per_range: int = ROWS_PER_RANGE,
+                        _positions_only: bool = False) -> DataFrame:
     """Add inclusive running sums of ``totals`` in ``order`` (rows frame).
 
     ``totals`` maps output names to per-row Columns; ``{"pos": F.lit(1)}``
@@ -70,7 +79,7 @@ def with_running_totals(df: DataFrame, order: list[Key], totals: dict[str, Colum
     ``df`` plus one column per total.
     """
     sort_cols = [k.column() for k in order]
-    n = df.count()
+    df, n = _materialize(df)
     if n <= single_task_limit:
         w = Window.orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding,
                                                    Window.currentRow)
@@ -79,12 +88,24 @@ def with_running_totals(df: DataFrame, order: list[Key], totals: dict[str, Colum
     ensure_checkpoint_dir(df.sparkSession)
     ranges = max(1, math.ceil(n / rows_per_range))
     vals = {f"_v_{name}": c for name, c in totals.items()}
+    # monotonically_increasing_id is (partition index << 33) + row index within
+    # the partition, taken after the sort, so it encodes the local position.
     ranged = (df.select("*", *[c.alias(v) for v, c in vals.items()])
               .repartitionByRange(ranges, *sort_cols)
               .sortWithinPartitions(*sort_cols)
               .withColumn("_range", F.spark_partition_id())
               .withColumn("_seq", F.monotonically_increasing_id())
               .checkpoint(eager=True))
+    local_pos = F.col("_seq") - F.shiftleft(F.col("_range").cast("long"), 33) + 1
+    if _positions_only:
+        per_range = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).collect()
+        offsets, run = {}, 0
+        for r in sorted(per_range, key=lambda r: r["_range"]):
+            offsets[r["_range"]] = run
+            run += r["_n"]
+        m = F.create_map(*[F.lit(x) for i, o in offsets.items() for x in (i, o)])
+        return ranged.select(*df.columns, *[(m[F.col("_range")] + local_pos).alias(name)
+                                            for name in totals])
     # one row per range: the range's totals, then exclusive prefix offsets
     per_range = ranged.groupBy("_range").agg(*[F.sum(v).alias(v) for v in vals]).collect()
     per_range.sort(key=lambda r: r["_range"])
@@ -98,7 +119,7 @@ def with_running_totals(df: DataFrame, order: list[Key], totals: dict[str, Colum
     local = Window.partitionBy("_range").orderBy("_seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     out = []
-    for name, v in (zip(totals, vals)):
+    for name, v in zip(totals, vals):
         m = F.create_map(*[x for i, o in zip(ids, offsets[v]) for x in (F.lit(i), F.lit(o))])
         out.append((m[F.col("_range")] + F.sum(v).over(local)).alias(name))
     return ranged.select(*df.columns, *out)
@@ -106,7 +127,8 @@ def with_running_totals(df: DataFrame, order: list[Key], totals: dict[str, Colum
 
 def with_position(df: DataFrame, order: list[Key], name: str = "pos", **kw) -> DataFrame:
     """1-based position of every row in a total ``order``."""
-    return with_running_totals(df, order, {name: F.lit(1).cast("long")}, **kw)
+    return with_running_totals(df, order, {name: F.lit(1).cast("long")}, _positions_only=True,
+                               **kw)
 
 
 def tile_of(pos: Column, n: Column | int, tiles: int) -> Column:
@@ -122,7 +144,7 @@ def tile_of(pos: Column, n: Column | int, tiles: int) -> Column:
 def with_ntiles(df: DataFrame, specs: dict[str, list[Key]], tiles: int, *,
                 single_task_limit: int = SINGLE_TASK_LIMIT, **kw) -> DataFrame:
     """Add one NTILE column per entry of ``specs`` (output name -> total order)."""
-    n = df.count()
+    df, n = _materialize(df)
     if n <= single_task_limit:
         return df.select("*", *[
             F.ntile(tiles).over(Window.orderBy(*[k.column() for k in order])).alias(name)
@@ -144,9 +166,10 @@ def with_rank(df: DataFrame, value: Key, tiebreak: list[Key], name: str = "rank"
     the value and an equi-join (null values form one group).
     """
     limit = kw.get("single_task_limit", SINGLE_TASK_LIMIT)
-    if df.count() <= limit:
+    df, n = _materialize(df)
+    if n <= limit:
         return df.withColumn(name, F.rank().over(Window.orderBy(value.column())))
     pos = with_position(df, [value, *tiebreak], "_pos", **kw)
-    first = pos.groupBy(value.name).agg(F.min("_pos").alias("_first"))
-    return (pos.join(first, pos[value.name].eqNullSafe(first[value.name]))
-            .select(*[pos[c] for c in df.columns], first["_first"].cast("int").alias(name)))
+    first = pos.groupBy(F.col(value.name).alias("_rv")).agg(F.min("_pos").alias("_first"))
+    j = pos.join(first, F.col(value.name).eqNullSafe(F.col("_rv")))
+    return j.select(*df.columns, F.col("_first").cast("int").alias(name))
