@@ -153,7 +153,7 @@ def rfm_metrics(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per customer with completed lines.
 
     Recency counts back from the latest completed order date in ``orders``
-    (even an order without lines); the reference date is a scalar subquery.
+    (even an order without lines); that as-of date is a scalar subquery.
     """
     ref = completed_orders(orders).agg(F.max("order_date")).scalar()
     per_customer = (order_totals(orders, lines).where(F.col("customer_id").isNotNull())

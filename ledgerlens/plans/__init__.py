@@ -12,7 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """The DuckDB statement that states what job ``name`` returns."""
     return resources.files("ledgerlens.plans").joinpath("sql", f"{name}.sql").read_text()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn as M
 from ledgerlens.plans import churn as P
-from ledgerlens.plans import reference_sql
+from ledgerlens.plans import job_sql
 from tests.helpers import assert_same_rows
 
 
@@ -16,7 +16,7 @@ from tests.helpers import assert_same_rows
                                  "churn_rate_by_tenure_bucket", "stratified_split",
                                  "class_weights", "feature_standardize", "one_hot_encode"])
 def test_job_matches_sql(spark, sf_dir, duck, job):
-    cur = duck.execute(reference_sql(job))
+    cur = duck.execute(job_sql(job))
     want = cur.fetchall()
     got = getattr(P, job)(spark, sf_dir)
     assert got.columns == [d[0] for d in cur.description]
@@ -26,7 +26,7 @@ def test_job_matches_sql(spark, sf_dir, duck, job):
 @pytest.mark.parametrize("job", ["stratified_split", "churn_dataset_summary", "one_hot_encode"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job):
     assert_same_rows(getattr(P, job)(spark, odd_dir).collect(),
-                     duck_odd.execute(reference_sql(job)).fetchall())
+                     duck_odd.execute(job_sql(job)).fetchall())
 
 
 def test_split_sizes_largest_remainder():

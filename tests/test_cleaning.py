@@ -12,7 +12,7 @@ from ledgerlens.functions import parse, text
 from ledgerlens.operators import cleaning as C
 from ledgerlens.operators import quality as Q
 from ledgerlens.plans import cleaning as P
-from ledgerlens.plans import reference_sql
+from ledgerlens.plans import job_sql
 from ledgerlens.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows
 
@@ -26,7 +26,7 @@ def _apply(spark, fn, values, typ="string"):
                                  "country_canonicalize"])
 def test_job_matches_sql(spark, sf_dir, duck, job):
     assert_same_rows(getattr(P, job)(spark, sf_dir).collect(),
-                     duck.execute(reference_sql(job)).fetchall())
+                     duck.execute(job_sql(job)).fetchall())
 
 
 def test_missing_tokens(spark):

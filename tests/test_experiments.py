@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import stats
 from ledgerlens.operators import experiments as X
 from ledgerlens.plans import experiments as P
-from ledgerlens.plans import reference_sql
+from ledgerlens.plans import job_sql
 from tests.helpers import assert_same_rows
 
 
@@ -31,7 +31,7 @@ def published(spark):
 
 @pytest.mark.parametrize("job", ["experiment_arm_summary", "conversion_lift", "wald_margins"])
 def test_job_matches_sql(spark, sf_dir, duck, job):
-    cur = duck.execute(reference_sql(job))
+    cur = duck.execute(job_sql(job))
     want = cur.fetchall()
     got = getattr(P, job)(spark, sf_dir)
     assert got.columns == [d[0] for d in cur.description]
