@@ -6,7 +6,9 @@ same conventions as Python's format mini-language for ``,.0f``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,3 +27,12 @@ def delta_label(pct: Column, decimals: int = 1, suffix: str = "% MoM") -> Column
     """A percentage change, ``-3.14`` -> ``-3.1% MoM``; NULL stays NULL."""
     return F.when(pct.isNotNull(), F.concat(
         F.regexp_replace(F.format_number(pct.cast("double"), decimals), ",", ""), F.lit(suffix)))
+
+
+def format_metrics(df: DataFrame, money: Sequence[str] = (), percent: Sequence[str] = (),
+                   delta: Sequence[str] = ()) -> DataFrame:
+    """Replace the named columns by their display texts (money, percent, delta)."""
+    kinds = {**{c: money_label for c in money}, **{c: percent_label for c in percent},
+             **{c: delta_label for c in delta}}
+    return df.select(*[kinds[c](F.col(c)).alias(c) if c in kinds else F.col(c)
+                       for c in df.columns])

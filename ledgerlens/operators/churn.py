@@ -80,7 +80,8 @@ def histogram_by_class(df: DataFrame, col: str = "tenure_months", bins: int = 24
                            F.when(same, F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
                            F.when(same, F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
     w = (F.col("hi") - F.col("lo")) / bins
-    counted = (lab.join(bounds, "churn_flag")
+    # bounds has one row per label class (at most two): a proven-small broadcast
+    counted = (lab.join(F.broadcast(bounds), "churn_flag")
                .select("churn_flag", F.least(F.floor((F.col(col) - F.col("lo")) / w) + 1,
                                             F.lit(bins)).cast("int").alias("bin"))
                .groupBy("churn_flag", "bin").agg(F.count(F.lit(1)).alias("count")))

@@ -20,6 +20,7 @@ from ledgerlens.operators import cleaning as C
 from ledgerlens.operators import quality as Q
 from ledgerlens.session import run_folder
 from ledgerlens.sources.csv import read_csv_text, write_csv
+from ledgerlens.sources.reports import read_quality_report, write_quality_report
 from ledgerlens.sources.tables import read_table
 
 
@@ -152,7 +153,8 @@ def run_cleaning_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> Clean
 
     The clean table is persisted once so that the gates, the report and the
     write all read the same rows without recomputing the pipeline.  Writes
-    go to ``out_dir/clean`` (headered CSV) and ``out_dir/quality_report``.
+    go to ``out_dir/clean`` (headered CSV) and ``out_dir/quality_report``
+    (JSON lines).
     """
     run = C.clean_extract(raw)
     clean = run.clean.persist(StorageLevel.MEMORY_AND_DISK)
@@ -165,11 +167,11 @@ def run_cleaning_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> Clean
         gate_df = spark.createDataFrame([(g.gate, g.passed) for g in gates], "gate string, passed boolean")
         clean_path, report_path = f"{out_dir}/clean", f"{out_dir}/quality_report"
         write_csv(clean, clean_path)
-        write_csv(quality_report(run, gate_df), report_path, single_file=True)
+        write_quality_report(quality_report(run, gate_df), report_path)
     finally:
         clean.unpersist()
     return CleaningOutput(clean_path, report_path,
-                          read_written_clean(spark, clean_path), read_csv_text(spark, report_path))
+                          read_written_clean(spark, clean_path), read_quality_report(spark, report_path))
 
 
 def read_written_clean(spark: SparkSession, path: str) -> DataFrame:
