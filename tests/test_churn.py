@@ -124,3 +124,23 @@ def test_training_job_summary(spark, sf_dir, tmp_path):
     assert r.roc_auc > 0.70
     drivers = spark.read.parquet(str(tmp_path / "run" / "drivers"))
     assert drivers.where(F.col("feature") == "intercept").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_histogram_matches_numpy(spark, request, folder):
+    import pandas as pd
+    d = request.getfixturevalue(folder)
+    pdf = pd.read_parquet(f"{d}/subscribers.parquet")
+    pdf["flag"] = (pdf["churn"] == "Yes").astype(int)
+    got = {(r.churn_flag, r.bin): r for r in P.tenure_histogram_by_class(spark, d).collect()}
+    for flag, part in pdf.groupby("flag"):
+        vals = part["tenure_months"].dropna().to_numpy(float)
+        lo, hi = vals.min(), vals.max()
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        counts, edges = np.histogram(vals, bins=24, range=(lo, hi))
+        for b in range(24):
+            r = got[(flag, b + 1)]
+            assert r.count == counts[b]
+            assert r.bin_low == pytest.approx(edges[b], abs=1e-9)
+            assert r.bin_high == pytest.approx(edges[b + 1], abs=1e-9)
