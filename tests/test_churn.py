@@ -141,6 +141,6 @@ def test_histogram_matches_numpy(spark, request, folder):
         counts, edges = np.histogram(vals, bins=24, range=(lo, hi))
         for b in range(24):
             r = got[(flag, b + 1)]
-            assert r.count == counts[b]
+            assert r["count"] == counts[b]
             assert r.bin_low == pytest.approx(edges[b], abs=1e-9)
             assert r.bin_high == pytest.approx(edges[b + 1], abs=1e-9)
