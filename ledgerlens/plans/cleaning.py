@@ -151,14 +151,17 @@ class CleaningOutput:
 def run_cleaning_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> CleaningOutput:
     """Clean ``raw``, evaluate every gate, and write only if all pass.
 
-    The clean table is persisted once so that the gates, the report and the
-    write all read the same rows without recomputing the pipeline.  Writes
+    The tidied rows are persisted once so that the gates, the audit, the
+    report and the write all read the same rows without recomputing the
+    pipeline.  Writes
     go to ``out_dir/clean`` (headered CSV) and ``out_dir/quality_report``
     (JSON lines).
     """
     run = C.clean_extract(raw)
-    clean = run.clean.persist(StorageLevel.MEMORY_AND_DISK)
-    run = C.CleaningRun(run.normalized, run.deduplicated, run.flagged, clean)
+    # the flagged rows feed the clean table, the gates, the audit and the write
+    flagged = run.flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    clean = flagged.select(*C.CLEAN_COLUMNS)
+    run = C.CleaningRun(run.normalized, run.deduplicated, flagged, clean)
     try:
         gates = Q.quality_gates(clean).collect()
         failed = [g.gate for g in gates if not g.passed]
@@ -169,7 +172,7 @@ def run_cleaning_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> Clean
         write_csv(clean, clean_path)
         write_quality_report(quality_report(run, gate_df), report_path)
     finally:
-        clean.unpersist()
+        flagged.unpersist()
     return CleaningOutput(clean_path, report_path,
                           read_written_clean(spark, clean_path), read_quality_report(spark, report_path))
 
