@@ -7,6 +7,7 @@ controls U+001C-U+001F.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -41,9 +42,18 @@ def collapse_spaces(c: Column) -> Column:
     return F.regexp_replace(strip(c), f"(?U){WS}+", " ")
 
 
+def _missing_pattern(tokens: Sequence[str]) -> str:
+    words = "|".join(re.escape(t) for t in tokens if t)
+    return f"(?U)(?i)^{WS}*(?:{words})?{WS}*$"
+
+
 def is_missing(c: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    """True for NULL and for texts that, stripped and lower-cased, are a missing token."""
-    return c.isNull() | F.lower(strip(c)).isin(list(tokens))
+    """True for NULL and for texts that, stripped and lower-cased, are a missing token.
+
+    One anchored, case-insensitive match: optional white space, an optional
+    token, optional white space.
+    """
+    return c.isNull() | c.rlike(_missing_pattern(tokens))
 
 
 def null_if_missing(c: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
