@@ -251,12 +251,16 @@ def cohort_retention(orders: DataFrame, max_offset: int = 6) -> DataFrame:
     rel = active.select("customer_id", first.alias("c"), "m").select(
         month_text(F.col("c")).alias("cohort_month"),
         _month_offset(F.col("m"), F.col("c")).alias("month_offset"))
-    sizes = rel.where(F.col("month_offset") == 0).groupBy("cohort_month").agg(
-        F.count(F.lit(1)).alias("cohort_size"))
     counts = (rel.where(F.col("month_offset").between(0, max_offset))
               .groupBy("cohort_month", "month_offset")
               .agg(F.count(F.lit(1)).alias("active_customers")))
-    return counts.join(sizes, "cohort_month").select(
+    # every customer is active in their own cohort month, so the offset-0
+    # count is the cohort size; a window over this small result replaces a
+    # second pass and a join
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", size.alias("cohort_size"), "month_offset",
+                         "active_customers").select(
         "cohort_month", "cohort_size", "month_offset", "active_customers",
         F.round(F.col("active_customers") * 100.0 / F.col("cohort_size"), 1)
         .alias("retention_pct"))
