@@ -144,3 +144,36 @@ def test_histogram_matches_numpy(spark, request, folder):
             assert r["count"] == counts[b]
             assert r.bin_low == pytest.approx(edges[b], abs=1e-9)
             assert r.bin_high == pytest.approx(edges[b + 1], abs=1e-9)
+
+
+def test_report_and_matrix_match_brute_force(spark):
+    rng = np.random.default_rng(11)
+    y = rng.integers(0, 2, 200)
+    p = rng.random(200)
+    s = _scored(spark, list(y), list(p))
+    cm = {(r.actual, r.predicted): r["count"] for r in M.confusion_matrix(s).collect()}
+    pred = (p >= 0.5).astype(int)
+    for a in (0, 1):
+        for b in (0, 1):
+            assert cm[(a, b)] == int(((y == a) & (pred == b)).sum())
+    rep = {r.class_label: r for r in M.classification_report(M.confusion_matrix(s)).collect()}
+    for k, label in ((0, "Retained"), (1, "Churned")):
+        tp = ((y == k) & (pred == k)).sum()
+        prec, rec = tp / (pred == k).sum(), tp / (y == k).sum()
+        assert rep[label].precision == pytest.approx(prec)
+        assert rep[label].recall == pytest.approx(rec)
+        assert rep[label].f1 == pytest.approx(2 * prec * rec / (prec + rec))
+    assert rep["accuracy"].f1 == pytest.approx((y == pred).mean())
+    assert rep["macro avg"].recall == pytest.approx((rep["Retained"].recall + rep["Churned"].recall) / 2)
+
+
+def test_driver_tables_by_position(spark):
+    coefs = spark.createDataFrame([("intercept", 9.0)] + [(f"f{i}", float(c)) for i, c in
+                                                          enumerate([3, -1, 0.5, -2, 2, 0, 1])],
+                                  "feature string, coef double")
+    ratios = M.odds_ratios(coefs)
+    top = {(r.direction, r.rank): r.feature for r in M.top_drivers(ratios, 5).collect()}
+    assert [top[("increases", i)] for i in range(1, 6)] == ["f0", "f4", "f6", "f2", "f5"]
+    assert [top[("decreases", i)] for i in range(1, 6)] == ["f3", "f1", "f5", "f2", "f6"]
+    ext = [r.feature for r in M.extreme_drivers(ratios, 6).collect()]
+    assert sorted(ext) == sorted(["f3", "f1", "f5", "f2", "f6", "f4"] + ["f1", "f5", "f2", "f6", "f4", "f0"])

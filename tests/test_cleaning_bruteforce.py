@@ -108,3 +108,57 @@ def test_clean_table_matches_python(spark, folder):
     want = clean(raw)
     got = P._run(spark, folder).clean.collect()
     assert_same_rows(got, want)
+
+
+def _distinct(raw, col):
+    return {v for v in raw[col] if not missing(v)}
+
+
+def test_column_jobs_match_python(spark, folder):
+    raw = pd.read_parquet(f"{folder}/crm_extract.parquet")
+    got = {r.raw_date: r.order_date for r in P.multi_format_date_parse(spark, folder).collect()}
+    assert got == {v: date_of(v) for v in _distinct(raw, "order_date")}
+    got = {r.raw_price: r.unit_price for r in P.money_text_parse(spark, folder).collect()}
+    assert got == {v: money(v) for v in _distinct(raw, "unit_price")}
+    got = {r.raw_name: r.customer_name for r in P.person_name_normalize(spark, folder).collect()}
+    assert got == {v: name(v) for v in _distinct(raw, "customer_name")}
+    got = {r.raw_country: r.country for r in P.country_canonicalize(spark, folder).collect()}
+    assert got == {v: COUNTRIES.get(v.strip().lower()) for v in _distinct(raw, "country")}
+    got = {r.raw_email: (r.email, r.valid) for r in P.email_normalize_validate(spark, folder).collect()}
+    want = {}
+    for v in _distinct(raw, "email"):
+        e = v.strip().lower()
+        want[v] = (e, re.fullmatch(r"[^@\s]+@[^@\s]+\.[^@\s]+", e) is not None)
+    assert got == want
+    got = {(r.column_name, r.raw_value): r.value for r in P.range_enforce(spark, folder).collect()}
+    want = {}
+    for col, ok in (("quantity", lambda x: x > 0), ("customer_age", lambda x: 18 <= x <= 100)):
+        for v in _distinct(raw, col):
+            x = number(v)
+            want[(col, v)] = x if x is not None and ok(x) else None
+    assert got == want
+
+
+def test_profiles_gates_and_audit_match_python(spark, folder):
+    raw = pd.read_parquet(f"{folder}/crm_extract.parquet")
+    norm = [tuple(None if missing(v) else v for v in r) for r in raw.itertuples(index=False, name=None)]
+    table = clean(raw)
+    prof = {r.stage: r for r in P.table_profile(spark, folder).collect()}
+    assert (prof["before"].rows, prof["before"].duplicate_rows) == (len(norm), len(norm) - len(set(norm)))
+    assert (prof["after"].rows, prof["after"].columns) == (len(table), 10)
+    miss = {(r.stage, r.column_name): r.missing for r in P.missing_profile(spark, folder).collect()}
+    cols = ["order_id", "order_date", "customer_name", "email", "country", "category", "quantity",
+            "unit_price", "customer_age", "revenue"]
+    for i, c in enumerate(cols):
+        n = sum(1 for r in table if r[i] is None)
+        assert miss.get(("after", c), 0) == n
+    nulls = sum(1 for r in table for v in r if v is None)
+    assert P.completeness_score(spark, folder).first().completeness == \
+        pytest.approx(1 - nulls / (len(table) * 10))
+    gates = {r.gate: r.passed for r in P.quality_gates(spark, folder).collect()}
+    assert gates["dates_parsed"] == (sum(1 for r in table if r[1] is not None) / len(table) > 0.95)
+    audit = {r.metric: r.value for r in P.cleaning_audit(spark, folder).collect()}
+    assert audit["rows_in"] == len(norm) and audit["rows_out"] == len(table)
+    assert audit["countries_null"] == sum(1 for r in table if r[4] is None)
+    assert audit["dates_null"] == sum(1 for r in table if r[1] is None)
+    assert audit["prices_still_missing"] == sum(1 for r in table if r[7] is None)
