@@ -250,3 +250,9 @@ def daily_cumulative(df: DataFrame) -> DataFrame:
     return c.select("date", "n_c", "n_t", _div(F.col("x_c"), F.col("k_c")).alias("rate_c"),
                     _div(F.col("x_t"), F.col("k_t")).alias("rate_t"), z.alias("z"),
                     normal_two_sided_p(z).alias("p_value"))
+
+
+def daily_sample_ratio(df: DataFrame) -> DataFrame:
+    """Sample-ratio check per session day, to catch assignment drift early."""
+    s = arm_statistics(df.where(F.col("date").isNotNull()), by=["date"])
+    return s.select("date", *srm_columns())

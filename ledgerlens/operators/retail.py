@@ -61,7 +61,7 @@ def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
                  .agg(F.sum("line_total").alias("order_total"),
                       F.count(F.lit(1)).alias("line_count"),
                       F.sum("quantity").alias("units")))
-    o = completed_orders(orders).select("order_id", "customer_id", "order_date")
+    o = completed_orders(orders).select("order_id", "customer_id", "order_date", "channel")
     return per_order.join(o, "order_id")
 
 
@@ -300,3 +300,39 @@ def order_value_quantiles(totals: DataFrame, quantiles=(0.5, 0.9, 0.99),
         F.element_at(F.array(*[F.lit(float(x)) for x in quantiles]), F.col("i") + 1)
         .alias("quantile"),
         F.col("order_value").cast(MONEY_SUM).alias("order_value"))
+
+
+def channel_revenue_mix(totals: DataFrame) -> DataFrame:
+    """Completed revenue and orders per month and sales channel, with the
+    channel's share of the month's revenue (NULL channel is its own group)."""
+    g = (totals.groupBy(month_text(F.col("order_date")).alias("month"), "channel")
+         .agg(F.sum("order_total").alias("revenue"), F.count(F.lit(1)).alias("orders")))
+    month_total = F.sum("revenue").over(Window.partitionBy("month"))
+    return g.select("month", "channel", F.round("revenue", 2).cast(MONEY_SUM).alias("revenue"),
+                    "orders",
+                    F.round(F.try_divide(F.col("revenue") * 100, month_total), 1).cast("double")
+                    .alias("share_pct"))
+
+
+def repeat_purchase_rates(orders: DataFrame, windows=(30, 60, 90)) -> DataFrame:
+    """Per cohort month: customers and the share whose second completed order
+    came within each window (days) of their first.
+
+    Orders collapse to per-customer, per-day counts first, so the ordered
+    window per customer holds at most one row per day however many orders a
+    customer places; two orders on the first day count as a repeat after 0
+    days.
+    """
+    per_day = (_cohort_orders(orders).groupBy("customer_id", "order_date")
+               .agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    runs = per_day.select("customer_id", "order_date", F.sum("n").over(w).alias("upto"))
+    per_customer = runs.groupBy("customer_id").agg(
+        F.min("order_date").alias("first"),
+        F.min(F.when(F.col("upto") >= 2, F.col("order_date"))).alias("second"))
+    gap = F.datediff(F.col("second"), F.col("first"))
+    return per_customer.groupBy(month_text(F.col("first")).alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        *[F.round(F.avg(F.coalesce(gap <= d, F.lit(False)).cast("double")) * 100, 1)
+          .alias(f"within_{d}_pct") for d in windows])

@@ -71,3 +71,7 @@ def experiment_readout(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or run_folder(spark, "experiment_readout")
     X.segment_lift(sessions, "device").write.mode("overwrite").parquet(f"{out}/device_segments")
     return X.experiment_readout(sessions)
+
+
+def experiment_srm_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.daily_sample_ratio(_sessions(spark, data_dir))

@@ -92,3 +92,11 @@ def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataF
 
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.order_value_quantiles(R.order_totals(*_orders_lines(spark, data_dir)))
+
+
+def channel_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.channel_revenue_mix(R.order_totals(*_orders_lines(spark, data_dir)))
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.repeat_purchase_rates(read_table(spark, data_dir, "retail_orders"))

@@ -78,3 +78,16 @@ def test_daily_cumulative_matches_pandas(spark, folder):
         s = _arms(pdf[pdf["date"] <= day])
         assert (got[day].n_c, got[day].n_t) == (s["c"]["n"], s["t"]["n"])
         assert got[day].rate_t == pytest.approx(s["t"]["rate"], rel=1e-12)
+
+
+def test_daily_srm_matches_pandas(spark, folder):
+    pdf = pd.read_parquet(f"{folder}/experiment_sessions.parquet")
+    got = {r.date: r for r in P.experiment_srm_by_day(spark, folder).collect()}
+    for day, part in pdf[pdf["date"].notna()].groupby("date"):
+        s = _arms(part)
+        nc, nt = s["c"]["n"], s["t"]["n"]
+        if nc + nt == 0:
+            continue
+        chi2 = (nt - nc) ** 2 / (nt + nc)
+        assert got[day].chi2 == pytest.approx(chi2, rel=1e-12)
+        assert got[day].p_value == pytest.approx(math.erfc(math.sqrt(chi2 / 2)), rel=1e-9, abs=1e-15)
