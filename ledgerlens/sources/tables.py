@@ -62,3 +62,29 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def _fs_status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    return _fs_status(spark, path) is not None
+
+
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to stream table ``name`` from.
+
+    A table stored as a folder of Parquet files is streamed as that folder;
+    a single ``<name>.parquet`` file is streamed from ``data_dir`` with a
+    file-name filter, since a file stream reads folders, not files.
+    """
+    path = table_path(data_dir, name)
+    status = _fs_status(spark, path)
+    if status is not None and status.isDirectory():
+        return path, None
+    return data_dir, f"{name}.parquet"

@@ -67,7 +67,9 @@ def run_daily_revenue(spark: SparkSession, lines_folder: str, orders: DataFrame,
 
 
 def read_daily_revenue(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, ["order_date"]).select("order_date", "lines", "revenue")
+    return read_latest(spark, table, ["order_date"],
+                       "order_date date, lines bigint, revenue decimal(38,2)").select(
+        "order_date", "lines", "revenue")
 
 
 def is_late(hours: int = LATE_AFTER_HOURS):
@@ -101,7 +103,9 @@ def run_experiment_monitor(spark: SparkSession, sessions_folder: str, table: str
 
 
 def read_monitor(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, ["date", "group"]).select(
+    return read_latest(spark, table, ["date", "group"],
+                       "date date, group string, sessions bigint, conversions bigint, "
+                       "revenue decimal(38,2)").select(
         "date", "group", "sessions", "conversions", "revenue")
 
 
@@ -121,7 +125,7 @@ def run_extract_cleaning(spark: SparkSession, raw_folder: str, table: str, check
     cleaned = C.clean_record_stream(normalized.dropDuplicates(list(C.RAW_COLUMNS)))
     _run(cleaned.writeStream.format("parquet").option("path", table).outputMode("append"),
          checkpoint)
-    return spark.read.parquet(table)
+    return spark.read.schema(cleaned.schema).parquet(table)
 
 
 def orders_table(spark: SparkSession, data_dir: str) -> DataFrame:

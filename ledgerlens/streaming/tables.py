@@ -14,14 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.tables import path_exists
+
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write (or rewrite) one batch's rows of a batch-upsert table."""
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
 
 
-def read_latest(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row written by the latest batch."""
+def read_latest(spark: SparkSession, table: str, keys: Sequence[str],
+                schema: str | None = None) -> DataFrame:
+    """Per key, the row written by the latest batch.
+
+    Before any batch has been written the table is empty (of ``schema``).
+    """
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
     df = spark.read.parquet(table)
     values = [c for c in df.columns if c not in (*keys, "batch")]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
