@@ -178,8 +178,7 @@ class Encoding:
     levels: dict[str, list[str]]          # kept levels per categorical column, in order
 
     def feature_names(self) -> list[str]:
-        return list(self.means) + [f"{c}_{lv}" for c, lvs in self.levels.items()
-                                            for lv in lvs]
+        return list(self.means) + [f"{c}_{lv}" for c, lvs in self.levels.items() for lv in lvs]
 
     def feature_columns(self) -> list[Column]:
         cols = []

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.stats import (Z_975, chi2_1df_sf, normal_cdf, normal_two_sided_p,
+from ledgerlens.functions.stats import (Z_975, chi2_1df_sf, normal_two_sided_p,
                                         power_root, power_two_sided, student_t_two_sided_p)
 
 CONTROL, TREATMENT = "control", "treatment"
