@@ -137,28 +137,32 @@ def sample_size_columns(power: float = 0.8, z: float = Z_975) -> list[Column]:
             F.when(h != 0, 2 * F.pow(F.lit(d_star) / h, 2)).alias("n_per_arm")]
 
 
-def sample_ratio_check(df: DataFrame) -> DataFrame:
-    return arm_statistics(df).select(*srm_columns())
+def _by_cols(by: Sequence[str]) -> list[Column]:
+    return [F.col(b) for b in by]
 
 
-def conversion_ztest(df: DataFrame) -> DataFrame:
-    return arm_statistics(df).select(*ztest_columns())
+def sample_ratio_check(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return arm_statistics(df, by).select(*_by_cols(by), *srm_columns())
 
 
-def conversion_lift(df: DataFrame) -> DataFrame:
-    return arm_statistics(df).select(*lift_columns())
+def conversion_ztest(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return arm_statistics(df, by).select(*_by_cols(by), *ztest_columns())
 
 
-def revenue_welch_test(df: DataFrame) -> DataFrame:
-    return arm_statistics(df).select(*welch_columns())
+def conversion_lift(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return arm_statistics(df, by).select(*_by_cols(by), *lift_columns())
 
 
-def achieved_power(df: DataFrame) -> DataFrame:
-    return arm_statistics(df).select(*power_columns())
+def revenue_welch_test(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return arm_statistics(df, by).select(*_by_cols(by), *welch_columns())
 
 
-def required_sample_size(df: DataFrame, power: float = 0.8) -> DataFrame:
-    return arm_statistics(df).select(*sample_size_columns(power))
+def achieved_power(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return arm_statistics(df, by).select(*_by_cols(by), *power_columns())
+
+
+def required_sample_size(df: DataFrame, power: float = 0.8, by: Sequence[str] = ()) -> DataFrame:
+    return arm_statistics(df, by).select(*_by_cols(by), *sample_size_columns(power))
 
 
 def _per_arm(df: DataFrame) -> DataFrame:
@@ -204,32 +208,32 @@ def _decision(p_value: Column, ci_low: Column, power: Column, alpha: float = ALP
     return F.coalesce((p_value < alpha) & (ci_low > 0) & (power >= 0.8), F.lit(False))
 
 
-def _readout_row(stats: DataFrame) -> DataFrame:
+def _readout_row(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every test over one statistics row, under unambiguous names."""
     srm, zt, lift = srm_columns(), ztest_columns(), lift_columns()
     welch, power, size = welch_columns(), power_columns(), sample_size_columns()
     return stats.select(
-        "n_c", "n_t", srm[3].alias("srm_p"), srm[4].alias("srm_ok"), "rate_c", "rate_t",
+        *_by_cols(by), "n_c", "n_t", srm[3].alias("srm_p"), srm[4].alias("srm_ok"), "rate_c", "rate_t",
         lift[0], lift[3], lift[4], zt[0], zt[1].alias("p_value"),
         welch[5].alias("revenue_p"), power[1], size[1])
 
 
-def ship_decision(df: DataFrame) -> DataFrame:
+def ship_decision(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Ship when significant, the lift interval is above 0 and power >= 0.8.
 
     The revenue test and the sample-ratio check are reported alongside but do
     not enter the rule.
     """
-    r = _readout_row(arm_statistics(df))
-    return r.select("p_value", "ci_low", "power", "revenue_p", "srm_ok",
+    r = _readout_row(arm_statistics(df, by), by)
+    return r.select(*_by_cols(by), "p_value", "ci_low", "power", "revenue_p", "srm_ok",
                     _decision(F.col("p_value"), F.col("ci_low"), F.col("power")).alias("ship"))
 
 
-def experiment_readout(df: DataFrame) -> DataFrame:
-    """The whole readout in one row, from one statistics row."""
-    r = _readout_row(arm_statistics(df))
-    return r.select("n_c", "n_t", "srm_p", "rate_c", "rate_t", "abs_lift", "ci_low", "ci_high",
-                    "z", "p_value", "revenue_p", "power", "n_per_arm",
+def experiment_readout(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The whole readout in one row (per ``by`` group), from one statistics row."""
+    r = _readout_row(arm_statistics(df, by), by)
+    return r.select(*_by_cols(by), "n_c", "n_t", "srm_p", "rate_c", "rate_t", "abs_lift", "ci_low",
+                    "ci_high", "z", "p_value", "revenue_p", "power", "n_per_arm",
                     _decision(F.col("p_value"), F.col("ci_low"), F.col("power")).alias("ship"))
 
 

@@ -101,3 +101,14 @@ def test_readout_row_agrees_with_single_tests(spark, sf_dir):
     r = P.experiment_readout(spark, sf_dir).first()
     assert r.z == pytest.approx(P.conversion_ztest(spark, sf_dir).first().z)
     assert r.ship == P.ship_decision(spark, sf_dir).first().ship
+
+
+def test_by_columns_analyse_segments_in_one_pass(spark, sf_dir):
+    df = spark.read.parquet(f"{sf_dir}/experiment_sessions.parquet")
+    per_device = {r.device: r for r in X.conversion_ztest(df.where(F.col("device").isNotNull()),
+                                                          by=["device"]).collect()}
+    for dev, r in per_device.items():
+        alone = X.conversion_ztest(df.where(F.col("device") == dev)).first()
+        assert r.z == pytest.approx(alone.z) and r.p_value == pytest.approx(alone.p_value)
+    ship = X.ship_decision(df, by=["device"]).collect()
+    assert len(ship) == df.select("device").distinct().count()
