@@ -112,3 +112,9 @@ def test_by_columns_analyse_segments_in_one_pass(spark, sf_dir):
         assert r.z == pytest.approx(alone.z) and r.p_value == pytest.approx(alone.p_value)
     ship = X.ship_decision(df, by=["device"]).collect()
     assert len(ship) == df.select("device").distinct().count()
+
+
+def test_readout_writes_device_table(spark, sf_dir, tmp_path):
+    P.experiment_readout(spark, sf_dir, out_dir=str(tmp_path))
+    written = spark.read.parquet(str(tmp_path / "device_segments"))
+    assert_same_rows(written.collect(), P.device_segment_lift(spark, sf_dir).collect())
