@@ -18,18 +18,22 @@ def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns, missing cells, duplicate ids and churn rate of the subscriber table."""
     return M.dataset_summary(_subscribers(spark, data_dir))
 
 
 def churn_rate_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per contract, internet service and payment method value."""
     return M.churn_rate_by(_subscribers(spark, data_dir))
 
 
 def tenure_histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenure histogram (24 bins) of churned and retained subscribers."""
     return M.histogram_by_class(_subscribers(spark, data_dir))
 
 
 def churn_rate_by_tenure_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per tenure bucket."""
     return M.churn_rate_by_bucket(_subscribers(spark, data_dir))
 
 
@@ -47,18 +51,22 @@ def _test(split: DataFrame) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per class in the training and test split."""
     return M.split_counts(_split(spark, data_dir))
 
 
 def feature_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training mean and deviation of the numeric features."""
     return M.standardizer(_train(_split(spark, data_dir)))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator features learned from the training rows."""
     return M.one_hot_levels(_train(_split(spark, data_dir)))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced class weights of the training rows."""
     return M.class_weights(_train(_split(spark, data_dir)))
 
 
@@ -70,44 +78,54 @@ class Fitted:
 
 
 def fit_and_score(spark: SparkSession, data_dir: str) -> Fitted:
+    """Split, fit on the training rows, and score the test rows."""
     split = _split(spark, data_dir)
     model = M.fit_churn_model(_train(split))
     return Fitted(split, model, M.score(model, _test(split)))
 
 
 def churn_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the weighted, L2-penalised logistic churn model."""
     return fit_and_score(spark, data_dir).model.coefficient_frame(spark)
 
 
 def churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability and predicted class for every test row."""
     return fit_and_score(spark, data_dir).scored
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted churn on the test rows."""
     return M.confusion_matrix(fit_and_score(spark, data_dir).scored)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class, accuracy and averages."""
     return M.classification_report(confusion_matrix(spark, data_dir))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of the model on the test rows."""
     return M.roc_curve(fit_and_score(spark, data_dir).scored)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the ROC curve on the test rows."""
     return M.roc_auc(fit_and_score(spark, data_dir).scored)
 
 
 def churn_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient and odds ratio per feature."""
     return M.odds_ratios(churn_logistic_fit(spark, data_dir))
 
 
 def top_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five features that raise churn most and the five that lower it most."""
     return M.top_drivers(churn_odds_ratios(spark, data_dir), k=5)
 
 
 def extreme_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six lowest and six highest coefficients, for the drivers chart."""
     return M.extreme_drivers(churn_odds_ratios(spark, data_dir), k=6)
 
 

@@ -37,34 +37,41 @@ def _run(spark: SparkSession, data_dir: str) -> C.CleaningRun:
 
 
 def missing_token_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw extract rows with missing-value spellings turned into NULL."""
     return _run(spark, data_dir).normalized
 
 
 def exact_duplicate_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct normalised rows of the raw extract."""
     return _run(spark, data_dir).deduplicated
 
 
 def country_canonicalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct country text and its canonical country (NULL when unknown)."""
     t = C.distinct_texts(_raw(spark, data_dir), "country", "raw_country")
     return t.select("raw_country", canonicalize(F.col("raw_country")).alias("country"))
 
 
 def multi_format_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct date text and the date it parses to (first matching format)."""
     t = C.distinct_texts(_raw(spark, data_dir), "order_date", "raw_date")
     return t.select("raw_date", parse_date(F.col("raw_date")).alias("order_date"))
 
 
 def money_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct price text and its amount in cents precision."""
     t = C.distinct_texts(_raw(spark, data_dir), "unit_price", "raw_price")
     return t.select("raw_price", parse_money(F.col("raw_price")).alias("unit_price"))
 
 
 def numeric_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct quantity and age text and the number it denotes."""
     t = C.numeric_texts(_raw(spark, data_dir))
     return t.select("column_name", "raw_value", coerce_number(F.col("raw_value")).alias("value"))
 
 
 def range_enforce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coerced quantities and ages with impossible values nulled."""
     t = numeric_coerce(spark, data_dir)
     return t.select("column_name", "raw_value",
                     C.enforce_range(F.col("value"), C.range_rule(F.col("column_name"), F.col("value")))
@@ -72,48 +79,57 @@ def range_enforce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_name_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct name text and its tidied, title-cased form."""
     t = C.distinct_texts(_raw(spark, data_dir), "customer_name", "raw_name")
     return t.select("raw_name", normalize_name(F.col("raw_name")).alias("customer_name"))
 
 
 def email_normalize_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct email text, normalised, with its shape check."""
     t = C.distinct_texts(_raw(spark, data_dir), "email", "raw_email")
     e = normalize_email(F.col("raw_email"))
     return t.select("raw_email", e.alias("email"), email_is_valid(e).alias("valid"))
 
 
 def revenue_derive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity, parsed price and derived revenue per deduplicated row (before imputation)."""
     f = _run(spark, data_dir).flagged
     return f.select("order_id", "quantity", F.col("_price_before").alias("unit_price"), "revenue")
 
 
 def group_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed price and the price after filling gaps with the category median."""
     f = _run(spark, data_dir).flagged
     return f.select("order_id", "category", F.col("_price_before").alias("price_before"),
                     "unit_price")
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns and duplicate rows before and after cleaning."""
     run = _run(spark, data_dir)
     return Q.profile_table(run.normalized, "before").unionByName(
         Q.profile_table(run.clean, "after"))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column before and after cleaning."""
     run = _run(spark, data_dir)
     return Q.profile_missing(run.normalized, "before").unionByName(
         Q.profile_missing(run.clean, "after"))
 
 
 def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five quality gates of the clean table, all evaluated."""
     return Q.quality_gates(_run(spark, data_dir).clean)
 
 
 def completeness_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of non-null cells in the clean table."""
     return Q.completeness(_run(spark, data_dir).clean)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each cleaning step found or changed, as (metric, value)."""
     return C.cleaning_audit(_run(spark, data_dir))
 
 
@@ -189,6 +205,8 @@ def read_written_clean(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sales_extract_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The production cleaning job: the clean table, written with its report
+    only when every gate passes (raises :class:`QualityGateError` otherwise)."""
     out = out_dir or run_folder(spark, "sales_extract_cleaning")
     return run_cleaning_job(spark, _raw(spark, data_dir), out).clean
 

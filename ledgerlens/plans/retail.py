@@ -14,89 +14,111 @@ def _orders_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def completed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of a completed order with its customer, date and line total; the base of the
+    retail reports."""
     return R.completed_lines(*_orders_lines(spark, data_dir))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total completed revenue, completed orders with lines and average order value, in one row."""
     return R.headline_kpis(R.order_totals(*_orders_lines(spark, data_dir)))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and distinct completed orders per month that has sales."""
     return R.monthly_revenue(R.order_totals(*_orders_lines(spark, data_dir)))
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with the previous month present and the month-over-month growth in percent."""
     return R.monthly_growth(monthly_revenue(spark, data_dir))
 
 
 def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed lines with the catalogue's product name and category (unknown products drop out)."""
     o, l = _orders_lines(spark, data_dir)
     return R.product_lines(o, l, read_table(spark, data_dir, "product_catalog"))
 
 
 def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue and revenue rank (ties share a rank) for every sold, catalogued product."""
     o, l = _orders_lines(spark, data_dir)
     return R.product_ranking(o, l, read_table(spark, data_dir, "product_catalog"))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the highest completed revenue."""
     return R.top_products(product_ranking(spark, data_dir), k=10)
 
 
 def category_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, share and cumulative share per category, for a Pareto chart."""
     o, l = _orders_lines(spark, data_dir)
     return R.category_pareto(o, l, read_table(spark, data_dir, "product_catalog"))
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer with completed lines."""
     return R.rfm_metrics(*_orders_lines(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM metrics with quintile scores 1-5 over all customers (5 is best)."""
     return R.rfm_scores(rfm_metrics(spark, data_dir))
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored customers labelled with their RFM segment."""
     return R.rfm_segments(rfm_scores(spark, data_dir))
 
 
 def top_rfm_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 customers with the highest monetary value, with scores and segment."""
     return R.top_rfm_customers(rfm_segments(spark, data_dir), k=25)
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, revenue, share and mean recency per RFM segment."""
     return R.rfm_segment_summary(rfm_segments(spark, data_dir))
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months since the customer's first completed order, for every completed order."""
     return R.cohort_activity(read_table(spark, data_dir, "retail_orders"))
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New customers per monthly acquisition cohort."""
     return R.cohort_sizes(read_table(spark, data_dir, "retail_orders"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers and retention for month offsets 0-6 of each cohort, in long format."""
     return R.cohort_retention(read_table(spark, data_dir, "retail_orders"), max_offset=6)
 
 
 def customer_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per registered shopper: sign-up data, cohort and RFM segment."""
     o = read_table(spark, data_dir, "retail_orders")
     return R.customer_value_profile(read_table(spark, data_dir, "shoppers"), o,
                                     rfm_segments(spark, data_dir))
 
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers with a completed order per month."""
     return R.approx_monthly_active_customers(read_table(spark, data_dir, "retail_orders"))
 
 
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of completed order value."""
     return R.order_value_quantiles(R.order_totals(*_orders_lines(spark, data_dir)))
 
 
 def channel_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue and orders per month and sales channel, with the channel's share."""
     return R.channel_revenue_mix(R.order_totals(*_orders_lines(spark, data_dir)))
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort: customers and the share with a second order within 30, 60 and 90 days."""
     return R.repeat_purchase_rates(read_table(spark, data_dir, "retail_orders"))

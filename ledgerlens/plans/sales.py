@@ -24,64 +24,81 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows for the default dashboard selection (2023, two regions, two categories)."""
     return S.filter_sales(_ledger(spark, data_dir), **DEFAULT_FILTERS)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date bounds and distinct values offered by the dashboard filters."""
     return S.filter_options(_ledger(spark, data_dir))
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard KPI row over the whole ledger."""
     return S.sales_kpis(_ledger(spark, data_dir))
 
 
 def filtered_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard KPI row over the default selection."""
     return S.sales_kpis(sales_filter(spark, data_dir))
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and profit per month, for the trend chart."""
     return S.monthly_trend(_ledger(spark, data_dir))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per category."""
     return S.sales_by_category(_ledger(spark, data_dir))
 
 
 def profit_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per region text."""
     return S.profit_by_region(_ledger(spark, data_dir))
 
 
 def margin_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, profit and margin per sub-category; sorting by margin exposes loss-makers."""
     return S.margin_by_subcategory(_ledger(spark, data_dir))
 
 
 def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line count and mean profit per discount level."""
     return S.discount_impact(_ledger(spark, data_dir))
 
 
 def latest_mom_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales change from the second-last to the last month present, in percent."""
     return S.latest_mom_delta(_ledger(spark, data_dir))
 
 
 def kpi_display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display texts of the dashboard's KPI cards."""
     return S.kpi_display_labels(_ledger(spark, data_dir))
 
 
 def workbook_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbook's KPI cards (orders counted per order row)."""
     return S.workbook_kpis(_ledger(spark, data_dir))
 
 
 def monthly_sales_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales for every calendar month in the ledger's date span, empty months as 0."""
     return S.monthly_sales_filled(_ledger(spark, data_dir))
 
 
 def sum_if_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case-insensitive conditional sums: sales per category, profit per region."""
     return S.sum_if_by_key(_ledger(spark, data_dir))
 
 
 def sales_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard panel for the default selection, as (panel, item, metric, value)."""
     return S.dashboard_refresh(_ledger(spark, data_dir), **DEFAULT_FILTERS)
 
 
 def workbook_report_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every workbook cell (KPIs, monthly sales, conditional sums) as (sheet, item, metric,
+    value)."""
     return S.workbook_report(_ledger(spark, data_dir))
