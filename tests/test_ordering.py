@@ -49,3 +49,15 @@ def test_tile_sizes_differ_by_at_most_one(spark):
     sizes = [r["count"] for r in with_ntiles(df, {"t": [asc("id")]}, 5, **SPLIT)
              .groupBy("t").count().collect()]
     assert max(sizes) - min(sizes) <= 1
+
+
+def test_range_path_has_no_single_partition_exchange(spark, sf_dir):
+    from ledgerlens.operators import retail as R
+    o = spark.read.parquet(f"{sf_dir}/retail_orders.parquet")
+    li = spark.read.parquet(f"{sf_dir}/order_lines.parquet")
+    scores = R.rfm_scores(R.rfm_metrics(o, li), **SPLIT)
+    scores.collect()
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+    window_plan = R.rfm_scores(R.rfm_metrics(o, li))._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" in window_plan
