@@ -1,6 +1,8 @@
 """The shop's report suite: load the source tables, then run named reports.
 
-``retail_table_load`` stores the four shop tables and registers them for SQL.
+``retail_table_load`` stores the four shop tables and registers them for SQL;
+orders and order lines are bucketed on ``order_id`` so the reports' joins
+and per-order aggregates read them without a shuffle.
 ``run_reports`` runs the registered reports whose names start with a prefix,
 in name order; each result is registered as a view named after the report,
 so it can be queried with SQL in turn.  Callers may add their own SQL
@@ -68,8 +70,15 @@ REPORTS: dict[str, Callable[[SparkSession], DataFrame]] = {
 }
 
 
-def load_shop_tables(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
-    return save_tables(spark, {t: read_table(spark, data_dir, t) for t in SHOP_TABLES}, location)
+# Orders and their lines are joined on order_id by nearly every report, so
+# both are stored bucketed and sorted on it with the same bucket count.
+BUCKET_BY = {"retail_orders": "order_id", "order_lines": "order_id"}
+
+
+def load_shop_tables(spark: SparkSession, data_dir: str, location: str,
+                     buckets: int | None = None) -> DataFrame:
+    return save_tables(spark, {t: read_table(spark, data_dir, t) for t in SHOP_TABLES}, location,
+                       bucket_by=BUCKET_BY, buckets=buckets)
 
 
 def run_reports(spark: SparkSession, prefix: str = "",

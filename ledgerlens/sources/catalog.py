@@ -1,4 +1,10 @@
-"""Named, queryable tables: write once, register for SQL by name."""
+"""Named, queryable tables: write once, register for SQL by name.
+
+Tables that are joined or aggregated on the same key over and over can be
+stored bucketed (and sorted) on that key with one shared bucket count.
+Spark then reads them already hash-partitioned, so joins and aggregates on
+the key run without a shuffle in every later query.
+"""
 
 from __future__ import annotations
 
@@ -8,20 +14,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def save_tables(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> DataFrame:
-    """Replace each named table under ``location/<name>`` (Parquet) and register
-    a temporary view of that name over the stored files.
+def save_tables(spark: SparkSession, tables: Mapping[str, DataFrame], location: str,
+                bucket_by: Mapping[str, str] | None = None,
+                buckets: int | None = None) -> DataFrame:
+    """Replace each named table, stored as Parquet under ``location/<name>``,
+    and register it in the session catalog under that name.
 
-    Returns (table_name, row_count) counted from what was stored.  Running it
-    again with the same inputs gives the same tables and counts.
+    ``bucket_by`` maps table names to the column to bucket and sort them by;
+    all bucketed tables share ``buckets`` buckets (default: the session's
+    shuffle partition count).  Returns (table_name, row_count) counted from
+    what was stored; loading again with the same inputs gives the same tables
+    and counts.
     """
+    bucket_by = bucket_by or {}
+    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = None
     for name, df in tables.items():
         path = f"{location.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        stored = spark.read.schema(df.schema).parquet(path)
-        stored.createOrReplaceTempView(name)
-        c = stored.agg(F.count(F.lit(1)).alias("row_count")).select(
+        if spark.catalog.tableExists(name) and any(
+                t.name == name and t.isTemporary for t in spark.catalog.listTables()):
+            spark.catalog.dropTempView(name)
+        w = df.write.mode("overwrite").option("path", path)
+        if name in bucket_by:
+            key = bucket_by[name]
+            w = w.bucketBy(n_buckets, key).sortBy(key)
+        w.saveAsTable(name)
+        c = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
