@@ -14,7 +14,8 @@ from tests.helpers import assert_same_rows
 
 @pytest.mark.parametrize("job", ["churn_dataset_summary", "churn_rate_by_dimension",
                                  "churn_rate_by_tenure_bucket", "stratified_split",
-                                 "class_weights", "feature_standardize", "one_hot_encode"])
+                                 "class_weights", "feature_standardize", "one_hot_encode",
+                                 "tenure_histogram_by_class"])
 def test_job_matches_sql(spark, sf_dir, duck, job):
     cur = duck.execute(job_sql(job))
     want = cur.fetchall()
