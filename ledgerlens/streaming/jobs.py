@@ -9,6 +9,8 @@ exactly where the last committed batch ended.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +22,8 @@ from ledgerlens.sources.tables import SCHEMAS, read_table
 from ledgerlens.streaming.tables import read_latest, write_batch
 
 LATE_AFTER_HOURS = 48
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, source_glob: str | None = None,
@@ -39,6 +43,23 @@ def _run(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+@contextmanager
+def _large_state(spark: SparkSession):
+    """Start queries with the RocksDB state store unless a provider is configured.
+
+    The provider is recorded in the checkpoint when a query first starts, so
+    restarts keep it; the session setting is restored afterwards.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, None):
+        yield
+        return
+    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_PROVIDER_KEY)
+
+
 def daily_revenue_stream(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Running per-day completed line count and revenue (stream-static join)."""
     o = R.completed_orders(orders).select("order_id", "order_date")
@@ -116,15 +137,17 @@ def run_extract_cleaning(spark: SparkSession, raw_folder: str, table: str, check
 
     Records equal after missing-token normalisation to any earlier record
     are dropped by streaming deduplication (its keys live in the state
-    store), then cleaned row by row -- no price imputation, which would need
+    store, kept in RocksDB), then cleaned row by row -- no price imputation, which would need
     the whole table -- and appended through the exactly-once file sink.
     """
     raw = read_stream(spark, raw_folder, SCHEMAS["crm_extract"], source_glob,
                       max_files_per_trigger)
     normalized = C.normalize_missing(raw.select(*C.RAW_COLUMNS))
     cleaned = C.clean_record_stream(normalized.dropDuplicates(list(C.RAW_COLUMNS)))
-    _run(cleaned.writeStream.format("parquet").option("path", table).outputMode("append"),
-         checkpoint)
+    # every distinct record key stays in the state store: keep it in RocksDB
+    with _large_state(spark):
+        _run(cleaned.writeStream.format("parquet").option("path", table).outputMode("append"),
+             checkpoint)
     return spark.read.schema(cleaned.schema).parquet(table)
 
 
