@@ -11,10 +11,12 @@ customers that place a large share of all orders never land in one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import asc, desc, with_ntiles, with_rank
+from ledgerlens.operators.skew import HOT_SHARE, hot_keys, join_splitting_hot_keys
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -223,10 +225,23 @@ def _month_offset(d: Column, start: Column) -> Column:
     return ((F.year(d) - F.year(start)) * 12 + F.month(d) - F.month(start)).cast("int")
 
 
-def cohort_activity(orders: DataFrame) -> DataFrame:
-    """Months since the customer's cohort month, for every completed order."""
+def cohort_activity(orders: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
+    """Months since the customer's cohort month, for every completed order.
+
+    Each order needs its customer's first month, a join back to a
+    per-customer table.  Customers holding at least ``hot_share`` of the
+    orders are joined through a bounded broadcast so that none of them
+    loads a single task (``operators.skew``).
+    """
     o = _cohort_orders(orders).select("order_id", "customer_id", "order_date")
-    return (o.join(first_order_months(orders), "customer_id")
+    per_customer = (_cohort_orders(orders).groupBy("customer_id")
+                    .agg(F.min("order_date").alias("first_date"),
+                         F.count(F.lit(1)).alias("_orders"))
+                    .persist(StorageLevel.MEMORY_AND_DISK))
+    hot = hot_keys(per_customer, "customer_id", "_orders", hot_share)
+    first = per_customer.select("customer_id", month_text(F.col("first_date")).alias("cohort_month"),
+                                F.trunc("first_date", "month").alias("_cohort_start"))
+    return (join_splitting_hot_keys(o, first, "customer_id", hot)
             .select("order_id", "customer_id", "cohort_month",
                     _month_offset(F.col("order_date"), F.col("_cohort_start"))
                     .alias("month_offset")))

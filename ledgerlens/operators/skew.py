@@ -1,0 +1,41 @@
+"""Joins where a few keys hold a large share of the rows.
+
+A sort-merge join sends every row of a key to one task, so a customer with a
+third of all orders would make one task do a third of the work.  When the
+other side has one row per key (a per-customer table, say), the hot keys
+can be joined separately: their few rows on the small side are broadcast
+(at most ``1 / hot_share`` keys, so the broadcast is bounded), and the
+remaining keys take the normal shuffle join.  Adaptive execution's skew-join
+splitting still applies on top.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_SHARE = 0.01
+
+
+def hot_keys(counts: DataFrame, key: str, count_col: str, hot_share: float = HOT_SHARE) -> list:
+    """Keys whose count is at least ``hot_share`` of the total (at most 1/hot_share keys)."""
+    total = counts.agg(F.sum(count_col)).first()[0] or 0
+    if not total:
+        return []
+    rows = counts.where(F.col(count_col) >= hot_share * total).select(key).collect()
+    return [r[0] for r in rows]
+
+
+def join_splitting_hot_keys(big: DataFrame, per_key: DataFrame, key: str, hot: list,
+                            how: str = "inner") -> DataFrame:
+    """``big.join(per_key, key, how)`` with the ``hot`` keys joined by broadcast.
+
+    ``per_key`` must hold at most one row per key, which bounds the broadcast
+    to ``len(hot)`` rows.
+    """
+    if not hot:
+        return big.join(per_key, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    hot_side = big.where(is_hot).join(F.broadcast(per_key.where(is_hot)), key, how)
+    cold_side = big.where(~is_hot).join(per_key.where(~is_hot), key, how)
+    return hot_side.unionByName(cold_side)

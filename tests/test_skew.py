@@ -1,0 +1,29 @@
+"""Hot-key joins give the plain join's rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from ledgerlens.operators import retail as R
+from ledgerlens.operators.skew import hot_keys, join_splitting_hot_keys
+from tests.helpers import assert_same_rows
+
+
+def test_split_join_equals_plain_join(spark):
+    # one key holds a third of the rows; NULL keys never match
+    big = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 17 == 0, F.lit(None))
+        .otherwise(F.col("id") % 50).alias("k"), F.col("id"))
+    per_key = spark.range(60).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    counts = big.groupBy("k").count()
+    hot = hot_keys(counts, "k", "count", 0.05)
+    assert hot == [7]
+    for how in ("inner", "left"):
+        got = join_splitting_hot_keys(big, per_key, "k", hot, how)
+        assert_same_rows(got.collect(), big.join(per_key, "k", how).collect())
+
+
+def test_cohort_activity_same_with_and_without_hot_split(spark, sf_dir):
+    o = spark.read.parquet(f"{sf_dir}/retail_orders.parquet")
+    assert_same_rows(R.cohort_activity(o, hot_share=0.001).collect(),
+                     R.cohort_activity(o, hot_share=2.0).collect())
