@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import asc, desc, with_ntiles, with_rank
-from ledgerlens.operators.skew import HOT_SHARE, hot_keys, join_splitting_hot_keys
+from ledgerlens.operators.skew import (HOT_SHARE, hot_keys, join_splitting_hot_keys,
+                                      sampled_hot_keys)
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -46,10 +47,15 @@ def with_line_total(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_total", F.col("quantity") * F.col("unit_price"))
 
 
-def completed_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every line row of a completed order, with the order's customer and date."""
+def completed_lines(orders: DataFrame, lines: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
+    """Every line row of a completed order, with the order's customer and date.
+
+    Orders holding at least ``hot_share`` of the lines (estimated from a
+    sample) are joined through a bounded broadcast.
+    """
     o = completed_orders(orders).select("order_id", "customer_id", "order_date")
-    return (with_line_total(lines).join(o, "order_id")
+    hot = sampled_hot_keys(lines, "order_id", hot_share)
+    return (join_splitting_hot_keys(with_line_total(lines), o, "order_id", hot)
             .select("order_item_id", "order_id", "customer_id", "order_date", "product_id",
                     "quantity", "unit_price", "line_total"))
 
@@ -108,10 +114,17 @@ def product_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
             .agg(F.sum("quantity").alias("units_sold"), F.sum("line_total").alias("revenue")))
 
 
-def product_lines(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Completed lines with the catalogue's product name and category."""
+def product_lines(orders: DataFrame, lines: DataFrame, products: DataFrame,
+                  hot_share: float = HOT_SHARE) -> DataFrame:
+    """Completed lines with the catalogue's product name and category.
+
+    Products holding at least ``hot_share`` of the lines (estimated from a
+    sample; a gift card can be a tenth of all lines) are joined through a
+    bounded broadcast of their catalogue rows.
+    """
     cat = products.select("product_id", "product_name", "category")
-    return (completed_lines(orders, lines).join(cat, "product_id")
+    hot = sampled_hot_keys(lines, "product_id", hot_share)
+    return (join_splitting_hot_keys(completed_lines(orders, lines, hot_share), cat, "product_id", hot)
             .select("order_item_id", "order_id", "product_id", "quantity", "line_total",
                     "product_name", "category"))
 

@@ -26,6 +26,18 @@ def hot_keys(counts: DataFrame, key: str, count_col: str, hot_share: float = HOT
     return [r[0] for r in rows]
 
 
+def sampled_hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE,
+                     fraction: float = 0.01, seed: int = 17) -> list:
+    """Hot keys estimated from a sample of ``df``'s key column.
+
+    Only where rows are joined depends on this list, never the result, so an
+    estimate is enough; the sample is read from the key column alone.
+    """
+    counts = (df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+              .groupBy(key).count())
+    return hot_keys(counts, key, "count", hot_share)
+
+
 def join_splitting_hot_keys(big: DataFrame, per_key: DataFrame, key: str, hot: list,
                             how: str = "inner") -> DataFrame:
     """``big.join(per_key, key, how)`` with the ``hot`` keys joined by broadcast.
