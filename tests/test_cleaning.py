@@ -66,6 +66,7 @@ def test_names(spark):
 
 
 def test_emails(spark):
+    # made-up addresses for the test
     df = spark.createDataFrame([(" A@B.COM ",), ("a@b",), (None,)], "e string")
     e = text.normalize_email(F.col("e"))
     got = [(r.x, r.ok) for r in df.select(e.alias("x"), text.email_is_valid(e).alias("ok")).collect()]
@@ -80,6 +81,7 @@ def test_ranges(spark):
 
 
 def test_median_impute_and_revenue_before_imputation(spark):
+    # made-up extract rows for the test
     raw = spark.createDataFrame([
         ("1", "2024-01-01", "a", "a@b.co", "de", "Tools", "2", "10", "30"),
         ("2", "2024-01-01", "a", "a@b.co", "de", "Tools", "2", "20", "30"),
@@ -93,6 +95,7 @@ def test_median_impute_and_revenue_before_imputation(spark):
 
 
 def test_dedup_after_token_normalisation(spark):
+    # made-up extract rows for the test
     raw = spark.createDataFrame([("1", "N/A", "a", "x", "de", "T", "1", "1", "30"),
                                  ("1", "null", "a", "x", "de", "T", "1", "1", "30")],
                                 SCHEMAS["crm_extract"])
@@ -100,6 +103,7 @@ def test_dedup_after_token_normalisation(spark):
 
 
 def test_dates_gate_is_strict(spark):
+    # made-up clean rows for the test: 95 of 100 dated
     rows = [(str(i), dt.date(2024, 1, 1) if i < 95 else None, "A", "a@b.co", "UK", "T", 1.0,
              Decimal("1.00"), 30.0, Decimal("1.00")) for i in range(100)]
     clean = spark.createDataFrame(rows, "order_id string, order_date date, customer_name string, "
@@ -115,6 +119,7 @@ def test_completeness(spark):
 
 
 def test_failed_gate_writes_nothing(spark, tmp_path):
+    # a made-up extract whose only date cannot be parsed
     raw = spark.createDataFrame([("1", "soon", "a", "x", "de", "T", "1", "1", "30")],
                                 SCHEMAS["crm_extract"])
     out = tmp_path / "run"
