@@ -47,14 +47,16 @@ def with_line_total(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_total", F.col("quantity") * F.col("unit_price"))
 
 
-def completed_lines(orders: DataFrame, lines: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
+def completed_lines(orders: DataFrame, lines: DataFrame, hot_share: float = HOT_SHARE,
+                    hot: list | None = None) -> DataFrame:
     """Every line row of a completed order, with the order's customer and date.
 
-    Orders holding at least ``hot_share`` of the lines (estimated from a
-    sample) are joined through a bounded broadcast.
+    Orders holding at least ``hot_share`` of the lines are joined through a
+    bounded broadcast.  They are estimated from a sample of the key column
+    unless ``hot`` names them.
     """
     o = completed_orders(orders).select("order_id", "customer_id", "order_date")
-    hot = sampled_hot_keys(lines, "order_id", hot_share)
+    hot = sampled_hot_keys(lines, "order_id", hot_share) if hot is None else hot
     return (join_splitting_hot_keys(with_line_total(lines), o, "order_id", hot)
             .select("order_item_id", "order_id", "customer_id", "order_date", "product_id",
                     "quantity", "unit_price", "line_total"))
@@ -115,15 +117,16 @@ def product_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def product_lines(orders: DataFrame, lines: DataFrame, products: DataFrame,
-                  hot_share: float = HOT_SHARE) -> DataFrame:
+                  hot_share: float = HOT_SHARE, hot: list | None = None) -> DataFrame:
     """Completed lines with the catalogue's product name and category.
 
-    Products holding at least ``hot_share`` of the lines (estimated from a
-    sample; a gift card can be a tenth of all lines) are joined through a
-    bounded broadcast of their catalogue rows.
+    Products holding at least ``hot_share`` of the lines (a gift card can be
+    a tenth of all lines) are joined through a bounded broadcast of their
+    catalogue rows.  They are estimated from a sample of the key column
+    unless ``hot`` names them.
     """
     cat = products.select("product_id", "product_name", "category")
-    hot = sampled_hot_keys(lines, "product_id", hot_share)
+    hot = sampled_hot_keys(lines, "product_id", hot_share) if hot is None else hot
     return (join_splitting_hot_keys(completed_lines(orders, lines, hot_share), cat, "product_id", hot)
             .select("order_item_id", "order_id", "product_id", "quantity", "line_total",
                     "product_name", "category"))
