@@ -32,6 +32,11 @@ def _div(a: Column, b: Column) -> Column:
     return F.try_divide(a.cast("double"), b.cast("double"))
 
 
+def _sqrt(x: Column) -> Column:
+    """Square root, NULL (not NaN) where the argument is negative."""
+    return F.when(x >= 0, F.sqrt(x))
+
+
 def arms_only(df: DataFrame) -> DataFrame:
     return df.where(F.col("group").isin(CONTROL, TREATMENT))
 
@@ -70,7 +75,7 @@ def pooled_z(x_c: Column, n_c: Column, x_t: Column, n_t: Column) -> Column:
     """Pooled two-proportion z statistic of treatment against control."""
     q_c, q_t = _div(x_c, n_c), _div(x_t, n_t)
     q = _div(x_c + x_t, n_c + n_t)
-    se = F.sqrt(q * (1 - q) * (_div(F.lit(1), n_t) + _div(F.lit(1), n_c)))
+    se = _sqrt(q * (1 - q) * (_div(F.lit(1), n_t) + _div(F.lit(1), n_c)))
     return F.try_divide(q_t - q_c, se)
 
 
@@ -99,7 +104,7 @@ def ztest_columns(alpha: float = ALPHA) -> list[Column]:
 def lift_columns() -> list[Column]:
     rc, rt = F.col("rate_c"), F.col("rate_t")
     abs_lift = rt - rc
-    se = F.sqrt(_div(rc * (1 - rc), F.col("n_c")) + _div(rt * (1 - rt), F.col("n_t")))
+    se = _sqrt(_div(rc * (1 - rc), F.col("n_c")) + _div(rt * (1 - rt), F.col("n_t")))
     return [abs_lift.alias("abs_lift"), F.try_divide(abs_lift, rc).alias("rel_lift"),
             se.alias("se"), (abs_lift - WALD_Z * se).alias("ci_low"),
             (abs_lift + WALD_Z * se).alias("ci_high")]
@@ -179,7 +184,7 @@ def wilson_intervals(df: DataFrame, z: float = Z_975) -> DataFrame:
     p = _div(F.col("x"), F.col("n"))
     z2 = z * z
     center = p + F.try_divide(F.lit(z2), 2 * n)
-    half = z * F.sqrt(F.try_divide(p * (1 - p), n) + F.try_divide(F.lit(z2), 4 * n * n))
+    half = z * _sqrt(F.try_divide(p * (1 - p), n) + F.try_divide(F.lit(z2), 4 * n * n))
     den = 1 + F.try_divide(F.lit(z2), n)
     return a.select("group", F.col("rate"), ((center - half) / den).alias("ci_low"),
                     ((center + half) / den).alias("ci_high"))
@@ -189,7 +194,7 @@ def wald_margins(df: DataFrame) -> DataFrame:
     """Each arm's rate with its normal-approximation 95% error margin."""
     a = _per_arm(df)
     r = F.col("rate")
-    return a.select("group", r, (WALD_Z * F.sqrt(_div(r * (1 - r), F.col("n")))).alias("margin"))
+    return a.select("group", r, (WALD_Z * _sqrt(_div(r * (1 - r), F.col("n")))).alias("margin"))
 
 
 def segment_lift(df: DataFrame, segment: str = "device") -> DataFrame:
