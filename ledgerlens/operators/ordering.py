@@ -27,6 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.skew import hot_keys, join_splitting_hot_keys
 from ledgerlens.session import ensure_checkpoint_dir
 
 SINGLE_TASK_LIMIT = 1_000_000
@@ -163,13 +164,24 @@ def with_rank(df: DataFrame, value: Key, tiebreak: list[Key], name: str = "rank"
 
     Positions come from the total order ``value, *tiebreak``; the rank of a
     row is the first position of its tie group, found with an aggregate on
-    the value and an equi-join (null values form one group).
+    the value and an equi-join (null values form one group; values holding
+    many rows are joined through a bounded broadcast).
     """
     limit = kw.get("single_task_limit", SINGLE_TASK_LIMIT)
     df, n = _materialize(df)
     if n <= limit:
         return df.withColumn(name, F.rank().over(Window.orderBy(value.column())))
     pos = with_position(df, [value, *tiebreak], "_pos", **kw)
-    first = pos.groupBy(F.col(value.name).alias("_rv")).agg(F.min("_pos").alias("_first"))
-    j = pos.join(first, F.col(value.name).eqNullSafe(F.col("_rv")))
-    return j.select(*df.columns, F.col("_first").cast("int").alias(name))
+    # first position of each tie group; NULLs form one group whose first
+    # position is a scalar, and values holding many rows join by broadcast
+    v = F.col(value.name)
+    first = (pos.where(v.isNotNull()).groupBy(v.alias("_rv"))
+             .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    hot = hot_keys(first, "_rv", "_n")
+    keyed = pos.where(v.isNotNull()).withColumn("_rv", v)
+    ranked = join_splitting_hot_keys(keyed, first.select("_rv", "_first"), "_rv", hot)
+    null_first = pos.where(v.isNull()).agg(F.min("_pos")).scalar()
+    nulls = pos.where(v.isNull()).withColumn("_first", null_first)
+    return (ranked.select(*df.columns, F.col("_first").cast("int").alias(name))
+            .unionByName(nulls.select(*df.columns, F.col("_first").cast("int").alias(name))))
