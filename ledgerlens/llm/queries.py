@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.bpe import encode_documents
+from ledgerlens.llm.quality_rules import judge_documents
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +31,10 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, repetition and divergence from the language's norm for every document, with a verdict."""
+    return judge_documents(_table(spark, data_dir, "documents").select("doc_id", "lang", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "class_distance", "word_distance")
