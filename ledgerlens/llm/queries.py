@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.bpe import encode_documents
 from ledgerlens.llm.quality_rules import judge_documents
+from ledgerlens.llm.simhash import near_duplicate_groups
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,3 +39,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_documents(_table(spark, data_dir, "documents").select("doc_id", "lang", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "class_distance", "word_distance")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id among its near-duplicates."""
+    groups = near_duplicate_groups(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                         "component_id")
