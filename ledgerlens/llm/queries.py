@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.bpe import encode_documents
 from ledgerlens.llm.quality_rules import judge_documents
 from ledgerlens.llm.simhash import near_duplicate_groups
+from ledgerlens.llm.suffix_dedup import remove_repeats
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +47,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          "component_id")
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier documents."""
+    left = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
