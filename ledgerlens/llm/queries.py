@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.bpe import encode_documents
+from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.quality_rules import judge_documents
 from ledgerlens.llm.simhash import near_duplicate_groups
 from ledgerlens.llm.suffix_dedup import remove_repeats
@@ -54,3 +55,8 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     left = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, repeated so that small sources weigh more than by their size, in random order."""
+    return mix_sources(_table(spark, data_dir, "documents"))
