@@ -12,6 +12,7 @@ from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.quality_rules import judge_documents
 from ledgerlens.llm.simhash import near_duplicate_groups
 from ledgerlens.llm.suffix_dedup import remove_repeats
+from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,15 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, repeated so that small sources weigh more than by their size, in random order."""
     return mix_sources(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = 10_000) -> DataFrame:
+    """Toxicity of every document, learned from at most ``max_examples`` labels outside the held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    chosen = (_table(spark, data_dir, "labels").filter(~held_out & F.col("toxic").isNotNull())
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).select("doc_id", "toxic"))
+    examples = docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").alias("label"))
+    scored = score_toxicity(docs, fit_toxicity(examples))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
