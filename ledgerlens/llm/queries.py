@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.bpe import encode_documents
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.quality_rules import judge_documents
+from ledgerlens.llm.rare_features import compare_edits
 from ledgerlens.llm.simhash import near_duplicate_groups
 from ledgerlens.llm.suffix_dedup import remove_repeats
 from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -73,3 +74,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = 10_0
     scored = score_toxicity(docs, fit_toxicity(examples))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the fingerprint of each document follows an edit of half its text."""
+    compared = compare_edits(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return compared.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                           "edited_fingerprint", "near_edited", "near_next")
