@@ -14,6 +14,8 @@ from ledgerlens.llm.rare_features import compare_edits
 from ledgerlens.llm.simhash import near_duplicate_groups
 from ledgerlens.llm.suffix_dedup import remove_repeats
 from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
+from ledgerlens.llm.warc import archive_pages
+from ledgerlens.session import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +83,10 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = compare_edits(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return compared.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
                            "edited_fingerprint", "near_edited", "near_next")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every page to seekable web archives and return what reading them back finds."""
+    index = archive_pages(_table(spark, data_dir, "pages"), out_dir or run_folder(spark, "archives"))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+                        "file", "offset", "length")
