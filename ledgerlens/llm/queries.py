@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.bpe import encode_documents
+from ledgerlens.llm.kneser_ney import judge_by_perplexity
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.quality_rules import judge_documents
 from ledgerlens.llm.rare_features import compare_edits
@@ -90,3 +91,9 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     index = archive_pages(_table(spark, data_dir, "pages"), out_dir or run_folder(spark, "archives"))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
                         "file", "offset", "length")
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under its language's model of text labelled good, with a verdict."""
+    trusted = _table(spark, data_dir, "labels").filter("quality = 1")
+    return judge_by_perplexity(_table(spark, data_dir, "documents").select("doc_id", "lang", "text"), trusted)
