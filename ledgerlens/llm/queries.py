@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.bpe import encode_documents
 from ledgerlens.llm.kneser_ney import judge_by_perplexity
+from ledgerlens.llm.language_id import identify_languages
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.quality_rules import judge_documents
 from ledgerlens.llm.rare_features import compare_edits
@@ -97,3 +98,8 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under its language's model of text labelled good, with a verdict."""
     trusted = _table(spark, data_dir, "labels").filter("quality = 1")
     return judge_by_perplexity(_table(spark, data_dir, "documents").select("doc_id", "lang", "text"), trusted)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every page, from its text, markup, address and host."""
+    return identify_languages(_table(spark, data_dir, "pages"), _table(spark, data_dir, "documents").select("lang", "text"))
