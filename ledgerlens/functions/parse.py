@@ -53,6 +53,7 @@ def parse_money(c: Column) -> Column:
 
 
 def coerce_number(c: Column) -> Column:
-    """Text to double when it is a plain number (exponent allowed), else NULL."""
+    """Text to a finite double when it is a plain number (exponent allowed), else NULL."""
     s = strip(c)
-    return F.when(s.rlike(PLAIN_NUMBER), s).try_cast("double")
+    number = F.when(s.rlike(PLAIN_NUMBER), s).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)

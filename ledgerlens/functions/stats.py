@@ -8,6 +8,7 @@ aggregated rows (one per experiment or segment), never per input row.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,3 +81,16 @@ def power_root(power: float = 0.8, z: float = Z_975) -> float:
         else:
             hi = mid
     return (lo + hi) / 2
+
+
+def rounded_ratio(part: Column, whole: Column, places: int) -> Column:
+    """``part / whole`` of amounts in cents, rounded once, half away from zero.
+
+    Decimal division keeps only some digits, and rounding those again can tip
+    a value over; integer division of the doubled amounts cannot.  NULL where
+    ``whole`` is zero.
+    """
+    a, b = (F.round(x * 100, 0).cast("decimal(30,0)") for x in (part, whole))
+    doubled = F.abs(a) * (2 * 10 ** places) + F.abs(b)
+    units = F.call_function("div", doubled, F.nullif(F.abs(b) * 2, F.lit(0)))
+    return units * F.signum(a).cast("int") * F.signum(b).cast("int") * F.lit(Decimal(1).scaleb(-places))

@@ -6,7 +6,7 @@ collapse), then one projection parses and tidies every column and carries
 boolean audit flags alongside.  Revenue is derived *before* prices are
 imputed, so an imputed price never feeds revenue.  Prices are imputed with
 the exact median of the row's category, computed as a grouped aggregate and
-joined back (hot categories through a bounded broadcast) -- rows with a NULL
+joined back -- rows with a NULL
 category are never filled.
 
 Every audit count is a flag in the cleaning projection, so the whole audit
@@ -17,14 +17,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parse import coerce_number, parse_date, parse_money
 from ledgerlens.functions.text import (canonicalize, email_is_valid, normalize_email,
                                        normalize_name, null_if_missing)
-from ledgerlens.operators.skew import HOT_SHARE, hot_keys, join_splitting_hot_keys
 
 RAW_COLUMNS = ("order_id", "order_date", "customer_name", "email", "country", "category",
                "quantity", "unit_price", "customer_age")
@@ -69,7 +67,7 @@ def enforce_range(value: Column, valid: Column) -> Column:
 
 def derive_revenue(quantity: Column, unit_price: Column) -> Column:
     """``quantity * unit_price`` rounded half away from zero to cents."""
-    exact = quantity.try_cast("decimal(38,10)") * unit_price
+    exact = F.try_multiply(quantity.try_cast("decimal(38,10)"), unit_price)
     return F.round(exact, 2).try_cast(MONEY)
 
 
@@ -108,31 +106,26 @@ def tidy(deduped: DataFrame, ranges: Ranges = Ranges()) -> DataFrame:
 
 
 def group_medians(df: DataFrame, value: str, by: str) -> DataFrame:
-    """Exact median of ``value`` per non-null ``by`` (half-to-even cents) and
-    the group's row count.
+    """Exact median of ``value`` per non-null ``by`` (half-to-even cents).
 
     The median is taken over integer cents, so the mean of the two middle
     values is exact before the final rounding.
     """
     cents = (F.col(value) * 100).cast("long")
     med = (df.where(F.col(by).isNotNull())
-           .groupBy(by).agg(F.median(cents).alias("_mc"), F.count(F.lit(1)).alias("_rows")))
+           .groupBy(by).agg(F.median(cents).alias("_mc")))
     return med.select(by, F.bround(F.col("_mc").cast("decimal(38,1)") / 100, 2)
-                      .cast(MONEY).alias("_median"), "_rows")
+                      .cast(MONEY).alias("_median"))
 
 
 def impute_group_median(df: DataFrame, value: str = "unit_price", by: str = "category",
-                        keep_before: str | None = None, hot_share: float = HOT_SHARE) -> DataFrame:
+                        keep_before: str | None = None) -> DataFrame:
     """Fill NULL ``value`` with the exact median of the same ``by`` group.
 
     Rows whose group key is NULL, or whose group has no value at all, keep
     NULL.  With ``keep_before`` the original value is kept under that name.
-    Groups holding at least ``hot_share`` of the rows are joined to their
-    median through a bounded broadcast (``operators.skew``).
     """
-    med = group_medians(df, value, by).persist(StorageLevel.MEMORY_AND_DISK)
-    hot = hot_keys(med, by, "_rows", hot_share)
-    j = join_splitting_hot_keys(df, med.select(by, "_median"), by, hot, "left")
+    j = df.join(group_medians(df, value, by), by, "left")
     cols = []
     for c in df.columns:
         if c == value:

@@ -90,7 +90,8 @@ def experiment_arm_summary(df: DataFrame) -> DataFrame:
 
 def srm_columns() -> list[Column]:
     n_c, n_t = F.col("n_c"), F.col("n_t")
-    chi2 = _div((n_t - n_c) * (n_t - n_c), n_t + n_c)
+    gap = (n_t - n_c).cast("double")  # its square can exceed a long
+    chi2 = _div(gap * gap, n_t + n_c)
     p = chi2_1df_sf(chi2)
     return [n_c, n_t, chi2.alias("chi2"), p.alias("p_value"), (p > 0.01).alias("srm_ok")]
 

@@ -2,17 +2,11 @@
 
 ``Window.orderBy`` with no ``partitionBy`` moves every row to a single task.
 That is fine for a few thousand months or categories, but not for customers,
-products or model scores at cluster scale.  The helpers here give the same
-answers as a global window:
-
-* below ``single_task_limit`` rows they *are* a global window (cheaper than
-  any distributed scheme for small inputs);
-* above it the rows are range-partitioned on the full, unique sort key with
-  Spark's sampling range partitioner, sorted within each range, numbered
-  there, and frozen with a reliable checkpoint so that every later branch
-  sees the same ranges.  Per-range totals (one row per range) become
-  offsets that are added back, so every task handles about
-  ``rows_per_range`` rows no matter how skewed the sort values are.
+products or model scores.  Here rows are range-partitioned on the full, unique
+sort key, sorted and numbered within each range, and frozen with a reliable
+checkpoint so that every later branch sees the same ranges.  Per-range totals
+(one row per range) become offsets that are joined back.  Inputs of every size
+take this path.
 
 The sort key must be total (break ties with an id), otherwise positions of
 tied rows are not reproducible.
@@ -20,19 +14,13 @@ tied rows are not reproducible.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.skew import hot_keys, join_splitting_hot_keys
 from ledgerlens.session import ensure_checkpoint_dir
 
-SINGLE_TASK_LIMIT = 1_000_000
-ROWS_PER_RANGE = 2_000_000
-
 
 @dataclass(frozen=True)
 class Key:
@@ -62,74 +50,44 @@ def desc(name: str, nulls_first: bool | None = None) -> Key:
     return Key(name, False, nulls_first)
 
 
-def _materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist ``df`` once and count it, so the count, the range sort and the
-    final plan do not each recompute the (often aggregated) input."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept, kept.count()
-
-
 def with_running_totals(df: DataFrame, order: list[Key], totals: dict[str, Column],
-                        *, single_task_limit: int = SINGLE_TASK_LIMIT,
-                        rows_per_range: int = ROWS_PER_RANGE,
-                        _positions_only: bool = False) -> DataFrame:
+                        *, ranges: int | None = None) -> DataFrame:
     """Add inclusive running sums of ``totals`` in ``order`` (rows frame).
 
     ``totals`` maps output names to per-row Columns; ``{"pos": F.lit(1)}``
-    gives the 1-based position of each row.  The result has the columns of
-    ``df`` plus one column per total.
+    gives the 1-based position of each row.  NULLs count as a window counts
+    them: a sum is NULL until the first value.  The result has the columns of
+    ``df`` plus one column per total.  ``ranges`` defaults to the session's
+    shuffle partitions.
     """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [k.column() for k in order]
-    df, n = _materialize(df)
-    if n <= single_task_limit:
-        w = Window.orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding,
-                                                   Window.currentRow)
-        return df.select("*", *[F.sum(c).over(w).alias(name) for name, c in totals.items()])
-
-    ensure_checkpoint_dir(df.sparkSession)
-    ranges = max(1, math.ceil(n / rows_per_range))
     vals = {f"_v_{name}": c for name, c in totals.items()}
-    # monotonically_increasing_id is (partition index << 33) + row index within
-    # the partition, taken after the sort, so it encodes the local position.
+    # monotonically_increasing_id is taken after the sort, so it keeps the local order
     ranged = (df.select("*", *[c.alias(v) for v, c in vals.items()])
               .repartitionByRange(ranges, *sort_cols)
               .sortWithinPartitions(*sort_cols)
               .withColumn("_range", F.spark_partition_id())
               .withColumn("_seq", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    local_pos = F.col("_seq") - F.shiftleft(F.col("_range").cast("long"), 33) + 1
-    if _positions_only:
-        per_range = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).collect()
-        offsets, run = {}, 0
-        for r in sorted(per_range, key=lambda r: r["_range"]):
-            offsets[r["_range"]] = run
-            run += r["_n"]
-        m = F.create_map(*[F.lit(x) for i, o in offsets.items() for x in (i, o)])
-        return ranged.select(*df.columns, *[(m[F.col("_range")] + local_pos).alias(name)
-                                            for name in totals])
-    # one row per range: the range's totals, then exclusive prefix offsets
-    per_range = ranged.groupBy("_range").agg(*[F.sum(v).alias(v) for v in vals]).collect()
-    per_range.sort(key=lambda r: r["_range"])
-    offsets: dict[str, list] = {v: [] for v in vals}
-    run = {v: 0 for v in vals}
-    for r in per_range:
-        for v in vals:
-            offsets[v].append(run[v])
-            run[v] = run[v] + (r[v] or 0)
-    ids = [r["_range"] for r in per_range]
+    per_range = ranged.groupBy("_range").agg(*[F.sum(v).alias(v) for v in vals])
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select("_range", *[F.sum(v).over(before).alias(f"_o{v}") for v in vals])
     local = Window.partitionBy("_range").orderBy("_seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    out = []
-    for name, v in zip(totals, vals):
-        m = F.create_map(*[x for i, o in zip(ids, offsets[v]) for x in (F.lit(i), F.lit(o))])
-        out.append((m[F.col("_range")] + F.sum(v).over(local)).alias(name))
-    return ranged.select(*df.columns, *out)
+    zero = F.lit(0)
+    inside = ranged.select("*", *[F.sum(v).over(local).alias(f"_l{v}") for v in vals])
+    return inside.join(F.broadcast(offsets), "_range").select(*df.columns, *[
+        F.when(F.col(f"_l{v}").isNotNull() | F.col(f"_o{v}").isNotNull(),
+               F.coalesce(f"_l{v}", zero) + F.coalesce(f"_o{v}", zero)).alias(name)
+        for name, v in zip(totals, vals)])
 
 
 def with_position(df: DataFrame, order: list[Key], name: str = "pos", **kw) -> DataFrame:
     """1-based position of every row in a total ``order``."""
-    return with_running_totals(df, order, {name: F.lit(1).cast("long")}, _positions_only=True,
-                               **kw)
+    return with_running_totals(df, order, {name: F.lit(1).cast("long")}, **kw)
 
 
 def tile_of(pos: Column, n: Column | int, tiles: int) -> Column:
@@ -142,19 +100,13 @@ def tile_of(pos: Column, n: Column | int, tiles: int) -> Column:
             .otherwise(m + F.floor((pos - 1 - big) / q) + 1).cast("int")
 
 
-def with_ntiles(df: DataFrame, specs: dict[str, list[Key]], tiles: int, *,
-                single_task_limit: int = SINGLE_TASK_LIMIT, **kw) -> DataFrame:
+def with_ntiles(df: DataFrame, specs: dict[str, list[Key]], tiles: int, **kw) -> DataFrame:
     """Add one NTILE column per entry of ``specs`` (output name -> total order)."""
-    df, n = _materialize(df)
-    if n <= single_task_limit:
-        return df.select("*", *[
-            F.ntile(tiles).over(Window.orderBy(*[k.column() for k in order])).alias(name)
-            for name, order in specs.items()])
     out = df
-    kw["single_task_limit"] = single_task_limit
     for name, order in specs.items():
         out = with_position(out, order, "_pos", **kw)
-        out = out.withColumn(name, tile_of(F.col("_pos"), n, tiles)).drop("_pos")
+        rows = out.agg(F.count(F.lit(1))).scalar()
+        out = out.withColumn(name, tile_of(F.col("_pos"), rows, tiles)).drop("_pos")
     return out
 
 
@@ -163,25 +115,8 @@ def with_rank(df: DataFrame, value: Key, tiebreak: list[Key], name: str = "rank"
     """SQL ``RANK()`` over ``value``: ties share the rank and leave gaps.
 
     Positions come from the total order ``value, *tiebreak``; the rank of a
-    row is the first position of its tie group, found with an aggregate on
-    the value and an equi-join (null values form one group; values holding
-    many rows are joined through a bounded broadcast).
+    row is the first position of its tie group (NULLs form one group).
     """
-    limit = kw.get("single_task_limit", SINGLE_TASK_LIMIT)
-    df, n = _materialize(df)
-    if n <= limit:
-        return df.withColumn(name, F.rank().over(Window.orderBy(value.column())))
     pos = with_position(df, [value, *tiebreak], "_pos", **kw)
-    # first position of each tie group; NULLs form one group whose first
-    # position is a scalar, and values holding many rows join by broadcast
-    v = F.col(value.name)
-    first = (pos.where(v.isNotNull()).groupBy(v.alias("_rv"))
-             .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    hot = hot_keys(first, "_rv", "_n")
-    keyed = pos.where(v.isNotNull()).withColumn("_rv", v)
-    ranked = join_splitting_hot_keys(keyed, first.select("_rv", "_first"), "_rv", hot)
-    null_first = pos.where(v.isNull()).agg(F.min("_pos")).scalar()
-    nulls = pos.where(v.isNull()).withColumn("_first", null_first)
-    return (ranked.select(*df.columns, F.col("_first").cast("int").alias(name))
-            .unionByName(nulls.select(*df.columns, F.col("_first").cast("int").alias(name))))
+    first = pos.groupBy(F.col(value.name).alias("_tied")).agg(F.min("_pos").cast("int").alias(name))
+    return pos.join(first, pos[value.name].eqNullSafe(first["_tied"])).select(*df.columns, name)

@@ -11,13 +11,11 @@ customers that place a large share of all orders never land in one task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.stats import rounded_ratio
 from ledgerlens.operators.ordering import asc, desc, with_ntiles, with_rank
-from ledgerlens.operators.skew import (HOT_SHARE, hot_keys, join_splitting_hot_keys,
-                                      sampled_hot_keys)
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -47,17 +45,10 @@ def with_line_total(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_total", F.col("quantity") * F.col("unit_price"))
 
 
-def completed_lines(orders: DataFrame, lines: DataFrame, hot_share: float = HOT_SHARE,
-                    hot: list | None = None) -> DataFrame:
-    """Every line row of a completed order, with the order's customer and date.
-
-    Orders holding at least ``hot_share`` of the lines are joined through a
-    bounded broadcast.  They are estimated from a sample of the key column
-    unless ``hot`` names them.
-    """
+def completed_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every line row of a completed order, with the order's customer and date."""
     o = completed_orders(orders).select("order_id", "customer_id", "order_date")
-    hot = sampled_hot_keys(lines, "order_id", hot_share) if hot is None else hot
-    return (join_splitting_hot_keys(with_line_total(lines), o, "order_id", hot)
+    return (with_line_total(lines).join(o, "order_id")
             .select("order_item_id", "order_id", "customer_id", "order_date", "product_id",
                     "quantity", "unit_price", "line_total"))
 
@@ -81,8 +72,7 @@ def headline_kpis(totals: DataFrame) -> DataFrame:
     return agg.select(
         F.round("rev", 2).cast(MONEY_SUM).alias("total_revenue"),
         F.col("n").alias("completed_orders"),
-        F.round(F.try_divide(F.col("rev"), F.col("n")), 2).cast(MONEY_SUM)
-        .alias("avg_order_value"))
+        rounded_ratio(F.col("rev"), F.col("n"), 2).cast(MONEY_SUM).alias("avg_order_value"))
 
 
 def monthly_revenue(totals: DataFrame) -> DataFrame:
@@ -101,11 +91,11 @@ def monthly_growth(monthly: DataFrame) -> DataFrame:
     w = Window.orderBy("month")
     prev = F.lag("revenue").over(w)
     m = monthly.withColumn("prev_month_revenue", prev)
-    growth = F.try_divide((F.col("revenue") - F.col("prev_month_revenue")) * 100,
-                          F.col("prev_month_revenue"))
+    growth = rounded_ratio((F.col("revenue") - F.col("prev_month_revenue")) * 100,
+                           F.col("prev_month_revenue"), 1)
     return m.withColumn(
         "mom_growth_pct",
-        F.when(F.col("prev_month_revenue") != 0, F.round(growth, 1)).cast("double"))
+        F.when(F.col("prev_month_revenue") != 0, growth).cast("double"))
 
 
 def product_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -116,18 +106,10 @@ def product_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
             .agg(F.sum("quantity").alias("units_sold"), F.sum("line_total").alias("revenue")))
 
 
-def product_lines(orders: DataFrame, lines: DataFrame, products: DataFrame,
-                  hot_share: float = HOT_SHARE, hot: list | None = None) -> DataFrame:
-    """Completed lines with the catalogue's product name and category.
-
-    Products holding at least ``hot_share`` of the lines (a gift card can be
-    a tenth of all lines) are joined through a bounded broadcast of their
-    catalogue rows.  They are estimated from a sample of the key column
-    unless ``hot`` names them.
-    """
+def product_lines(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Completed lines with the catalogue's product name and category."""
     cat = products.select("product_id", "product_name", "category")
-    hot = sampled_hot_keys(lines, "product_id", hot_share) if hot is None else hot
-    return (join_splitting_hot_keys(completed_lines(orders, lines, hot_share), cat, "product_id", hot)
+    return (completed_lines(orders, lines).join(cat, "product_id")
             .select("order_item_id", "order_id", "product_id", "quantity", "line_total",
                     "product_name", "category"))
 
@@ -162,9 +144,8 @@ def category_pareto(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
     return by_cat.select(
         "category",
         F.round("revenue", 2).cast(MONEY_SUM).alias("revenue"),
-        F.round(F.try_divide(F.col("revenue") * 100, total), 1).cast("double")
-        .alias("pct_of_total"),
-        F.round(F.try_divide(cum * 100, total), 1).cast("double").alias("cumulative_pct"))
+        rounded_ratio(F.col("revenue") * 100, total, 1).cast("double").alias("pct_of_total"),
+        rounded_ratio(cum * 100, total, 1).cast("double").alias("cumulative_pct"))
 
 
 def rfm_metrics(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -241,23 +222,15 @@ def _month_offset(d: Column, start: Column) -> Column:
     return ((F.year(d) - F.year(start)) * 12 + F.month(d) - F.month(start)).cast("int")
 
 
-def cohort_activity(orders: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
+def cohort_activity(orders: DataFrame) -> DataFrame:
     """Months since the customer's cohort month, for every completed order.
 
     Each order needs its customer's first month, a join back to a
-    per-customer table.  Customers holding at least ``hot_share`` of the
-    orders are joined through a bounded broadcast so that none of them
-    loads a single task (``operators.skew``).
+    per-customer table; adaptive execution splits customers with very many
+    orders over several tasks.
     """
     o = _cohort_orders(orders).select("order_id", "customer_id", "order_date")
-    per_customer = (_cohort_orders(orders).groupBy("customer_id")
-                    .agg(F.min("order_date").alias("first_date"),
-                         F.count(F.lit(1)).alias("_orders"))
-                    .persist(StorageLevel.MEMORY_AND_DISK))
-    hot = hot_keys(per_customer, "customer_id", "_orders", hot_share)
-    first = per_customer.select("customer_id", month_text(F.col("first_date")).alias("cohort_month"),
-                                F.trunc("first_date", "month").alias("_cohort_start"))
-    return (join_splitting_hot_keys(o, first, "customer_id", hot)
+    return (o.join(first_order_months(orders), "customer_id")
             .select("order_id", "customer_id", "cohort_month",
                     _month_offset(F.col("order_date"), F.col("_cohort_start"))
                     .alias("month_offset")))

@@ -176,8 +176,8 @@ def monthly_sales_filled(df: DataFrame, date_col: str = "order_date",
 
 
 def fold_case(c: Column) -> Column:
-    """Case-insensitive key: upper then lower, so that e.g. 'ß' and 'SS' agree."""
-    return F.lower(F.upper(c))
+    """Case-insensitive key: 'ß', 'ẞ' and 'SS' agree, as do all forms of a letter."""
+    return F.lower(F.replace(F.upper(c), F.lit("ẞ"), F.lit("SS")))
 
 
 def sum_if(df: DataFrame, key: str, measure: str) -> DataFrame:

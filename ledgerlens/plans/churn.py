@@ -38,8 +38,8 @@ def churn_rate_by_tenure_bucket(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled rows with their split, persisted for the passes that follow."""
-    return M.stratified_split(_subscribers(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Labelled rows with their split, frozen for the passes that follow."""
+    return M.stratified_split(_subscribers(spark, data_dir)).checkpoint()
 
 
 def _train(split: DataFrame) -> DataFrame:
@@ -132,13 +132,14 @@ def extreme_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_model_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole churn job: summary, split, fit, score, evaluate, explain.
 
-    The drivers table, the confusion matrix and the classification report are
+    The dataset summary, the drivers table, the confusion matrix and the classification report are
     written as Parquet under ``out_dir`` (default: a fresh folder under the
     session's shared checkpoint folder); the returned row summarises the run.
     """
     out = out_dir or run_folder(spark, "churn_model_training")
     f = fit_and_score(spark, data_dir)
     scored = f.scored.persist(StorageLevel.MEMORY_AND_DISK)
+    M.dataset_summary(_subscribers(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/summary")
     drivers = M.odds_ratios(f.model.coefficient_frame(spark))
     confusion = M.confusion_matrix(scored)
     report = M.classification_report(confusion)

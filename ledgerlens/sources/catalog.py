@@ -34,9 +34,11 @@ def save_tables(spark: SparkSession, tables: Mapping[str, DataFrame], location:
         if spark.catalog.tableExists(name) and any(
                 t.name == name and t.isTemporary for t in spark.catalog.listTables()):
             spark.catalog.dropTempView(name)
+        key = bucket_by.get(name)
+        if key:  # one file for each bucket, not one from every task
+            df = df.repartition(n_buckets, key)
         w = df.write.mode("overwrite").option("path", path)
-        if name in bucket_by:
-            key = bucket_by[name]
+        if key:
             w = w.bucketBy(n_buckets, key).sortBy(key)
         w.saveAsTable(name)
         c = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -2,8 +2,9 @@
 
 Readers keep white space inside values (Spark's CSV reader would not trim by
 default, and we say so explicitly) and writers turn trimming off too, so a
-value such as ``'PACIFIC '`` survives a round trip.  NULL is written as an
-empty field.
+value such as ``'PACIFIC '`` survives a round trip.  Values may hold line
+breaks, so one task reads a whole file; the writer bounds the size of its
+files.  NULL is written as an empty field.
 """
 
 from __future__ import annotations
@@ -21,12 +22,15 @@ RAW_NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
                    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
                    "nan", "null")
 
+#: Keeps written files small enough for one task each.
+ROWS_PER_FILE = 1_000_000
+
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _reader(spark: SparkSession):
     return (spark.read.option("header", "true").option("sep", ",").option("quote", '"')
-            .option("escape", '"').option("multiLine", "false").options(**_KEEP_SPACES))
+            .option("escape", '"').option("multiLine", "true").options(**_KEEP_SPACES))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -67,4 +71,4 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", "true").option("quote", '"')
      .option("escape", '"').option("nullValue", "").option("dateFormat", "yyyy-MM-dd")
-     .options(**_KEEP_SPACES).csv(path))
+     .option("maxRecordsPerFile", ROWS_PER_FILE).options(**_KEEP_SPACES).csv(path))

@@ -39,7 +39,7 @@ def test_split_sizes_largest_remainder():
 def test_split_distributed_path_matches_window(spark, small_dir):
     df = spark.read.parquet(f"{small_dir}/subscribers.parquet")
     a = M.stratified_split(df).select("customer_id", "split").collect()
-    b = M.stratified_split(df, single_task_limit=0, rows_per_range=50).select(
+    b = M.stratified_split(df, ranges=20).select(
         "customer_id", "split").collect()
     assert sorted(a) == sorted(b)
 
@@ -85,7 +85,7 @@ def _scored(spark, labels, scores):
 def test_auc_ties_count_half(spark):
     s = _scored(spark, [0, 0, 1, 1], [0.1, 0.5, 0.5, 0.9])
     assert M.roc_auc(s).first().roc_auc == pytest.approx(0.875)
-    assert M.roc_auc(s, single_task_limit=0, rows_per_range=1).first().roc_auc == pytest.approx(0.875)
+    assert M.roc_auc(s, ranges=5).first().roc_auc == pytest.approx(0.875)
 
 
 def test_threshold_half_predicts_churn(spark):
@@ -114,7 +114,7 @@ def test_roc_curve_matches_brute_force(spark):
     scores = [round(float(x), 2) for x in rng.random(300)]
     s = _scored(spark, labels, scores)
     want = _brute_roc(labels, scores)
-    for kw in ({}, {"single_task_limit": 0, "rows_per_range": 7}):
+    for kw in ({}, {"ranges": 7}, {"ranges": 1}):
         got = [tuple(r) for r in M.roc_curve(s, **kw).orderBy("point").collect()]
         assert got == want
 

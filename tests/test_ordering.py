@@ -1,13 +1,14 @@
-"""The ordering helpers agree with global windows on both of their paths."""
+"""The ordering helpers agree with global windows, for one range and for many."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import asc, desc, with_ntiles, with_position, with_rank, with_running_totals
 
-SPLIT = {"single_task_limit": 0, "rows_per_range": 97}
+SPLIT = {"ranges": 11}
 
 
 def _data(spark, n=1000):
@@ -26,12 +27,14 @@ def test_positions_match_row_number(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_running_totals_match_window(spark):
+@pytest.mark.parametrize("ranges", [1, 2, 40])
+def test_running_totals_match_window(spark, ranges):
     df = _data(spark)
     w = Window.orderBy(F.col("v").asc_nulls_first(), "id").rowsBetween(Window.unboundedPreceding, 0)
-    want = df.select("id", F.sum(F.coalesce("v", F.lit(0))).over(w).alias("s"))
-    got = with_running_totals(df, [asc("v"), asc("id")], {"s": F.coalesce("v", F.lit(0))}, **SPLIT)
-    assert sorted(got.select("id", "s").collect()) == sorted(want.collect())
+    for value in (F.coalesce("v", F.lit(0)), F.col("v")):
+        want = df.select("id", F.sum(value).over(w).alias("s"))
+        got = with_running_totals(df, [asc("v"), asc("id")], {"s": value}, ranges=ranges)
+        assert sorted(got.select("id", "s").collect(), key=str) == sorted(want.collect(), key=str)
 
 
 def test_ntile_and_rank_match_sql(spark):
@@ -51,13 +54,13 @@ def test_tile_sizes_differ_by_at_most_one(spark):
     assert max(sizes) - min(sizes) <= 1
 
 
-def test_range_path_has_no_single_partition_exchange(spark, sf_dir):
-    from ledgerlens.operators import retail as R
-    o = spark.read.parquet(f"{sf_dir}/retail_orders.parquet")
-    li = spark.read.parquet(f"{sf_dir}/order_lines.parquet")
-    scores = R.rfm_scores(R.rfm_metrics(o, li), **SPLIT)
-    scores.collect()
-    plan = scores._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan
-    window_plan = R.rfm_scores(R.rfm_metrics(o, li))._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" in window_plan
+def test_nothing_stays_cached_and_new_files_are_read(spark, tmp_path):
+    path = str(tmp_path / "values")
+    for n in (50, 80):  # the second round replaces the files
+        files = spark.range(n).withColumn("v", F.col("id") % 7).toPandas()
+        tmp_path.joinpath("values").mkdir(exist_ok=True)
+        files.to_parquet(f"{path}/part.parquet")
+        df = spark.read.parquet(path)
+        assert with_rank(df, desc("v"), [asc("id")], "r", **SPLIT).count() == n
+        assert with_ntiles(df, {"t": [asc("id")]}, 5, **SPLIT).count() == n
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
