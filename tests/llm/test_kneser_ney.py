@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 
-from ledgerlens.llm.kneser_ney import fit_models, judge_by_perplexity
+from ledgerlens.llm.kneser_ney import fit_models, judge_by_perplexity, log_chances
 from ledgerlens.llm.letters import SYMBOLS
 from ledgerlens.llm.queries import perplexity_verdicts
 from tests.conftest import data_root
@@ -18,7 +18,7 @@ def test_probabilities_sum_to_one(spark):
     models = fit_models(docs)
     assert set(models) == {"en", "de"}
     for model in models.values():
-        sums = (2.0 ** model.astype(np.float64)).reshape(-1, SYMBOLS).sum(axis=1)
+        sums = (2.0 ** log_chances(model).astype(np.float64)).reshape(-1, SYMBOLS).sum(axis=1)
         assert np.abs(sums - 1).max() < 0.01
 
 
