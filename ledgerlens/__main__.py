@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
     python -m ledgerlens list
-    python -m ledgerlens run <job> <data_dir> [--out DIR] [--show N]
+    python -m ledgerlens run <job> <data_dir> [--option NAME=VALUE ...] [--out DIR] [--show N]
 
-``run`` writes the job's result as Parquet to ``--out`` when given, and
-prints its first ``--show`` rows otherwise.  Under ``spark-submit`` the
+``run`` writes the job's result as Parquet to the new folder ``--out`` when
+given, and prints its first ``--show`` rows otherwise.  Each ``--option`` sets
+one of the job's further parameters; the value is a JSON object or
+list, or plain text.  Under ``spark-submit`` the
 cluster's session settings apply.
 """
 
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 
 from ledgerlens.plans import churn, cleaning, experiments, reports, retail, sales, streaming
 
@@ -25,12 +28,19 @@ def jobs() -> dict:
             params = list(inspect.signature(fn).parameters.values())
             if (fn.__module__ == mod.__name__ and not name.startswith("_")
                     and [p.name for p in params[:2]] == ["spark", "data_dir"]
-                    and all(p.default is not p.empty for p in params[2:])
                     and inspect.signature(fn).return_annotation == "DataFrame"):
                 found[name] = fn
     return found
 
 
+def option(text: str) -> tuple[str, object]:
+    name, found, value = text.partition("=")
+    if not found:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    # text that is no JSON object or list stays text: a report prefix of 03 is no number
+    return name, json.loads(value) if value[:1] in ("{", "[") else value
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="ledgerlens")
     sub = parser.add_subparsers(dest="cmd", required=True)
@@ -38,6 +48,7 @@ def main(argv=None) -> None:
     run = sub.add_parser("run")
     run.add_argument("job")
     run.add_argument("data_dir")
+    run.add_argument("--option", type=option, action="append", default=[])
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
@@ -47,9 +58,9 @@ def main(argv=None) -> None:
         return
     from ledgerlens.session import build_session
     spark = build_session()
-    df = registry[args.job](spark, args.data_dir)
+    df = registry[args.job](spark, args.data_dir, **dict(args.option))
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

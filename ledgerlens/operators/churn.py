@@ -12,9 +12,10 @@ distinct scores.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -258,6 +259,15 @@ class ChurnModel:
         rows = [("intercept", self.intercept)] + list(self.coefficients.items())
         return spark.createDataFrame(rows, "feature string, coef double")
 
+    def save(self, spark, path: str) -> None:
+        """Write the model to the new folder ``path``, as one line of JSON."""
+        spark.createDataFrame([(json.dumps(asdict(self)),)], "value string").coalesce(1).write.text(path)
+
+    @classmethod
+    def load(cls, spark, path: str) -> ChurnModel:
+        saved = json.loads(spark.read.text(path).first().value)
+        return cls(Encoding(**saved["encoding"]), saved["intercept"], saved["coefficients"])
+
 
 def fit_churn_model(train: DataFrame, c: float = 1.0, max_iter: int = 1000,
                     tol: float = 1e-10) -> ChurnModel:
@@ -285,13 +295,18 @@ def fit_churn_model(train: DataFrame, c: float = 1.0, max_iter: int = 1000,
     return ChurnModel(enc, float(m.intercept), dict(zip(names, coefs)))
 
 
-def score(model: ChurnModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Probability of churn and the predicted class (1 when probability >= threshold)."""
-    p = 1 / (1 + F.exp(-model.logit()))
-    return with_label(df).select("customer_id", "churn_flag", p.alias("probability")).withColumn(
+def predict(model: ChurnModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``df`` with the probability of churn and the predicted class (1 from ``threshold`` up)."""
+    return df.withColumn("probability", 1 / (1 + F.exp(-model.logit()))).withColumn(
         "prediction", (F.col("probability") >= threshold).cast("int"))
 
 
+def score(model: ChurnModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Actual and predicted class of every labelled row."""
+    return predict(model, with_label(df), threshold).select(
+        "customer_id", "churn_flag", "probability", "prediction")
+
+
 # ---------------------------------------------------------------- evaluation
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:

@@ -132,20 +132,22 @@ def extreme_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_model_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole churn job: summary, split, fit, score, evaluate, explain.
 
-    The dataset summary, the drivers table, the confusion matrix and the classification report are
-    written as Parquet under ``out_dir`` (default: a fresh folder under the
-    session's shared checkpoint folder); the returned row summarises the run.
+    The dataset summary, the drivers table, the confusion matrix and the
+    classification report are written as Parquet under ``out_dir`` (default: a
+    fresh folder under the session's shared checkpoint folder), next to the
+    ``model`` that ``score_subscribers`` reads; the returned row summarises the run.
     """
     out = out_dir or run_folder(spark, "churn_model_training")
     f = fit_and_score(spark, data_dir)
     scored = f.scored.persist(StorageLevel.MEMORY_AND_DISK)
-    M.dataset_summary(_subscribers(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/summary")
+    M.dataset_summary(_subscribers(spark, data_dir)).write.parquet(f"{out}/summary")
+    f.model.save(spark, f"{out}/model")
     drivers = M.odds_ratios(f.model.coefficient_frame(spark))
     confusion = M.confusion_matrix(scored)
     report = M.classification_report(confusion)
-    drivers.write.mode("overwrite").parquet(f"{out}/drivers")
-    confusion.write.mode("overwrite").parquet(f"{out}/confusion_matrix")
-    report.write.mode("overwrite").parquet(f"{out}/classification_report")
+    drivers.write.parquet(f"{out}/drivers")
+    confusion.write.parquet(f"{out}/confusion_matrix")
+    report.write.parquet(f"{out}/classification_report")
     rep = {r.class_label: r for r in spark.read.parquet(f"{out}/classification_report").collect()}
     auc = M.roc_auc(scored).first().roc_auc
     sizes = f.split.groupBy("split").count().collect()
@@ -155,3 +157,9 @@ def churn_model_training(spark: SparkSession, data_dir: str, out_dir: str | None
             rep["accuracy"].f1, rep["Churned"].recall)]
     return spark.createDataFrame(row, "rows bigint, train_rows bigint, test_rows bigint, "
                                       "roc_auc double, accuracy double, churn_recall double")
+
+
+def score_subscribers(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Churn probability of every subscriber, labelled or not, under a saved model."""
+    return M.predict(M.ChurnModel.load(spark, model_dir), _subscribers(spark, data_dir)).select(
+        "customer_id", "probability", "prediction")

@@ -81,7 +81,7 @@ def experiment_readout(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     sessions = _sessions(spark, data_dir)
     out = out_dir or run_folder(spark, "experiment_readout")
-    X.segment_lift(sessions, "device").write.mode("overwrite").parquet(f"{out}/device_segments")
+    X.segment_lift(sessions, "device").write.parquet(f"{out}/device_segments")
     return X.experiment_readout(sessions)
 
 

@@ -102,14 +102,24 @@ def retail_table_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def retail_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       prefix: str = "") -> DataFrame:
-    """Load the tables, run the reports, and return one index row per report
-    (report_name, rows, columns) in run order."""
-    retail_table_load(spark, data_dir, out_dir)
-    reports = run_reports(spark, prefix)
-    idx = None
-    for i, (name, df) in enumerate(reports.items()):
-        r = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(i + 1).alias("run_order"), F.lit(name).alias("report_name"), "rows",
+    """Load the tables and store the result of every report whose name starts with ``prefix``.
+
+    Results go to ``out_dir/reports/<name>`` as Parquet and can be queried as
+    ``report_<name>``.  Returns one row per report (run_order, report_name,
+    rows, columns), counted from what was stored.
+    """
+    out = out_dir or run_folder(spark, "retail_report_run")
+    retail_table_load(spark, data_dir, f"{out}/tables")
+    index = None
+    for order, (name, df) in enumerate(run_reports(spark, prefix).items(), 1):
+        path = f"{out}/reports/{name}"
+        df.write.parquet(path)
+        stored = spark.read.parquet(path)
+        stored.createOrReplaceTempView(f"report_{name}")
+        row = stored.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(order).alias("run_order"), F.lit(name).alias("report_name"), "rows",
             F.lit(len(df.columns)).alias("columns"))
-        idx = r if idx is None else idx.unionByName(r)
-    return idx
+        index = row if index is None else index.unionByName(row)
+    if index is None:
+        raise ValueError(f"no report starts with {prefix!r}")
+    return index

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import sales as S
 from ledgerlens.sources.tables import read_table
 
-# The dashboard selection the filtered jobs use: calendar 2023, two regions,
-# every segment, two categories.
+# The dashboard selection of the filtered jobs where the caller names none:
+# calendar 2023, two regions, every segment, two categories.
 DEFAULT_FILTERS = {
     "date_range": (dt.date(2023, 1, 1), dt.date(2023, 12, 31)),
     "regions": ("Northeast", "Pacific"),
@@ -23,9 +24,13 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_ledger")
 
 
-def sales_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger rows for the default dashboard selection (2023, two regions, two categories)."""
-    return S.filter_sales(_ledger(spark, data_dir), **DEFAULT_FILTERS)
+def sales_filter(spark: SparkSession, data_dir: str, filters: Mapping | None = None) -> DataFrame:
+    """Ledger rows of a dashboard selection.
+
+    ``filters`` may hold ``date_range`` (first and last day), ``regions``,
+    ``segments`` and ``categories``; what it leaves out is not filtered.
+    """
+    return S.filter_sales(_ledger(spark, data_dir), **(DEFAULT_FILTERS if filters is None else filters))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +43,9 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.sales_kpis(_ledger(spark, data_dir))
 
 
-def filtered_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard KPI row over the default selection."""
-    return S.sales_kpis(sales_filter(spark, data_dir))
+def filtered_sales_kpis(spark: SparkSession, data_dir: str, filters: Mapping | None = None) -> DataFrame:
+    """Dashboard KPI row over a selection, given as for ``sales_filter``."""
+    return S.sales_kpis(sales_filter(spark, data_dir, filters))
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +98,9 @@ def sum_if_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.sum_if_by_key(_ledger(spark, data_dir))
 
 
-def sales_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dashboard panel for the default selection, as (panel, item, metric, value)."""
-    return S.dashboard_refresh(_ledger(spark, data_dir), **DEFAULT_FILTERS)
+def sales_dashboard_refresh(spark: SparkSession, data_dir: str, filters: Mapping | None = None) -> DataFrame:
+    """Every dashboard panel for a selection (as for ``sales_filter``), as (panel, item, metric, value)."""
+    return S.dashboard_refresh(_ledger(spark, data_dir), **(DEFAULT_FILTERS if filters is None else filters))
 
 
 def workbook_report_build(spark: SparkSession, data_dir: str) -> DataFrame:

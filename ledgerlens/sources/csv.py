@@ -64,11 +64,11 @@ def read_csv_raw(spark: SparkSession, path: str,
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Headered CSV folder at ``path``, replacing earlier output; NULL as empty.
+    """Headered CSV in the new folder ``path``; NULL as empty.
 
     ``single_file`` coalesces to one part file, only for small outputs.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", "true").option("quote", '"')
+    (out.write.option("header", "true").option("quote", '"')
      .option("escape", '"').option("nullValue", "").option("dateFormat", "yyyy-MM-dd")
      .option("maxRecordsPerFile", ROWS_PER_FILE).options(**_KEEP_SPACES).csv(path))

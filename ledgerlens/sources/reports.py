@@ -8,8 +8,8 @@ REPORT_SCHEMA = "section string, metric string, value string"
 
 
 def write_quality_report(report: DataFrame, path: str) -> None:
-    """Write (section, metric, value) rows as one JSON-lines file, replacing ``path``."""
-    report.select("section", "metric", "value").coalesce(1).write.mode("overwrite").json(path)
+    """Write (section, metric, value) rows as one JSON-lines file in the new folder ``path``."""
+    report.select("section", "metric", "value").coalesce(1).write.json(path)
 
 
 def read_quality_report(spark: SparkSession, path: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A *batch-upsert table* is a folder of ``batch=<id>`` partitions.  Batch
 ``id`` holds the new values of the keys it touched; the table's content is,
-per key, the row of the highest batch that wrote it.  Writing a batch
-overwrites only its own partition, so replaying a batch after a failure
-rewrites the same files instead of appending twice.
+per key, the row of the highest batch that wrote it.  A batch replayed after a
+failure adds the same rows to its partition again, which reading by key
+collapses.  No file is ever replaced, so readers are never interrupted.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from ledgerlens.sources.tables import path_exists
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write (or rewrite) one batch's rows of a batch-upsert table."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
+    """Add one batch's rows to a batch-upsert table."""
+    df.write.mode("append").parquet(f"{table.rstrip('/')}/batch={batch_id}")
 
 
 def read_latest(spark: SparkSession, table: str, keys: Sequence[str],

@@ -178,3 +178,13 @@ def test_driver_tables_by_position(spark):
     assert [top[("decreases", i)] for i in range(1, 6)] == ["f3", "f1", "f5", "f2", "f6"]
     ext = [r.feature for r in M.extreme_drivers(ratios, 6).collect()]
     assert sorted(ext) == sorted(["f3", "f1", "f5", "f2", "f6", "f4"] + ["f1", "f5", "f2", "f6", "f4", "f0"])
+
+
+def test_saved_model_scores_subscribers_without_refitting(spark, small_dir, tmp_path):
+    summary = P.churn_model_training(spark, small_dir, str(tmp_path)).first()
+    got = {r.customer_id: r for r in P.score_subscribers(spark, small_dir, f"{tmp_path}/model").collect()}
+    held_out = P.churn_scoring(spark, small_dir).collect()
+    assert len(held_out) == summary.test_rows
+    for r in held_out:
+        assert got[r.customer_id].probability == pytest.approx(r.probability, abs=1e-6)
+    assert spark.read.parquet(f"{tmp_path}/summary").count() == 1
