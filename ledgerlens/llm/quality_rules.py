@@ -74,10 +74,12 @@ def text_counts(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
     common = F.lit(None).cast("array<string>")
     for name, words in COMMON_WORDS.items():
         common = F.when(F.col(lang) == name, F.array(*map(F.lit, words))).otherwise(common)
-    trimmed = F.trim(F.coalesce(F.col(text), F.lit("")), F.lit(BLANK))
-    step = docs.select(*keep, known.alias("_known"), common.alias("_common"), trimmed.alias("_text"))
-    lines = F.filter(F.split("_text", "\n"), lambda x: F.trim(x, F.lit(BLANK)) != "")
-    step = step.select(*keep, "_known", "_common", lines.alias("_lines"),
+    whole = F.coalesce(F.col(text), F.lit(""))
+    # lines are compared with their blanks, those at either end of the text too
+    lines = F.filter(F.split(whole, "\n"), lambda x: F.trim(x, F.lit(BLANK)) != "")
+    step = docs.select(*keep, known.alias("_known"), common.alias("_common"), lines.alias("_lines"),
+                       F.trim(whole, F.lit(BLANK)).alias("_text"))
+    step = step.select(*keep, "_known", "_common", "_lines",
                        F.when(F.col("_text") == "", F.array().cast("array<string>"))
                        .otherwise(F.split("_text", f"[{BLANK}]+")).alias("_words"))
     step = step.select(

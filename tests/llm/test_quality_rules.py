@@ -42,17 +42,18 @@ def judged(spark):
     prose = " ".join(f"the w{chr(97 + i % 23)}{chr(97 + i % 19)}x of and" for i in range(120))
     rows = [(i, prose[i:], "en", "a") for i in range(40)]
     rows += [(100, prose.replace(" ", "### "), "en", None), (101, None, None, "b"), (102, "", "en", "c"),
-             (103, "a b c a b c x \x0b a b c\n \na\na", "xx", "d"), (104, "word " * 30000, "en", "e")]
+             (103, "a b c a b c x \x0b a b c\n \na\na", "xx", "d"), (104, "word " * 30000, "en", "e"),
+             (105, " a\na\r\nb \na\r\nb ", "en", "f")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, kept string")
     return {r.doc_id: r for r in judge_documents(docs).collect()}, {r[0]: r[1] for r in rows}
 
 
 def test_odd_rows(judged):
     rows, texts = judged
-    for i in (100, 101, 102, 103, 104):
+    for i in (100, 101, 102, 103, 104, 105):
         assert got(rows[i]) == counts(texts[i])
     assert all(rows[i].kept for i in range(40) if not rows[i].base_failed)
-    assert not any(rows[i].kept for i in (100, 101, 102, 103, 104))
+    assert not any(rows[i].kept for i in (100, 101, 102, 103, 104, 105))
 
 
 def test_empty_table(spark):
