@@ -156,10 +156,21 @@ def _runs(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _send_pieces(length: int, buckets: int):
     """Deal the pieces of a batch out by anchor, one row for each bucket."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+        """Keys, start and bytes of several texts, or of a slice of one long text.
+
+        Slices share ``length - 1`` bytes, so that each window lies in one.
+        """
         for batch in pieces(batches, "text", BATCH_BYTES):
-            anchor, content, doc, start, windows = cut_pieces(*text_bytes(batch["text"]), length)
-            doc = batch["doc"].to_numpy()[doc]
+            raw, offsets = text_bytes(batch["text"])
+            for at in range(0, len(raw), BATCH_BYTES):
+                part = raw[at:at + BATCH_BYTES + length - 1]
+                yield batch["doc"].to_numpy(), at, part, np.clip(offsets - at, 0, len(part))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, at, raw, offsets in slices(batches):
+            anchor, content, doc, start, windows = cut_pieces(raw, offsets, length)
+            doc, start = docs[doc], start + at
             bucket = (anchor % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             found, first = np.unique(bucket[order], return_index=True)

@@ -62,5 +62,18 @@ def test_made_up_overlaps(spark):
         assert bytes(r.kept) == kept
 
 
+def test_very_long_text(spark):
+    # random letters made up for the test; the copied stretch crosses a slice of the long text
+    rnd = random.Random(5)
+    long, before, after = (bytes(rnd.choices(range(97, 123), k=k)).decode() for k in (9 << 20, 700, 900))
+    copied = long[(4 << 20) - 3000:(4 << 20) + 2000]
+    docs = spark.createDataFrame([(1, long), (2, before + copied + after), (3, long[-60:])], "doc_id long, text string")
+    rows = {r.doc_id: r for r in remove_repeats(docs).collect()}
+    assert bytes(rows[1].kept) == long.encode() and not rows[1].removed
+    (span,) = rows[2].removed
+    assert span.start in range(698, 701) and span.end - span.start in range(5000, 5005)
+    assert rows[3].kept == b""
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
