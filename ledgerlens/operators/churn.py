@@ -259,13 +259,21 @@ class ChurnModel:
         rows = [("intercept", self.intercept)] + list(self.coefficients.items())
         return spark.createDataFrame(rows, "feature string, coef double")
 
+    def to_frame(self, spark) -> DataFrame:
+        """The model with its encoders as one row of JSON."""
+        return spark.createDataFrame([(json.dumps(asdict(self)),)], "value string").coalesce(1)
+
     def save(self, spark, path: str) -> None:
-        """Write the model to the new folder ``path``, as one line of JSON."""
-        spark.createDataFrame([(json.dumps(asdict(self)),)], "value string").coalesce(1).write.text(path)
+        """Write the model to the new folder ``path``."""
+        self.to_frame(spark).write.text(path)
 
     @classmethod
     def load(cls, spark, path: str) -> ChurnModel:
-        saved = json.loads(spark.read.text(path).first().value)
+        return cls.from_frame(spark.read.text(path))
+
+    @classmethod
+    def from_frame(cls, frame: DataFrame) -> ChurnModel:
+        saved = json.loads(frame.first().value)
         return cls(Encoding(**saved["encoding"]), saved["intercept"], saved["coefficients"])
 
 
@@ -374,18 +382,17 @@ def _score_steps(scored: DataFrame, **kw) -> DataFrame:
 def roc_curve(scored: DataFrame, drop_intermediate: bool = True, **kw) -> DataFrame:
     """ROC points (point, threshold, fpr, tpr), starting at (0, 0) with +inf.
 
-    Interior points whose fp and tp both lie on the line through their
-    neighbours are dropped; neighbours are found by equi-joins on the step
-    index, so nothing runs in one task.
+    Interior points whose fp and tp both lie midway between their neighbours'
+    are dropped, but never that of the highest score; neighbours are found by
+    equi-joins on the step index, so nothing runs in one task.
     """
     steps = _score_steps(scored, **kw)
     totals = scored.agg(F.count_if(F.col("churn_flag") == 1).alias("P"),
                         F.count_if(F.col("churn_flag") != 1).alias("N"))
     origin = scored.sparkSession.createDataFrame([(float("inf"), 0, 0, 0)],
                                                  "threshold double, tp long, fp long, idx long")
-    pts = origin.unionByName(steps.select("threshold", "tp", "fp", "idx"))
+    pts = steps.select("threshold", "tp", "fp", "idx")
     if drop_intermediate:
-        last = steps.agg(F.max("idx")).scalar()
         prv = pts.select((F.col("idx") + 1).alias("idx"), F.col("tp").alias("tp_prev"),
                          F.col("fp").alias("fp_prev"))
         nxt = pts.select((F.col("idx") - 1).alias("idx"), F.col("tp").alias("tp_next"),
@@ -393,9 +400,9 @@ def roc_curve(scored: DataFrame, drop_intermediate: bool = True, **kw) -> DataFr
         j = pts.join(prv, "idx", "left").join(nxt, "idx", "left")
         straight = ((F.col("tp_next") - 2 * F.col("tp") + F.col("tp_prev") == 0)
                     & (F.col("fp_next") - 2 * F.col("fp") + F.col("fp_prev") == 0))
-        keep = (F.col("idx") == 0) | (F.col("idx") == F.coalesce(last, F.lit(0))) | ~straight
-        pts = j.where(F.coalesce(keep, F.lit(True))).select("threshold", "tp", "fp", "idx")
-    numbered = with_position(pts, [asc("idx")], "point", **kw)
+        # the first and the last point lack a neighbour
+        pts = j.where(F.coalesce(~straight, F.lit(True))).select("threshold", "tp", "fp", "idx")
+    numbered = with_position(origin.unionByName(pts), [asc("idx")], "point", **kw)
     P, N = totals.select("P").scalar(), totals.select("N").scalar()
     return numbered.select(F.col("point").cast("int"), "threshold",
                            F.try_divide(F.col("fp").cast("double"), N).alias("fpr"),

@@ -203,3 +203,27 @@ def numeric_texts(raw: DataFrame, columns=("quantity", "customer_age")) -> DataF
 def range_rule(column_name: Column, value: Column, ranges: Ranges = Ranges()) -> Column:
     return (F.when(column_name == "quantity", valid_quantity(value, ranges))
             .when(column_name == "customer_age", valid_age(value, ranges)))
+
+
+def rejected_values(deduped: DataFrame) -> DataFrame:
+    """(order_id, column_name, raw_value, reason) of each cell that ``tidy`` nulls or flags.
+
+    A number outside its range is ``out of range``, all else ``invalid``.
+    Missing values are not rejected.
+    """
+    def cell(name: str, accepted: Column, reason: Column | str = "invalid") -> Column:
+        rejected = F.col(name).isNotNull() & ~F.coalesce(accepted, F.lit(False))
+        reason = F.lit(reason) if isinstance(reason, str) else reason
+        return F.when(rejected, F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"),
+                                         reason.alias("reason")))
+
+    def number(name: str) -> Column:
+        value = coerce_number(F.col(name))
+        return cell(name, range_rule(F.lit(name), value),
+                    F.when(value.isNotNull(), "out of range").otherwise("invalid"))
+    cells = [cell("country", canonicalize(F.col("country")).isNotNull()),
+             cell("order_date", parse_date(F.col("order_date")).isNotNull()),
+             cell("unit_price", parse_money(F.col("unit_price")).isNotNull()),
+             cell("email", email_is_valid(normalize_email(F.col("email")))),
+             number("quantity"), number("customer_age")]
+    return deduped.select("order_id", F.inline(F.array_compact(F.array(*cells))))

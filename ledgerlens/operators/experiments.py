@@ -224,6 +224,23 @@ def _readout_row(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         welch[5].alias("revenue_p"), power[1], size[1])
 
 
+def user_level_readout(df: DataFrame) -> DataFrame:
+    """The whole readout with one observation per user, in one row.
+
+    Repeated rows count once.  Users seen in both arms are counted in
+    ``mixed_users`` and enter no test; an arm without users has size 0.
+    """
+    users = arms_only(df.dropDuplicates()).where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.min("group").alias("group"), (F.min("group") != F.max("group")).alias("mixed"),
+        F.max((F.col("converted") == 1).cast("int")).alias("converted"), F.sum("revenue").alias("revenue"))
+    mixed = users.agg(F.count_if("mixed")).scalar()
+    stats = arm_statistics(users.where("NOT mixed")).fillna(0, ["n_c", "n_t"])
+    srm, zt, lift, welch, power = srm_columns(), ztest_columns(), lift_columns(), welch_columns(), power_columns()
+    row = stats.select("n_c", "n_t", mixed.alias("mixed_users"), srm[3].alias("srm_p"), "rate_c", "rate_t", lift[0],
+                       lift[3], lift[4], zt[0], zt[1], welch[2].alias("revenue_lift"), welch[5].alias("revenue_p"), power[1])
+    return row.withColumn("ship", _decision(F.col("p_value"), F.col("ci_low"), F.col("power")))
+
+
 def ship_decision(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Ship when significant, the lift interval is above 0 and power >= 0.8.
 

@@ -11,6 +11,8 @@ customers that place a large share of all orders never land in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -340,3 +342,46 @@ def repeat_purchase_rates(orders: DataFrame, windows=(30, 60, 90)) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         *[F.round(F.avg(F.coalesce(gap <= d, F.lit(False)).cast("double")) * 100, 1)
           .alias(f"within_{d}_pct") for d in windows])
+
+
+def segment_migration(orders: DataFrame, lines: DataFrame, until: dt.date) -> DataFrame:
+    """Customers and revenue per pair of RFM segments: as of ``until``, and with all orders.
+
+    ``segment_before`` is NULL for customers without completed lines by then.
+    """
+    def segments(o: DataFrame, suffix: str) -> DataFrame:
+        return rfm_segments(rfm_scores(rfm_metrics(o, lines))).select(
+            "customer_id", F.col("segment").alias(f"segment_{suffix}"), F.col("monetary").alias(f"monetary_{suffix}"))
+    before, after = segments(orders.where(F.col("order_date") <= F.lit(until)), "before"), segments(orders, "after")
+    return after.join(before, "customer_id", "left").groupBy("segment_before", "segment_after").agg(
+        F.count(F.lit(1)).alias("customers"),
+        *[F.sum(f"monetary_{s}").cast(MONEY_SUM).alias(f"monetary_{s}") for s in ("before", "after")])
+
+
+def bought_together(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of products that share a completed order, with how often they do and the lift over chance."""
+    baskets = product_lines(orders, lines, products).select("order_id", "product_id").distinct()
+    pairs = baskets.select("order_id", F.col("product_id").alias("product_a")).join(
+        baskets.select("order_id", F.col("product_id").alias("product_b")), "order_id").where("product_a < product_b")
+    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    n = baskets.agg(F.count_distinct("order_id")).scalar()
+    counted = (together.join(sold.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+               .join(sold.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b"))
+    return counted.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                          (F.col("orders_together").cast("double") * n / F.col("orders_a") / F.col("orders_b")).alias("lift"))
+
+
+def acquisition_value(shoppers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Sign-ups, buyers, completed orders and revenue per country and acquisition channel.
+
+    Orders without a registered shopper count where both are NULL.
+    """
+    spent = order_totals(orders, lines).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("revenue"))
+    known = shoppers.select("customer_id", "country", "acquisition_channel", F.lit(1).alias("signup"))
+    return known.join(spent, "customer_id", "full").groupBy("country", "acquisition_channel").agg(
+        F.count("signup").alias("signups"),
+        F.count_if(F.col("signup").isNotNull() & F.col("orders").isNotNull()).alias("buyers"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))

@@ -9,7 +9,7 @@ aggregate.  Ordered windows only ever run over per-month or per-key results.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,10 +29,10 @@ def with_month(df: DataFrame, date_col: str = "order_date") -> DataFrame:
     return df.withColumn("month", F.trunc(F.col(date_col), "month"))
 
 
-def filter_sales(df: DataFrame, date_range: tuple | None = None, regions: Sequence[str] = (),
-                 segments: Sequence[str] = (), categories: Sequence[str] = (),
-                 date_col: str = "order_date") -> DataFrame:
-    """Dashboard filter. An empty choice list means "all"; matching is exact.
+def selection(date_range: tuple | None = None, regions: Sequence[str] = (),
+              segments: Sequence[str] = (), categories: Sequence[str] = (),
+              date_col: str = "order_date") -> Column:
+    """Condition of a dashboard filter. An empty choice list means "all"; matching is exact.
 
     A date range applies only when both ends are given (inclusive).
     """
@@ -44,7 +44,12 @@ def filter_sales(df: DataFrame, date_range: tuple | None = None, regions: Sequen
     for name, values in (("region", regions), ("segment", segments), ("category", categories)):
         if values:
             cond = cond & F.col(name).isin(list(values))
-    return df.where(cond)
+    return cond
+
+
+def filter_sales(df: DataFrame, **filters) -> DataFrame:
+    """Rows that pass a dashboard filter, given as for ``selection``."""
+    return df.where(selection(**filters))
 
 
 def filter_options(df: DataFrame, dims: Sequence[str] = DIMENSIONS,
@@ -247,3 +252,54 @@ def workbook_report(df: DataFrame) -> DataFrame:
                  F.col("key_value").alias("item"), F.lit("total").alias("metric"),
                  F.col("total").cast("double").alias("value"))
     return k.unionByName(m).unionByName(s).withColumnRenamed("panel", "sheet")
+
+
+def margin_by_discount(df: DataFrame, by: str = "segment") -> DataFrame:
+    """Sales, profit and margin (ratio of the sums) per ``by`` and discount; NULL margin on zero sales."""
+    g = df.groupBy(by, "discount").agg(F.sum("sales").cast(MONEY_SUM).alias("sales"),
+                                       F.sum("profit").cast(MONEY_SUM).alias("profit"))
+    return g.withColumn("margin", _ratio(F.col("profit"), F.col("sales")))
+
+
+def saved_views(df: DataFrame, views: Mapping[str, Mapping]) -> DataFrame:
+    """Every dashboard panel for each of many filters, as (view, panel, item, measure, value).
+
+    ``views`` maps names to filters as for ``selection``.  The ledger is summed
+    once over all dimensions of the panels, and every panel is summed from
+    those few rows; only distinct orders take a pass of their own.
+    """
+    passed = F.array_compact(F.array(*[F.when(selection(**f), F.lit(name)) for name, f in views.items()]))
+    rows = with_month(df).withColumn("view", F.explode(passed))
+    cells = rows.groupBy("view", "month", "region", "category", "sub_category", "discount").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("order_id").alias("orders"), F.count("profit").alias("profits"),
+        F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
+    keys = {"sales_kpis": F.lit("total"), "monthly_sales_trend": F.col("month"), "sales_by_category": F.col("category"),
+            "profit_by_region": F.col("region"), "margin_by_subcategory": F.col("sub_category"),
+            "discount_impact": F.col("discount")}
+    places = F.array(*[F.struct(F.lit(p).alias("panel"), k.cast("string").alias("item")) for p, k in keys.items()])
+    sums = (cells.withColumn("at", F.explode(places)).where("at.item IS NOT NULL")
+            .groupBy("view", "at.panel", "at.item")
+            .agg(*[F.sum(c).alias(c) for c in ("lines", "orders", "profits", "sales", "profit")]))
+    # one row for each view
+    buyers = F.broadcast(rows.groupBy("view").agg(F.count_distinct("order_id").alias("distinct_orders")))
+    sales, profit = F.col("sales"), F.col("profit")
+    margin = _ratio(profit, sales)
+    measures = {
+        "sales_kpis": {"lines": F.col("lines"), "total_sales": sales, "total_profit": profit,
+                       "margin": F.when(sales == 0, 0.0).otherwise(margin),
+                       "avg_order_value": _ratio(sales, F.col("distinct_orders"))},
+        "monthly_sales_trend": {"sales": sales, "profit": profit}, "sales_by_category": {"sales": sales},
+        "profit_by_region": {"profit": profit},
+        "margin_by_subcategory": {"sales": sales, "profit": profit, "margin": margin},
+        "discount_impact": {"orders": F.col("orders"), "avg_profit": _ratio(profit, F.col("profits"))}}
+    cases = [F.when(F.col("panel") == panel, F.array(*[
+        F.struct(F.lit(m).alias("measure"), v.cast("double").alias("value")) for m, v in named.items()]))
+        for panel, named in measures.items()]
+    panels = sums.join(buyers, "view").select("view", "panel", "item", F.inline(F.coalesce(*cases)))
+    latest = Window.partitionBy("view").orderBy(F.col("item").desc())
+    trend = sums.where("panel = 'monthly_sales_trend'").select(
+        "view", "sales", F.lead("sales").over(latest).alias("before"), F.row_number().over(latest).alias("back"))
+    delta = trend.where("back = 1").select(
+        "view", F.lit("latest_mom_delta").alias("panel"), F.lit("total").alias("item"),
+        F.lit("mom_delta_pct").alias("measure"), ((_ratio(sales, F.col("before")) - 1) * 100).alias("value"))
+    return panels.unionByName(delta)

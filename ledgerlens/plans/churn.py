@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn as M
 from ledgerlens.session import run_folder
+from ledgerlens.sources.catalog import save_tables
 from ledgerlens.sources.tables import read_table
 
 
@@ -163,3 +164,16 @@ def score_subscribers(spark: SparkSession, data_dir: str, model_dir: str) -> Dat
     """Churn probability of every subscriber, labelled or not, under a saved model."""
     return M.predict(M.ChurnModel.load(spark, model_dir), _subscribers(spark, data_dir)).select(
         "customer_id", "probability", "prediction")
+
+
+def saved_churn_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the model once, store it as table ``churn_model``, and score active subscribers with what is stored.
+
+    A subscriber is active unless ``churn`` is exactly ``Yes``.  The name
+    points to the latest model; files of earlier ones stay below ``out_dir``.
+    """
+    model = M.fit_churn_model(_train(_split(spark, data_dir)))
+    save_tables(spark, {"churn_model": model.to_frame(spark)}, out_dir or run_folder(spark, "churn_model"))
+    active = _subscribers(spark, data_dir).where(~F.col("churn").eqNullSafe("Yes")).dropDuplicates(["customer_id"])
+    return M.predict(M.ChurnModel.from_frame(spark.table("churn_model")), active).select(
+        "customer_id", "probability", "prediction")

@@ -133,6 +133,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.cleaning_audit(_run(spark, data_dir))
 
 
+def extract_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that cleaning rejects, with the reason, to be corrected at its source."""
+    return C.rejected_values(_run(spark, data_dir).deduplicated)
+
+
 def quality_report(run: C.CleaningRun, gates: DataFrame | None = None) -> DataFrame:
     """Profiles, missing counts, gates, completeness and audit as (section, metric, value)."""
     prof = Q.profile_table(run.normalized, "before").unionByName(

@@ -88,3 +88,8 @@ def experiment_readout(spark: SparkSession, data_dir: str, out_dir: str | None =
 def experiment_srm_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample-ratio check per session day, to catch assignment drift."""
     return X.daily_sample_ratio(_sessions(spark, data_dir))
+
+
+def user_level_experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole readout with one observation per user: sessions of one user are not independent."""
+    return X.user_level_readout(_sessions(spark, data_dir))

@@ -12,11 +12,13 @@ statements over the loaded tables.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import retail as R
+from ledgerlens.plans import retail
 from ledgerlens.session import run_folder
 from ledgerlens.sources.catalog import save_tables
 from ledgerlens.sources.tables import read_table
@@ -75,6 +77,17 @@ REPORTS: dict[str, Callable[[SparkSession], DataFrame]] = {
 BUCKET_BY = {"retail_orders": "order_id", "order_lines": "order_id"}
 
 
+# Reports that are stored as tables, with the columns that tell their rows apart.
+REPORT_TABLES: dict[str, tuple[Callable[[SparkSession, str], DataFrame], tuple[str, ...]]] = {
+    "headline_kpis": (retail.headline_kpis, ()),
+    "monthly_growth": (retail.monthly_growth, ("month",)),
+    "top_products": (retail.top_products, ("product_id",)),
+    "category_pareto": (retail.category_pareto, ("category",)),
+    "top_rfm_customers": (retail.top_rfm_customers, ("customer_id",)),
+    "cohort_retention": (retail.cohort_retention, ("cohort_month", "month_offset")),
+}
+
+
 def load_shop_tables(spark: SparkSession, data_dir: str, location: str,
                      buckets: int | None = None) -> DataFrame:
     return save_tables(spark, {t: read_table(spark, data_dir, t) for t in SHOP_TABLES}, location,
@@ -123,3 +136,30 @@ def retail_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     if index is None:
         raise ValueError(f"no report starts with {prefix!r}")
     return index
+
+
+def _cells(report: str, table: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """One row for each value of ``table`` outside ``key``: numbers and texts in columns of their own."""
+    item = F.concat_ws("/", *key) if len(key) > 1 else F.col(key[0]).cast("string") if key else F.lit("total")
+    cells = []
+    for name, kind in table.dtypes:
+        if name not in key:
+            text = kind == "string"
+            cells.append(F.struct(F.lit(name).alias("measure"),
+                                  (F.lit(None) if text else F.col(name)).cast("decimal(38,2)").alias("number"),
+                                  (F.col(name) if text else F.lit(None)).cast("string").alias("label")))
+    return table.select(F.lit(report).alias("report"), item.alias("item"), F.inline(F.array(*cells)))
+
+
+def retail_report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = "") -> DataFrame:
+    """Store each report whose name starts with ``prefix`` as table ``report_<name>``; return what they hold.
+
+    A name points to the latest result; files of earlier runs stay below ``out_dir``.
+    """
+    chosen = {name: report for name, report in REPORT_TABLES.items() if name.startswith(prefix)}
+    if not chosen:
+        raise ValueError(f"no report starts with {prefix!r}")
+    save_tables(spark, {f"report_{name}": job(spark, data_dir) for name, (job, _) in chosen.items()},
+                out_dir or run_folder(spark, "retail_report_tables"))
+    return reduce(DataFrame.unionByName, [_cells(name, spark.table(f"report_{name}"), key)
+                                          for name, (_, key) in chosen.items()])

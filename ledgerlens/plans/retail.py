@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import retail as R
@@ -122,3 +124,18 @@ def channel_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort: customers and the share with a second order within 30, 60 and 90 days."""
     return R.repeat_purchase_rates(read_table(spark, data_dir, "retail_orders"))
+
+
+def rfm_segment_migration(spark: SparkSession, data_dir: str, until: str = "2023-12-31") -> DataFrame:
+    """How customers moved between RFM segments since the day ``until``, to find good ones who went quiet."""
+    return R.segment_migration(*_orders_lines(spark, data_dir), dt.date.fromisoformat(until))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that share orders and how much more often than by chance, for bundles and recommendations."""
+    return R.bought_together(*_orders_lines(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
+
+
+def market_acquisition_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each market and acquisition channel brings: sign-ups, buyers, completed orders and revenue."""
+    return R.acquisition_value(read_table(spark, data_dir, "shoppers"), *_orders_lines(spark, data_dir))

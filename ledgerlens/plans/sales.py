@@ -19,6 +19,13 @@ DEFAULT_FILTERS = {
     "categories": ("Furniture", "Electronics"),
 }
 
+# Selections that the team looks at regularly.
+SAVED_VIEWS = {
+    "everything": {},
+    "pacific_2024": {"date_range": (dt.date(2024, 1, 1), dt.date(2024, 12, 31)), "regions": ("Pacific",)},
+    "trade_supplies": {"segments": ("Wholesale", "Public Sector"), "categories": ("Supplies",)},
+}
+
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_ledger")
@@ -107,3 +114,13 @@ def workbook_report_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every workbook cell (KPIs, monthly sales, conditional sums) as (sheet, item, metric,
     value)."""
     return S.workbook_report(_ledger(spark, data_dir))
+
+
+def dashboard_saved_views(spark: SparkSession, data_dir: str, views: Mapping[str, Mapping] | None = None) -> DataFrame:
+    """Every dashboard panel for each saved selection; ``views`` maps names to filters as for ``sales_filter``."""
+    return S.saved_views(_ledger(spark, data_dir), SAVED_VIEWS if views is None else views)
+
+
+def discount_margin_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, profit and margin per customer segment and discount level, to see where discounts stop paying."""
+    return S.margin_by_discount(_ledger(spark, data_dir))

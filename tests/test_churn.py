@@ -97,7 +97,7 @@ def test_threshold_half_predicts_churn(spark):
 
 def _brute_roc(labels, scores):
     P_, N_ = sum(labels), len(labels) - sum(labels)
-    pts = [(float("inf"), 0, 0)]
+    pts = []
     for s in sorted(set(scores), reverse=True):
         tp = sum(1 for y, x in zip(labels, scores) if x >= s and y == 1)
         fp = sum(1 for y, x in zip(labels, scores) if x >= s and y == 0)
@@ -105,7 +105,8 @@ def _brute_roc(labels, scores):
     keep = [0] + [i for i in range(1, len(pts) - 1)
                   if pts[i + 1][1] - 2 * pts[i][1] + pts[i - 1][1] != 0
                   or pts[i + 1][2] - 2 * pts[i][2] + pts[i - 1][2] != 0] + [len(pts) - 1]
-    return [(k + 1, pts[i][0], pts[i][2] / N_, pts[i][1] / P_) for k, i in enumerate(keep)]
+    return [(1, float("inf"), 0.0, 0.0)] + [
+        (k + 2, pts[i][0], pts[i][2] / N_, pts[i][1] / P_) for k, i in enumerate(keep)]
 
 
 def test_roc_curve_matches_brute_force(spark):
@@ -188,3 +189,13 @@ def test_saved_model_scores_subscribers_without_refitting(spark, small_dir, tmp_
     for r in held_out:
         assert got[r.customer_id].probability == pytest.approx(r.probability, abs=1e-6)
     assert spark.read.parquet(f"{tmp_path}/summary").count() == 1
+
+
+def test_saved_model_scores_active_subscribers(spark, small_dir, tmp_path):
+    rows = P.saved_churn_model_scoring(spark, small_dir, str(tmp_path)).collect()
+    table = spark.read.parquet(f"{small_dir}/subscribers.parquet")
+    active = {r.customer_id for r in table.collect() if r.churn != "Yes"}
+    assert {r.customer_id for r in rows} == active and len(rows) == len(active)
+    assert all(0 <= r.probability <= 1 and r.prediction == (r.probability >= 0.5) for r in rows)
+    held_out = {r.customer_id: r.probability for r in P.churn_scoring(spark, small_dir).collect()}
+    assert all(r.probability == pytest.approx(held_out[r.customer_id], rel=1e-3) for r in rows if r.customer_id in held_out)

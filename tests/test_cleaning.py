@@ -145,3 +145,23 @@ def test_cleaning_job_round_trip(spark, sf_dir, tmp_path):
     report = {(r.section, r.metric): r.value for r in out.report.collect()}
     assert report[("gates", "dates_parsed")] == "true"
     assert report[("profile", "after.columns")] == "10"
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_rejected_values_agree_with_each_step(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    steps = {"country": (P.country_canonicalize, "raw_country", "country"),
+             "order_date": (P.multi_format_date_parse, "raw_date", "order_date"),
+             "unit_price": (P.money_text_parse, "raw_price", "unit_price")}
+    bad = {(c, r[raw]): "invalid" for c, (job, raw, out) in steps.items() for r in job(spark, d).collect() if r[out] is None}
+    bad |= {("email", r.raw_email): "invalid" for r in P.email_normalize_validate(spark, d).collect() if not r.valid}
+    numbers = {(r.column_name, r.raw_value): r.value for r in P.numeric_coerce(spark, d).collect()}
+    bad |= {(r.column_name, r.raw_value): "invalid" if numbers[r.column_name, r.raw_value] is None else "out of range"
+            for r in P.range_enforce(spark, d).collect() if r.value is None}
+    want = [(r.order_id, c, r[c], bad[c, r[c]]) for r in P.exact_duplicate_drop(spark, d).collect()
+            for c in C.RAW_COLUMNS if (c, r[c]) in bad]
+    got = P.extract_rejected_values(spark, d)
+    assert want and got.columns == ["order_id", "column_name", "raw_value", "reason"]
+    assert_same_rows(got.collect(), want)
+    audit = {r.metric: r.value for r in P.cleaning_audit(spark, d).collect()}
+    assert sum(w[1] == "quantity" and w[3] == "out of range" for w in want) == audit["quantities_nulled"]

@@ -91,3 +91,22 @@ def test_daily_srm_matches_pandas(spark, folder):
         chi2 = (nt - nc) ** 2 / (nt + nc)
         assert got[day].chi2 == pytest.approx(chi2, rel=1e-12)
         assert got[day].p_value == pytest.approx(math.erfc(math.sqrt(chi2 / 2)), rel=1e-9, abs=1e-15)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_user_level_readout(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    rows = pd.read_parquet(f"{d}/experiment_sessions.parquet").drop_duplicates()
+    rows = rows[rows["group"].isin(["control", "treatment"]) & rows["user_id"].notna()]
+    rows["revenue"] = rows["revenue"].astype(float)
+    users = rows.groupby("user_id").agg(arms=("group", "nunique"), group=("group", "first"), revenue=("revenue", "sum"),
+                                        converted=("converted", lambda x: int((x == 1).any()))).reset_index()
+    arms = _arms(users[users["arms"] == 1])
+    c, t = arms["c"], arms["t"]
+    got = P.user_level_experiment_readout(spark, d).first()
+    assert (got.n_c, got.n_t, got.mixed_users) == (c["n"], t["n"], (users["arms"] > 1).sum())
+    assert got.srm_p == pytest.approx(2 * _phi(-math.sqrt((t["n"] - c["n"]) ** 2 / (t["n"] + c["n"]))))
+    assert got.z == pytest.approx(_z(c["x"], c["n"], t["x"], t["n"]))
+    assert (got.rate_c, got.rate_t) == pytest.approx((c["rate"], t["rate"]))
+    assert got.revenue_lift == pytest.approx(t["mean"] - c["mean"])
+    assert got.ship == (got.p_value < 0.05 and got.ci_low > 0 and got.power >= 0.8)

@@ -9,7 +9,8 @@ import pytest
 from ledgerlens.plans import churn, cleaning, experiments, reports, retail, sales
 
 WRITERS = {"sales_extract_cleaning", "clean_extract_export", "quality_report_export",
-           "churn_model_training", "experiment_readout", "retail_table_load", "retail_report_run"}
+           "churn_model_training", "experiment_readout", "retail_table_load", "retail_report_run",
+           "retail_report_tables", "saved_churn_model_scoring"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
 
