@@ -321,7 +321,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
 
     unsure = met.filter("anchor IS NOT NULL").groupBy("doc").agg(
         F.collect_list(F.struct("start", "windows", "anchor")).alias("spans"))
-    cut = source.join(unsure, "doc").mapInArrow(_cut_out(length), "anchor long, doc long, start int, piece binary")
+    # both joins keep all documents: with equal inputs, the texts are shuffled once for the two
+    marked = source.join(unsure, "doc", "left").select(
+        "doc", F.when(F.col("spans").isNotNull(), F.col("text")).otherwise("").alias("text"),
+        F.coalesce("spans", F.array().cast("array<struct<start:int,windows:int,anchor:bigint>>")).alias("spans"))
+    cut = marked.mapInArrow(_cut_out(length), "anchor long, doc long, start int, piece binary")
     found = cut.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(
         _sort_suffixes(length), "doc long, start int, windows int")
 
