@@ -31,7 +31,7 @@ from ledgerlens.session import run_folder
 GRAM = 16
 BATCH_BYTES = 4 << 20
 #: Bytes of pieces whose suffixes are sorted together, more only for one anchor.
-SORT_BYTES = 4 << 20
+SORT_BYTES = 2 << 20
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -85,6 +85,14 @@ def _dense(x: np.ndarray) -> np.ndarray:
     return np.unique(x, return_inverse=True)[1] + 1
 
 
+def _triples(x: np.ndarray, y: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """One number for each triple, in the triples' order."""
+    wide_x, wide_y, wide_z = (int(v.max(initial=0)).bit_length() for v in (x, y, z))
+    if wide_x + wide_y + wide_z < 64:
+        return (x << wide_y | y) << wide_z | z
+    return _dense(x << 32 | y) << 32 | z
+
+
 def suffix_array(s: np.ndarray) -> np.ndarray:
     """Order of all suffixes of ``s`` (integers from 1 on), by a difference cover modulo 3."""
     n = len(s)
@@ -93,7 +101,7 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     s = np.append(s.astype(np.int64), [0, 0, 0])
     ones, twos, zeros = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3), np.arange(0, n, 3)
     sample = np.append(ones, twos)
-    names = _dense(_dense(s[sample] << 32 | s[sample + 1]) << 32 | s[sample + 2])
+    names = _dense(_triples(s[sample], s[sample + 1], s[sample + 2]))
     if names.max() < len(names):
         order = suffix_array(names)
         names[order] = np.arange(1, len(order) + 1)
@@ -108,8 +116,9 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     is_one = sorted_sample % 3 == 1
     a, b = sorted_sample[is_one], sorted_sample[~is_one]
     before = np.searchsorted(s[a] << 32 | rank[a + 1], key)
-    pair = _dense(np.append(s[b] << 32 | s[b + 1], s[zeros] << 32 | s[zeros + 1]))
-    before += np.searchsorted(pair[:len(b)] << 32 | rank[b + 2], pair[len(b):] << 32 | rank[zeros + 2])
+    both = np.append(b, zeros)
+    triple = _triples(s[both], s[both + 1], rank[both + 2])
+    before += np.searchsorted(triple[:len(b)], triple[len(b):])
     out = np.empty(len(sorted_sample) + len(zeros), np.int64)
     place = before + np.arange(len(zeros))
     out[place] = zeros
