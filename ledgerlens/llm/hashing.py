@@ -36,12 +36,17 @@ class Stretches:
 WORD = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 0 for b in range(256)], np.uint8)
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and document of every word, ignoring case and punctuation."""
+def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, hash and document of every word, ignoring case and punctuation."""
     folded = WORD[raw]
     inside = folded > 0
     begins = np.append(True, ~inside[:-1])[:len(raw)]
     begins[offsets[:-1][offsets[:-1] < len(raw)]] = True
     start = np.flatnonzero(inside & begins)
-    return (Stretches(folded).hashes(start, np.append(start[1:], len(raw))[:len(start)]),
+    return (start, Stretches(folded).hashes(start, np.append(start[1:], len(raw))[:len(start)]),
             np.searchsorted(offsets, start, "right") - 1)
+
+
+def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and document of every word, ignoring case and punctuation."""
+    return words(raw, offsets)[1:]

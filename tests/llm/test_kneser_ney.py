@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from ledgerlens.llm.kneser_ney import fit_models, judge_by_perplexity, log_chances
-from ledgerlens.llm.letters import SYMBOLS
+from ledgerlens.llm.arrow import text_bytes
+from ledgerlens.llm.kneser_ney import fit_models, fold_repeats, judge_by_perplexity, log_chances
+from ledgerlens.llm.letters import DITTO, SYMBOLS
 from ledgerlens.llm.queries import perplexity_verdicts
 from tests.conftest import data_root
 
@@ -29,6 +32,23 @@ def test_labels(spark):
     good, bad = [r for r in rows if r.quality], [r for r in rows if not r.quality]
     assert sum(r.kept for r in good) > 0.985 * len(good)
     assert sum(not r.kept for r in bad) > 0.5 * len(bad)
+    texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    kinds = defaultdict(list)
+    for r in texts.join(labels.filter("quality = 0"), "doc_id").collect():
+        words = r.text.lower().split()
+        repeats = sum(a == b for a, b in zip(words, words[1:])) > 0.3 * len(words)
+        kinds["repeated words" if repeats else "bars" if r.text.count("|") > 0.3 * len(words) else "marks"].append(r.doc_id)
+    dropped = {r.doc_id for r in bad if not r.kept}
+    assert len(kinds) == 3
+    for kind, ids in kinds.items():
+        assert len(dropped.intersection(ids)) > 0.95 * len(ids), kind
+
+
+def test_repeated_words_are_one_symbol():
+    texts = pa.array(["the the, The dog", None, "dog dogs", "dog", "dog été ÉTÉ\nété été"])
+    raw, offsets = fold_repeats(*text_bytes(texts))
+    got = [raw[i:j].tobytes().replace(bytes([DITTO]), b"=").decode() for i, j in zip(offsets, offsets[1:])]
+    assert got == ["the== dog", "", "dog dogs", "dog", "dog été ÉTÉ\nété="]
 
 
 def test_odd_rows(spark):
