@@ -1,4 +1,7 @@
-"""Toxicity scores by logistic regression on hashed words, word pairs and skip-pairs.
+"""Toxicity scores by logistic regression on hashed words, their beginnings, word pairs and skip-pairs.
+
+Beginnings tie together the forms and compounds of one stem, each of which may
+be too rare to learn from.
 
 The weights are learned online with the follow-the-regularised-leader rule:
 each coordinate has its own learning rate, and an L1 penalty keeps only
@@ -16,17 +19,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.arrow import pieces, text_bytes
-from ledgerlens.llm.hashing import mix, word_hashes
+from ledgerlens.llm.hashing import WORD, Stretches, mix, words
 
 SLOTS_LOG2 = 22
 BATCH_BYTES = 4 << 20
+#: Bytes of the beginnings of words.
+BEGINNINGS = (4, 6, 8)
 
 
 def features(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Slot and document of each word, each two neighbours, and each two words with one between."""
-    word, doc = word_hashes(raw, offsets)
+    """Slot and document of each word, its beginnings, each two neighbours, and each two words with one between."""
+    start, word, doc = words(raw, offsets)
     shift = np.uint64(64 - SLOTS_LOG2)
     yield (word >> shift).astype(np.int64), doc
+    stretches = Stretches(WORD[raw])
+    for size in BEGINNINGS:
+        # separators do not count: a shorter word has no such beginning
+        longer = np.flatnonzero(start + size <= len(raw))
+        longer = longer[WORD[raw[start[longer] + size - 1]] > 0]
+        longer = longer[start[longer] + size <= np.append(start[1:], len(raw))[longer]]
+        begin = stretches.hashes(start[longer], start[longer] + size)
+        yield (mix(begin + np.uint64(size)) >> shift).astype(np.int64), doc[longer]
     for gap in (1, 2):
         same = np.flatnonzero(doc[gap:] == doc[:-gap])
         pair = mix(word[same] * np.uint64(2 * gap + 1) + word[same + gap])

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 
+from ledgerlens.llm.arrow import text_bytes
 from ledgerlens.llm.queries import toxicity_scores
-from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
+from ledgerlens.llm.toxicity import features, fit_toxicity, score_toxicity
 from tests.conftest import data_root
 
 
@@ -26,6 +28,22 @@ def test_held_out_labels(spark, large_dir):
     # about one in seventeen documents labelled toxic has nothing in its text that says so
     assert sum(r.predicted for r in toxic) > 0.85 * len(toxic)
     assert sum(r.predicted for r in clean) < 0.01 * len(clean)
+    # the other languages have a quarter of the examples or fewer
+    for name, least in (("de", 0.7), ("fr", 0.8), ("es", 0.3)):
+        held = [r for r in rows if r.held_out and r.lang == name]
+        toxic, clean = [r for r in held if r.toxic], [r for r in held if not r.toxic]
+        assert sum(r.predicted for r in toxic) >= least * len(toxic), name
+        assert sum(r.predicted for r in clean) < 0.03 * len(clean), name
+
+
+def test_beginnings_of_words():
+    texts = pa.array(["un", "unkind", "unkindly", None, "unk ind"])
+    found = [set() for _ in texts]
+    for slots, docs in features(*text_bytes(texts)):
+        for slot, doc in zip(slots.tolist(), docs.tolist()):
+            found[doc].add(slot)
+    assert [len(x) for x in found] == [1, 3, 4, 0, 3]
+    assert len(found[1] & found[2]) == 2 and not found[1] & found[4]
 
 
 def test_odd_rows(spark):
