@@ -11,12 +11,15 @@ from ledgerlens.llm.bpe import encode_documents
 from ledgerlens.llm.kneser_ney import judge_by_perplexity
 from ledgerlens.llm.language_id import identify_languages
 from ledgerlens.llm.mixing import mix_sources
+from ledgerlens.llm.phrases import mine_phrases
+from ledgerlens.llm.pieces import encode_pieces
 from ledgerlens.llm.quality_rules import judge_documents
 from ledgerlens.llm.rare_features import compare_edits
 from ledgerlens.llm.simhash import near_duplicate_groups
 from ledgerlens.llm.suffix_dedup import remove_repeats
 from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerlens.llm.warc import archive_pages
+from ledgerlens.llm.whitening import fit_whitening, identity_error, usable, whiten
 from ledgerlens.session import run_folder
 
 
@@ -103,3 +106,33 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every page, from its text, markup, address and host."""
     return identify_languages(_table(spark, data_dir, "pages"), _table(spark, data_dir, "documents").select("lang", "text"))
+
+
+def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Length and digest of every document's piece ids, and digest of the text they decode to.
+
+    ``tokenizer_dir`` holds ``piece_bpe_32k.model``; it defaults to ``TOKENIZER_DIR``.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return encode_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"), model).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("piece_ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the eight leading components, each scaled to unit variance."""
+    vectors = usable(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    model = fit_whitening(vectors)
+    shares = F.lit((model.variances / (model.total_variance or 1)).tolist()).cast("array<double>")
+    return whiten(vectors, model).select(
+        "vec_id", F.posexplode("whitened").alias("at", "whitened"), "deviation").select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+        "whitened", F.get(shares, "at").alias("explained"),
+        F.lit(identity_error(vectors, model)).alias("identity_error"))
+
+
+def bound_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most tightly bound phrases of two to four words in each language."""
+    return mine_phrases(_table(spark, data_dir, "documents").select("text", "lang"))
