@@ -3,8 +3,8 @@ and its evaluation.
 
 Scale notes.  Only small things reach the driver: two class counts, the
 feature means and deviations, the category levels and the fitted
-coefficients.  The split ranks rows on a hash of the customer id with the
-range-partitioned ordering helper, not a single-partition window.  The model
+coefficients.  The split cuts each class at one value of a hash of the customer
+id, found from counts without sorting.  The model
 is Spark ML's distributed L-BFGS.  Scoring is a Column expression built
 from the coefficients, and ROC/AUC use distributed running sums over the
 distinct scores.
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import asc, desc, with_position, with_running_totals
+from ledgerlens.operators.selection import cut_rows
 
 NUMERIC = ("tenure_months", "monthly_charges", "total_charges", "senior_citizen")
 CATEGORICAL = ("partner", "dependents", "contract", "internet_service", "online_security",
@@ -141,27 +142,32 @@ def split_sizes(class_counts: dict[int, int], test_size: float = 0.25) -> dict[i
 
 
 def stratified_split(df: DataFrame, key: str = "customer_id", test_size: float = 0.25,
-                     seed: int = SPLIT_SEED, **kw) -> DataFrame:
+                     seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``split`` ('train'/'test') keeping the label's class shares.
 
     Within each class rows are ordered by ``split_hash(key)`` then ``key``;
-    the first test-count rows are test.  Positions come from the ordering
-    helper over (class, hash, key), so no class ever lands in one task.
+    the first test-count rows are test.  The hash at which a class is cut is
+    found from counts; only rows with just that hash are put in order.
     """
-    lab = with_label(df)
-    counts = {r["churn_flag"]: r["count"] for r in lab.groupBy("churn_flag").count().collect()}
+    hashed = with_label(df).withColumn("_h", split_hash(F.col(key), seed))
+    counts = {r["churn_flag"]: r["count"] for r in hashed.groupBy("churn_flag").count().collect()}
     tests = split_sizes(counts, test_size)
-    offsets, run = {}, 0
-    for k in sorted(counts):
-        offsets[k] = run
-        run += counts[k]
-    hashed = lab.withColumn("_h", split_hash(F.col(key), seed))
-    pos = with_position(hashed, [asc("churn_flag"), asc("_h"), asc(key)], "_pos", **kw)
-    first = F.create_map(*[F.lit(x) for k in sorted(counts) for x in (k, offsets[k])])
-    quota = F.create_map(*[F.lit(x) for k in sorted(counts) for x in (k, tests[k])])
-    local = F.col("_pos") - first[F.col("churn_flag")]
-    return pos.withColumn("split", F.when(local <= quota[F.col("churn_flag")], "test")
-                          .otherwise("train")).drop("_h", "_pos")
+    if not counts:
+        return hashed.withColumn("split", F.lit("train")).drop("_h")
+    # the hash of a NULL key comes first
+    hashed = hashed.withColumn("_h", F.coalesce("_h", F.lit(-1)))
+    found = cut_rows(hashed, {str(k): ["_h"] for k in tests}, {str(k): [n] if n else [] for k, n in tests.items()},
+                     {str(k): f"churn_flag = {k}" for k in tests})
+    cut, left = F.lit(-2), F.lit(0)
+    for k in tests:
+        for (value,), place in found[str(k)]:
+            cut = F.when(F.col("churn_flag") == k, value).otherwise(cut)
+            left = F.when(F.col("churn_flag") == k, place).otherwise(left)
+    place = F.row_number().over(Window.partitionBy("churn_flag").orderBy(key))
+    split = lambda test: F.when(test, "test").otherwise("train")
+    apart = hashed.where(F.col("_h") != cut).withColumn("split", split(F.col("_h") < cut))
+    at_cut = hashed.where(F.col("_h") == cut).withColumn("_place", place).withColumn("split", split(F.col("_place") <= left))
+    return apart.unionByName(at_cut.drop("_place")).drop("_h")
 
 
 def split_counts(split: DataFrame) -> DataFrame:

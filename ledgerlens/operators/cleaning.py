@@ -5,9 +5,8 @@ duplicate rows are dropped (before any other tidying, so only true repeats
 collapse), then one projection parses and tidies every column and carries
 boolean audit flags alongside.  Revenue is derived *before* prices are
 imputed, so an imputed price never feeds revenue.  Prices are imputed with
-the exact median of the row's category, computed as a grouped aggregate and
-joined back -- rows with a NULL
-category are never filled.
+the exact median of the row's category, found from counts and joined back --
+rows with a NULL category are never filled.
 
 Every audit count is a flag in the cleaning projection, so the whole audit
 is one aggregate instead of one job per step.
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.parse import coerce_number, parse_date, parse_money
 from ledgerlens.functions.text import (canonicalize, email_is_valid, normalize_email,
                                        normalize_name, null_if_missing)
+from ledgerlens.operators.selection import values_at
 
 RAW_COLUMNS = ("order_id", "order_date", "customer_name", "email", "country", "category",
                "quantity", "unit_price", "customer_age")
@@ -108,14 +108,16 @@ def tidy(deduped: DataFrame, ranges: Ranges = Ranges()) -> DataFrame:
 def group_medians(df: DataFrame, value: str, by: str) -> DataFrame:
     """Exact median of ``value`` per non-null ``by`` (half-to-even cents).
 
-    The median is taken over integer cents, so the mean of the two middle
-    values is exact before the final rounding.
+    The middle one or two values are found among integer cents from counts,
+    so a large group is spread over many tasks and the mean is exact before
+    the final rounding.
     """
-    cents = (F.col(value) * 100).cast("long")
-    med = (df.where(F.col(by).isNotNull())
-           .groupBy(by).agg(F.median(cents).alias("_mc")))
-    return med.select(by, F.bround(F.col("_mc").cast("decimal(38,1)") / 100, 2)
-                      .cast(MONEY).alias("_median"))
+    cents = df.where(F.col(by).isNotNull() & F.col(value).isNotNull()).select(
+        by, (F.col(value) * 100).cast("long").alias("_cents"))
+    middle = values_at(cents, [by], "_cents", lambda n: F.array_distinct(F.array(
+        F.floor((n + 1) / 2), F.floor(n / 2) + 1)))
+    mean = F.sum(F.col("_cents").cast("decimal(20,0)")) / F.count(F.lit(1))
+    return middle.groupBy(by).agg(F.bround(mean / 100, 2).cast(MONEY).alias("_median"))
 
 
 def impute_group_median(df: DataFrame, value: str = "unit_price", by: str = "category",

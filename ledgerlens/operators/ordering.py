@@ -90,26 +90,6 @@ def with_position(df: DataFrame, order: list[Key], name: str = "pos", **kw) -> D
     return with_running_totals(df, order, {name: F.lit(1).cast("long")}, **kw)
 
 
-def tile_of(pos: Column, n: Column | int, tiles: int) -> Column:
-    """NTILE from a 1-based position: the first ``n mod tiles`` tiles get one extra row."""
-    n = F.lit(n) if isinstance(n, int) else n
-    q = F.floor(n / tiles)
-    m = n - q * tiles
-    big = m * (q + 1)
-    return F.when(pos <= big, F.floor((pos - 1) / (q + 1)) + 1) \
-            .otherwise(m + F.floor((pos - 1 - big) / q) + 1).cast("int")
-
-
-def with_ntiles(df: DataFrame, specs: dict[str, list[Key]], tiles: int, **kw) -> DataFrame:
-    """Add one NTILE column per entry of ``specs`` (output name -> total order)."""
-    out = df
-    for name, order in specs.items():
-        out = with_position(out, order, "_pos", **kw)
-        rows = out.agg(F.count(F.lit(1))).scalar()
-        out = out.withColumn(name, tile_of(F.col("_pos"), rows, tiles)).drop("_pos")
-    return out
-
-
 def with_rank(df: DataFrame, value: Key, tiebreak: list[Key], name: str = "rank",
               **kw) -> DataFrame:
     """SQL ``RANK()`` over ``value``: ties share the rank and leave gaps.

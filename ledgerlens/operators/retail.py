@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.stats import rounded_ratio
-from ledgerlens.operators.ordering import asc, desc, with_ntiles, with_rank
+from ledgerlens.operators.ordering import asc, desc, with_rank
+from ledgerlens.operators.selection import with_ntiles
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -169,13 +170,13 @@ def rfm_metrics(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.round("monetary", 2).cast(MONEY_SUM).alias("monetary"))
 
 
-def rfm_scores(metrics: DataFrame, tiles: int = 5, **kw) -> DataFrame:
+def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     """Quintile scores, 5 best; ties split by customer id like ``NTILE``."""
     return with_ntiles(metrics, {
         "r_score": [desc("recency_days"), asc("customer_id")],
         "f_score": [asc("frequency"), asc("customer_id")],
         "m_score": [asc("monetary", nulls_first=True), asc("customer_id")],
-    }, tiles, **kw)
+    }, tiles)
 
 
 def rfm_segment(r: Column, f: Column, m: Column) -> Column:

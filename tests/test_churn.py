@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn as M
@@ -36,12 +37,16 @@ def test_split_sizes_largest_remainder():
     assert sum(sizes.values()) == 25 and sizes == {0: 18, 1: 7}
 
 
-def test_split_distributed_path_matches_window(spark, small_dir):
+def test_split_matches_window(spark, small_dir):
     df = spark.read.parquet(f"{small_dir}/subscribers.parquet")
-    a = M.stratified_split(df).select("customer_id", "split").collect()
-    b = M.stratified_split(df, ranges=20).select(
-        "customer_id", "split").collect()
-    assert sorted(a) == sorted(b)
+    for rows in (df, df.union(df.limit(1)), df.limit(1), df.limit(0), df.where("churn = 'Yes'")):
+        a = M.stratified_split(rows.repartition(20)).select("customer_id", "split").collect()
+        labelled = M.with_label(rows)
+        tests = M.split_sizes({r[0]: r[1] for r in labelled.groupBy("churn_flag").count().collect()}) if rows.count() else {}
+        place = F.row_number().over(Window.partitionBy("churn_flag").orderBy(M.split_hash(F.col("customer_id")), "customer_id"))
+        b = [(r.customer_id, "test" if r.place <= tests[r.churn_flag] else "train")
+             for r in labelled.withColumn("place", place).collect()]
+        assert sorted(a) == sorted(b)
 
 
 def test_model_matches_newton_solve(spark, small_dir):

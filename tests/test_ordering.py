@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ordering import asc, desc, with_ntiles, with_position, with_rank, with_running_totals
+from ledgerlens.operators import selection
+from ledgerlens.operators.ordering import asc, desc, with_position, with_rank, with_running_totals
+from ledgerlens.operators.selection import values_at, with_ntiles
 
 SPLIT = {"ranges": 11}
 
@@ -40,7 +42,7 @@ def test_running_totals_match_window(spark, ranges):
 def test_ntile_and_rank_match_sql(spark):
     df = _data(spark, 503)
     want_t = df.select("id", F.ntile(5).over(Window.orderBy("v", "id")).alias("t"))
-    got_t = with_ntiles(df, {"t": [asc("v"), asc("id")]}, 5, **SPLIT).select("id", "t")
+    got_t = with_ntiles(df, {"t": [asc("v"), asc("id")]}, 5).select("id", "t")
     assert sorted(got_t.collect()) == sorted(want_t.collect())
     want_r = df.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("r"))
     got_r = with_rank(df, desc("v", nulls_first=False), [asc("id")], "r", **SPLIT).select("id", "r")
@@ -49,7 +51,7 @@ def test_ntile_and_rank_match_sql(spark):
 
 def test_tile_sizes_differ_by_at_most_one(spark):
     df = _data(spark, 1003)
-    sizes = [r["count"] for r in with_ntiles(df, {"t": [asc("id")]}, 5, **SPLIT)
+    sizes = [r["count"] for r in with_ntiles(df, {"t": [asc("id")]}, 5)
              .groupBy("t").count().collect()]
     assert max(sizes) - min(sizes) <= 1
 
@@ -62,5 +64,30 @@ def test_nothing_stays_cached_and_new_files_are_read(spark, tmp_path):
         files.to_parquet(f"{path}/part.parquet")
         df = spark.read.parquet(path)
         assert with_rank(df, desc("v"), [asc("id")], "r", **SPLIT).count() == n
-        assert with_ntiles(df, {"t": [asc("id")]}, 5, **SPLIT).count() == n
+        assert with_ntiles(df, {"t": [asc("id")]}, 5).count() == n
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+@pytest.mark.parametrize("rows,few", [(0, 2000), (1, 2000), (4, 0), (5, 2000), (6, 0), (998, 0), (998, 30)])
+def test_ntiles_of_dates_decimals_and_nulls_in_any_direction(spark, monkeypatch, rows, few):
+    monkeypatch.setattr(selection, "FEW_ROWS", few)
+    df = spark.range(rows).select(
+        (F.xxhash64("id")).alias("id"), F.when(F.col("id") % 5 > 0, F.expr("date'2024-01-31' - cast(id % 9 as int)")).alias("day"),
+        F.when(F.col("id") % 7 > 0, (F.pow("id", F.lit(3)) % 1009 - 500).cast("decimal(20,2)")).alias("amount"))
+    orders = {"a": [desc("day"), asc("amount"), asc("id")], "b": [asc("amount", nulls_first=False), desc("id")],
+              "c": [desc("amount", nulls_first=True), asc("id")]}
+    got = with_ntiles(df, orders, 5).select("id", *orders)
+    want = df.select("id", *[F.ntile(5).over(Window.orderBy(*[k.column() for k in order])).alias(name)
+                             for name, order in orders.items()])
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_values_at_positions_of_many_groups(spark):
+    df = spark.range(5000).select((F.col("id") % 37 % 5).alias("g"), ((F.xxhash64("id") % 100_000) * (F.col("id") % 3)).alias("v"))
+    groups = {}
+    for g, v in df.collect():
+        groups.setdefault(g, []).append(v)
+    for bits in (1, 17, 64):
+        found = values_at(df, ["g"], "v", lambda n: F.array(F.lit(1), F.floor(n / 2), n, n + 1), bits=bits).collect()
+        assert sorted(map(tuple, found)) == sorted(
+            (g, p, sorted(v)[p - 1], sum(x < sorted(v)[p - 1] for x in v)) for g, v in groups.items() for p in (1, len(v) // 2, len(v)))
