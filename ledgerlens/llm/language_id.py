@@ -26,7 +26,9 @@ ORDER = 3
 BATCH_BYTES = 4 << 20
 #: Pages' worth of belief that a host shares its domain's habits, and a domain all pages'.
 STRENGTH = 5.0
-HIDDEN = r"(?is)<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>|<[^>]*>"
+#: Comments, scripts and styles, which reach the end of the page if nothing closes them, and tags.
+#: No part scans the same text twice, however many are left open.
+HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script>|\z)|<style\b.*?(?:</style>|\z)|<[^<>]*>"
 
 
 def letter_models(samples: DataFrame) -> tuple[list[str], np.ndarray]:

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 #: Sources whose rates are broadcast (about 10 MB); more are joined by shuffling.
 BROADCAST_SOURCES = 100_000
+#: The highest mean that one Poisson number is drawn for.
+HIGH_RATE = 100
 
 
 def poisson(mean: Column, chance: Column) -> Column:
-    """The smallest ``k`` whose cumulative Poisson probability exceeds ``chance`` (0 to 1)."""
+    """The smallest ``k`` whose cumulative Poisson probability exceeds ``chance`` (0 to 1), for means up to some hundreds."""
     # beyond this bound the remaining probability is under the resolution of the hash
     most = F.ceil(mean + 12 * F.sqrt(mean) + 30).cast("int")
     start = F.struct((-mean).alias("log"), F.exp(-mean).alias("sum"), F.lit(0).alias("n"))
@@ -49,13 +51,22 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
     Documents without a source form a source of their own.  The columns stay
     as they are; equal rows get equal numbers of copies.
     """
-    rates = source_rates(docs, weights, smoothing, source)
-    if rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
+    # the caller's columns travel in one, so that no name can clash
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), F.col(key).alias("key"))
+    rates = source_rates(docs, weights, smoothing, source).filter("_rate > 0")
+    known, highest = rates.agg(F.count("*"), F.max("_rate")).first()
+    if known <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11)) * F.lit(2.0 ** -53)
-    rated = docs.join(rates, docs[source].eqNullSafe(rates["_source"]))
-    copies = rated.withColumn("_copies", F.when(F.col("_rate") > 0, poisson(F.col("_rate"), chance)).otherwise(0))
-    copies = copies.filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    order = F.xxhash64(F.lit(seed + 1), F.col(key), F.col("_copy"))
-    return (copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
-            .select(*[docs[c] for c in docs.columns]))
+    # a sum of Poisson numbers is one again: high rates are split, so that no row is repeated often at once
+    shares = F.ceil(F.col("_rate") / HIGH_RATE).cast("int")
+    rated = rows.join(rates, rows["source"].eqNullSafe(rates["_source"])).select(
+        "row", "key", (F.col("_rate") / shares).alias("rate"), F.explode(F.sequence(F.lit(1), shares)).alias("share"))
+    if (highest or 0) > HIGH_RATE:
+        rated = rated.repartition("key", "share")
+    mixed = F.when(F.col("share") == 1, F.xxhash64(F.lit(seed), "key")).otherwise(F.xxhash64(F.lit(seed), "key", "share"))
+    chance = F.shiftrightunsigned(mixed, 11) * F.lit(2.0 ** -53)
+    copies = rated.withColumn("copies", poisson(F.col("rate"), chance)).filter("copies > 0").select(
+        "row", "key", "share", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    order = F.xxhash64(F.lit(seed + 1), "key", F.col("copy") + (F.col("share") - 1) * 2 * HIGH_RATE)
+    return (copies.select("row", order.alias("order")).repartition("order").sortWithinPartitions("order")
+            .select("row.*"))

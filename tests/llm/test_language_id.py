@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.llm.language_id import identify_languages
+from ledgerlens.llm.language_id import HIDDEN, identify_languages
 from ledgerlens.llm.queries import page_languages
 
 
@@ -38,3 +41,17 @@ def test_empty_tables(spark, samples):
     pages = spark.createDataFrame([(1, "http://x.y", "z")], "page_id long, url string, html string")
     assert identify_languages(pages.limit(0), samples).count() == 0
     assert identify_languages(pages, samples.limit(0)).first().lang is None
+
+
+def test_open_markup_is_dropped_in_one_pass(spark):
+    """Made-up pages that open comments, scripts and tags without closing them."""
+    pages = [("a <b class='x'>bold</b> 1 < 2 <!-- gone --> end <script>x<y</script>.", "a  bold  1 < 2   end  ."),
+             ("seen <!-- never closed <p>", "seen  "), ("seen <SCRIPT>x", "seen  "), ("<" * 3, "<<<")]
+    for html, text in pages:
+        shown = spark.createDataFrame([(html,)], "html string").select(F.regexp_replace("html", HIDDEN, " ")).first()[0]
+        assert shown == text
+    for part in ("<!-- open ", "<script>", "<a ", "<style x "):
+        page = spark.range(1).select(F.repeat(F.lit(part), 10_000_000 // len(part)).alias("html"))
+        start = time.monotonic()
+        page.select(F.length(F.regexp_replace("html", HIDDEN, " "))).collect()
+        assert time.monotonic() - start < 20

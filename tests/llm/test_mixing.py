@@ -25,13 +25,22 @@ def test_inversion(spark):
 def test_shares(spark):
     rows = [(i, "big" if i % 10 else "small", f"t{i}") for i in range(20000)] + [(20001, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("_rate", F.lit("x"))
-    docs = docs.withColumnRenamed("_rate", "rate")
     got = Counter(r.source for r in mix_sources(docs, {"big": 0.5, "small": 0.5}).collect())
     assert abs(got["big"] / 10000 - 1) < 0.05 and abs(got["small"] / 10000 - 1) < 0.05 and None not in got
     again = mix_sources(docs, {"big": 0.5, "small": 0.5})
     assert again.columns == docs.columns and Counter(r.source for r in again.collect()) == got
 
 
+def test_clashing_columns_and_high_rates(spark):
+    names = ["_rate", "_copies", "_copy", "_order", "row", "key", "order", "rate", "share"]
+    rows = [(i, "many") for i in range(30000)] + [(-1, "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string").select("*", *[F.lit(n).alias(n) for n in names])
+    mixed = mix_sources(docs, {"many": 0.5, "one": 0.5})
+    assert mixed.columns == docs.columns
+    got = Counter(r.source for r in mixed.collect())
+    assert abs(got["one"] / 15000 - 1) < 0.05 and abs(got["many"] / 15000 - 1) < 0.05
+
+
 def test_whole_table(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     mixed = mixed_documents(spark, odd_dir)
