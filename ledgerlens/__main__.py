@@ -3,8 +3,8 @@
     python -m ledgerlens list
     python -m ledgerlens run <job> <data_dir> [--option NAME=VALUE ...] [--out DIR] [--show N]
 
-``run`` writes the job's result as Parquet to the new folder ``--out`` when
-given, and prints its first ``--show`` rows otherwise.  Each ``--option`` sets
+``run`` writes the job's result as Parquet to a new snapshot of the folder ``--out``
+when given (``ledgerlens.sources.snapshots.latest`` finds the last one), and prints its first ``--show`` rows otherwise.  Each ``--option`` sets
 one of the job's further parameters; the value is a JSON object or
 list, or plain text.  Under ``spark-submit`` the
 cluster's session settings apply.
@@ -17,6 +17,7 @@ import inspect
 import json
 
 from ledgerlens.plans import churn, cleaning, experiments, reports, retail, sales, streaming
+from ledgerlens.sources.snapshots import new_snapshot, publish
 
 MODULES = (retail, sales, experiments, cleaning, churn, reports, streaming)
 
@@ -60,7 +61,9 @@ def main(argv=None) -> None:
     spark = build_session()
     df = registry[args.job](spark, args.data_dir, **dict(args.option))
     if args.out:
-        df.write.parquet(args.out)
+        snapshot = new_snapshot(spark, args.out)
+        df.write.parquet(snapshot)
+        publish(spark, snapshot)
     else:
         df.show(args.show, truncate=False)
 

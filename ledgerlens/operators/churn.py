@@ -84,7 +84,7 @@ def histogram_by_class(df: DataFrame, col: str = "tenure_months", bins: int = 24
     w = (F.col("hi") - F.col("lo")) / bins
     # bounds has one row per label class (at most two): a proven-small broadcast
     counted = (lab.join(F.broadcast(bounds), "churn_flag")
-               .select("churn_flag", F.least(F.floor((F.col(col) - F.col("lo")) / w) + 1,
+               .select("churn_flag", F.least(F.floor((F.col(col) - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))) + 1,
                                             F.lit(bins)).cast("int").alias("bin"))
                .groupBy("churn_flag", "bin").agg(F.count(F.lit(1)).alias("count")))
     spine = bounds.select("churn_flag", "lo", "hi",

@@ -181,8 +181,9 @@ def monthly_sales_filled(df: DataFrame, date_col: str = "order_date",
 
 
 def fold_case(c: Column) -> Column:
-    """Case-insensitive key: 'ß', 'ẞ' and 'SS' agree, as do all forms of a letter."""
-    return F.lower(F.replace(F.upper(c), F.lit("ẞ"), F.lit("SS")))
+    """Case-insensitive key: 'ß', 'ẞ' and 'SS' agree, as do all forms of a letter; a dotless 'ı' is no 'i'."""
+    apart = F.replace(c, F.lit("ı"), F.lit("\ue131"))  # a private character without case
+    return F.lower(F.replace(F.upper(apart), F.lit("ẞ"), F.lit("SS")))
 
 
 def sum_if(df: DataFrame, key: str, measure: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import churn as M
 from ledgerlens.session import run_folder
 from ledgerlens.sources.catalog import save_tables
+from ledgerlens.sources.snapshots import latest, new_snapshot, publish
 from ledgerlens.sources.tables import read_table
 
 
@@ -134,11 +135,12 @@ def churn_model_training(spark: SparkSession, data_dir: str, out_dir: str | None
     """The whole churn job: summary, split, fit, score, evaluate, explain.
 
     The dataset summary, the drivers table, the confusion matrix and the
-    classification report are written as Parquet under ``out_dir`` (default: a
-    fresh folder under the session's shared checkpoint folder), next to the
-    ``model`` that ``score_subscribers`` reads; the returned row summarises the run.
+    classification report are written as Parquet, next to the ``model`` that
+    ``score_subscribers`` reads, in a new snapshot of ``out_dir`` (default: a
+    fresh folder under the session's shared checkpoint folder), which replaces
+    the one before; the returned row summarises the run.
     """
-    out = out_dir or run_folder(spark, "churn_model_training")
+    out = new_snapshot(spark, out_dir or run_folder(spark, "churn_model_training"))
     f = fit_and_score(spark, data_dir)
     scored = f.scored.persist(StorageLevel.MEMORY_AND_DISK)
     M.dataset_summary(_subscribers(spark, data_dir)).write.parquet(f"{out}/summary")
@@ -149,6 +151,7 @@ def churn_model_training(spark: SparkSession, data_dir: str, out_dir: str | None
     drivers.write.parquet(f"{out}/drivers")
     confusion.write.parquet(f"{out}/confusion_matrix")
     report.write.parquet(f"{out}/classification_report")
+    publish(spark, out)
     rep = {r.class_label: r for r in spark.read.parquet(f"{out}/classification_report").collect()}
     auc = M.roc_auc(scored).first().roc_auc
     sizes = f.split.groupBy("split").count().collect()
@@ -161,8 +164,8 @@ def churn_model_training(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def score_subscribers(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Churn probability of every subscriber, labelled or not, under a saved model."""
-    return M.predict(M.ChurnModel.load(spark, model_dir), _subscribers(spark, data_dir)).select(
+    """Churn probability of every subscriber, labelled or not, under the last model trained to ``model_dir``."""
+    return M.predict(M.ChurnModel.load(spark, f"{latest(spark, model_dir)}/model"), _subscribers(spark, data_dir)).select(
         "customer_id", "probability", "prediction")
 
 

@@ -21,6 +21,7 @@ from ledgerlens.operators import quality as Q
 from ledgerlens.session import run_folder
 from ledgerlens.sources.csv import read_csv_text, write_csv
 from ledgerlens.sources.reports import read_quality_report, write_quality_report
+from ledgerlens.sources.snapshots import new_snapshot, publish
 from ledgerlens.sources.tables import read_table
 
 
@@ -175,8 +176,8 @@ def run_cleaning_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> Clean
     The tidied rows are persisted once so that the gates, the audit, the
     report and the write all read the same rows without recomputing the
     pipeline.  Writes
-    go to ``out_dir/clean`` (headered CSV) and ``out_dir/quality_report``
-    (JSON lines).
+    go to ``clean`` (headered CSV) and ``quality_report`` (JSON lines) in a new
+    snapshot of ``out_dir``, which replaces the one before once both are written.
     """
     run = C.clean_extract(raw)
     # the flagged rows feed the clean table, the gates, the audit and the write
@@ -189,9 +190,11 @@ def run_cleaning_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> Clean
         if failed:
             raise QualityGateError(f"quality gates failed: {', '.join(failed)}")
         gate_df = spark.createDataFrame([(g.gate, g.passed) for g in gates], "gate string, passed boolean")
-        clean_path, report_path = f"{out_dir}/clean", f"{out_dir}/quality_report"
+        snapshot = new_snapshot(spark, out_dir)
+        clean_path, report_path = f"{snapshot}/clean", f"{snapshot}/quality_report"
         write_csv(clean, clean_path)
         write_quality_report(quality_report(run, gate_df), report_path)
+        publish(spark, snapshot)
     finally:
         flagged.unpersist()
     return CleaningOutput(clean_path, report_path,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import experiments as X
 from ledgerlens.session import run_folder
+from ledgerlens.sources.snapshots import new_snapshot, publish
 from ledgerlens.sources.tables import read_table
 
 
@@ -76,12 +77,13 @@ def experiment_daily_cumulative(spark: SparkSession, data_dir: str) -> DataFrame
 def experiment_readout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole readout row; the per-device table is written beside it.
 
-    The device table goes to ``out_dir`` (default: a fresh folder under the
-    session's shared checkpoint folder) as Parquet.
+    The device table goes to ``device_segments`` in a new snapshot of ``out_dir``
+    (default: a fresh folder under the session's shared checkpoint folder) as Parquet.
     """
     sessions = _sessions(spark, data_dir)
-    out = out_dir or run_folder(spark, "experiment_readout")
+    out = new_snapshot(spark, out_dir or run_folder(spark, "experiment_readout"))
     X.segment_lift(sessions, "device").write.parquet(f"{out}/device_segments")
+    publish(spark, out)
     return X.experiment_readout(sessions)
 
 

@@ -21,6 +21,7 @@ from ledgerlens.operators import retail as R
 from ledgerlens.plans import retail
 from ledgerlens.session import run_folder
 from ledgerlens.sources.catalog import save_tables
+from ledgerlens.sources.snapshots import new_snapshot, publish
 from ledgerlens.sources.tables import read_table
 
 SHOP_TABLES = ("shoppers", "product_catalog", "retail_orders", "order_lines")
@@ -117,15 +118,16 @@ def retail_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
                       prefix: str = "") -> DataFrame:
     """Load the tables and store the result of every report whose name starts with ``prefix``.
 
-    Results go to ``out_dir/reports/<name>`` as Parquet and can be queried as
-    ``report_<name>``.  Returns one row per report (run_order, report_name,
+    Results go to ``reports/<name>`` in a new snapshot of ``out_dir`` as Parquet and can
+    be queried as ``report_<name>``.  Returns one row per report (run_order, report_name,
     rows, columns), counted from what was stored.
     """
     out = out_dir or run_folder(spark, "retail_report_run")
     retail_table_load(spark, data_dir, f"{out}/tables")
+    snapshot = new_snapshot(spark, out)
     index = None
     for order, (name, df) in enumerate(run_reports(spark, prefix).items(), 1):
-        path = f"{out}/reports/{name}"
+        path = f"{snapshot}/reports/{name}"
         df.write.parquet(path)
         stored = spark.read.parquet(path)
         stored.createOrReplaceTempView(f"report_{name}")
@@ -135,6 +137,7 @@ def retail_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
         index = row if index is None else index.unionByName(row)
     if index is None:
         raise ValueError(f"no report starts with {prefix!r}")
+    publish(spark, snapshot)
     return index
 
 

@@ -4,7 +4,7 @@ WITH s AS (SELECT CASE WHEN churn = 'Yes' THEN 1 ELSE 0 END AS churn_flag, tenur
 b0 AS (SELECT churn_flag, MIN(t) AS lo0, MAX(t) AS hi0 FROM s GROUP BY churn_flag),
 b AS (SELECT churn_flag, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
              CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b0),
-c AS (SELECT s.churn_flag, LEAST(CAST(floor((s.t - b.lo) / ((b.hi - b.lo) / 24)) AS INTEGER) + 1, 24) AS bin,
+c AS (SELECT s.churn_flag, LEAST(CAST(floor((s.t - b.lo) * 24 / (b.hi - b.lo)) AS INTEGER) + 1, 24) AS bin,
              COUNT(*) AS n
       FROM s JOIN b ON s.churn_flag = b.churn_flag GROUP BY 1, 2),
 spine AS (SELECT b.churn_flag, b.lo, b.hi, CAST(g.bin AS INTEGER) AS bin FROM b, range(1, 25) AS g(bin))

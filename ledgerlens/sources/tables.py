@@ -64,10 +64,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop-compatible file system that holds ``path``, and the path on it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def _fs_status(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = file_system(spark, path)
     return fs.getFileStatus(p) if fs.exists(p) else None
 
 

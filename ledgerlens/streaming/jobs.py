@@ -19,7 +19,7 @@ from ledgerlens.operators import cleaning as C
 from ledgerlens.operators import retail as R
 from ledgerlens.operators.experiments import CONTROL, TREATMENT
 from ledgerlens.sources.tables import SCHEMAS, read_table
-from ledgerlens.streaming.tables import read_latest, write_batch
+from ledgerlens.streaming.tables import read_latest, upsert
 
 LATE_AFTER_HOURS = 48
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -82,7 +82,7 @@ def run_daily_revenue(spark: SparkSession, lines_folder: str, orders: DataFrame,
                         max_files_per_trigger)
     agg = daily_revenue_stream(lines, orders)
     w = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, table, batch_id))
+        lambda df, batch_id: upsert(df, table, batch_id, ["order_date"]))
     _run(w, checkpoint)
     return read_daily_revenue(spark, table)
 
@@ -118,7 +118,7 @@ def run_experiment_monitor(spark: SparkSession, sessions_folder: str, table: str
                 F.sum("converted").cast("long").alias("conversions"),
                 F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
     w = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, table, batch_id))
+        lambda df, batch_id: upsert(df, table, batch_id, ["date", "group"]))
     _run(w, f"{checkpoint}/totals")
     return read_monitor(spark, table)
 

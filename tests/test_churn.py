@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import churn as M
 from ledgerlens.plans import churn as P
 from ledgerlens.plans import job_sql
+from ledgerlens.sources.snapshots import latest
 from tests.helpers import assert_same_rows
 
 
@@ -188,12 +189,12 @@ def test_driver_tables_by_position(spark):
 
 def test_saved_model_scores_subscribers_without_refitting(spark, small_dir, tmp_path):
     summary = P.churn_model_training(spark, small_dir, str(tmp_path)).first()
-    got = {r.customer_id: r for r in P.score_subscribers(spark, small_dir, f"{tmp_path}/model").collect()}
+    got = {r.customer_id: r for r in P.score_subscribers(spark, small_dir, str(tmp_path)).collect()}
     held_out = P.churn_scoring(spark, small_dir).collect()
     assert len(held_out) == summary.test_rows
     for r in held_out:
         assert got[r.customer_id].probability == pytest.approx(r.probability, abs=1e-6)
-    assert spark.read.parquet(f"{tmp_path}/summary").count() == 1
+    assert spark.read.parquet(f"{latest(spark, str(tmp_path))}/summary").count() == 1
 
 
 def test_saved_model_scores_active_subscribers(spark, small_dir, tmp_path):
@@ -204,3 +205,9 @@ def test_saved_model_scores_active_subscribers(spark, small_dir, tmp_path):
     assert all(0 <= r.probability <= 1 and r.prediction == (r.probability >= 0.5) for r in rows)
     held_out = {r.customer_id: r.probability for r in P.churn_scoring(spark, small_dir).collect()}
     assert all(r.probability == pytest.approx(held_out[r.customer_id], rel=1e-3) for r in rows if r.customer_id in held_out)
+
+
+def test_histogram_keeps_edges_in_their_bin(spark):
+    df = spark.createDataFrame([("Yes", 1 + i) for i in range(57)], "churn string, tenure_months int")
+    bins = {r.bin: r["count"] for r in M.histogram_by_class(df).collect()}
+    assert [bins[b] for b in range(1, 25)] == [sum(b - 1 == min(23, i * 24 // 56) for i in range(57)) for b in range(1, 25)]

@@ -9,6 +9,7 @@ import pytest
 
 from ledgerlens import __main__ as cli
 from ledgerlens.plans import sales
+from ledgerlens.sources.snapshots import latest
 
 
 def test_options():
@@ -23,7 +24,7 @@ def test_dashboard_takes_filters(spark, small_dir, tmp_path):
     out = str(tmp_path / "out")
     cli.main(["run", "sales_filter", small_dir, "--out", out, "--option",
               'filters={"date_range": ["2023-02-01", "2023-03-31"], "regions": ["Pacific"]}'])
-    got = spark.read.parquet(out)
+    got = spark.read.parquet(latest(spark, out))
     want = sales.sales_filter(spark, small_dir, {}).where(
         "region = 'Pacific' AND order_date BETWEEN DATE'2023-02-01' AND DATE'2023-03-31'")
     assert got.count() == want.count() > 0

@@ -12,6 +12,7 @@ from ledgerlens.functions import stats
 from ledgerlens.operators import experiments as X
 from ledgerlens.plans import experiments as P
 from ledgerlens.plans import job_sql
+from ledgerlens.sources.snapshots import latest
 from tests.helpers import assert_same_rows
 
 
@@ -116,5 +117,5 @@ def test_by_columns_analyse_segments_in_one_pass(spark, sf_dir):
 
 def test_readout_writes_device_table(spark, sf_dir, tmp_path):
     P.experiment_readout(spark, sf_dir, out_dir=str(tmp_path))
-    written = spark.read.parquet(str(tmp_path / "device_segments"))
+    written = spark.read.parquet(f"{latest(spark, str(tmp_path))}/device_segments")
     assert_same_rows(written.collect(), P.device_segment_lift(spark, sf_dir).collect())
