@@ -50,16 +50,17 @@ def _gram_hashes(raw: np.ndarray) -> np.ndarray:
 
 
 def cut_pieces(raw: np.ndarray, offsets: np.ndarray, length: int):
-    """Anchor hash, content hash, document, start and number of windows of each piece.
+    """Anchor hash, content hash, document, start, number of windows and repetitions of each piece.
 
     The anchor of a window is its leftmost gram with the lowest hash; windows
-    in a row with the same anchor form a piece.
+    in a row with the same anchor form a piece.  Where text repeats itself, as in
+    a run of blanks, equal pieces follow each other and are sent as one.
     """
     starts = np.repeat(offsets[:-1], np.diff(offsets))
     ends = np.repeat(offsets[1:], np.diff(offsets))
     n = len(raw) - length + 1
     if n < 1:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 4
     grams = _gram_hashes(raw)
     low = np.uint64((1 << 24) - 1)
     least = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
@@ -78,7 +79,13 @@ def cut_pieces(raw: np.ndarray, offsets: np.ndarray, length: int):
     total = np.append(np.uint64(0), np.cumsum(_mix(raw.astype(np.uint64) + np.uint64(7)) * power[:-1]))
     content = _mix((total[begin + windows + length - 1] - total[begin]) * back[begin] + windows.astype(np.uint64))
     doc = np.searchsorted(offsets, begin, "right") - 1
-    return grams[at[begin]], content, doc, begin - offsets[doc], windows
+    anchor, start = grams[at[begin]], begin - offsets[doc]
+    again = np.zeros(len(begin), bool)
+    again[1:] = ((anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1]) & (doc[1:] == doc[:-1])
+                 & (windows[1:] == windows[:-1]) & (start[1:] == start[:-1] + windows[:-1]))
+    first = np.flatnonzero(~again)
+    times = np.diff(np.append(first, len(begin)))
+    return anchor[first], content[first], doc[first], start[first], windows[first], times
 
 
 def _dense(x: np.ndarray) -> np.ndarray:
@@ -178,13 +185,13 @@ def _send_pieces(length: int, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs, at, raw, offsets in slices(batches):
-            anchor, content, doc, start, windows = cut_pieces(raw, offsets, length)
+            anchor, content, doc, start, windows, times = cut_pieces(raw, offsets, length)
             doc, start = docs[doc], start + at
             bucket = (anchor % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             found, first = np.unique(bucket[order], return_index=True)
             columns = [(anchor // np.uint64(buckets)).astype(np.uint32), content, doc, start.astype(np.int32),
-                       windows.astype(np.uint8)]
+                       windows.astype(np.uint16), times.astype(np.uint32)]
             bounds = [*first.tolist(), len(order)]
             columns = [c[order] for c in columns]
             yield pa.RecordBatch.from_arrays(
@@ -193,17 +200,18 @@ def _send_pieces(length: int, buckets: int):
     return run
 
 
-PIECE = {"anchor": np.uint32, "content": np.uint64, "doc": np.int64, "start": np.int32, "windows": np.uint8}
-SPANS = "doc long, start int, windows int, anchor long"
+PIECE = {"anchor": np.uint32, "content": np.uint64, "doc": np.int64, "start": np.int32, "windows": np.uint16,
+         "times": np.uint32}
+SPANS = "doc long, start int, windows int, times int, anchor long"
 
 
 def _meet_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of pieces that repeat an earlier document (anchor null), and of those to be sorted."""
     def judge(bucket: int, rows: list[dict]) -> pa.RecordBatch:
-        anchor, content, doc, start, windows = (
+        anchor, content, doc, start, windows, times = (
             np.frombuffer(b"".join([r[name] for r in rows]), kind) for name, kind in PIECE.items())
         order = np.lexsort((doc, content, anchor))
-        anchor, content, doc, start, windows = (x[order] for x in (anchor, content, doc, start, windows))
+        anchor, content, doc, start, windows, times = (x[order] for x in (anchor, content, doc, start, windows, times))
         new_anchor = np.append(True, anchor[1:] != anchor[:-1])
         piece = np.flatnonzero(new_anchor | np.append(True, content[1:] != content[:-1]))
         sizes = np.diff(np.append(piece, len(doc)))
@@ -217,7 +225,8 @@ def _meet_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = np.where(later, -1, anchor.astype(np.int64) << 24 | bucket & 0xFFFFFF)[keep]
         return pa.RecordBatch.from_arrays(
             [pa.array(doc[keep]), pa.array(start[keep]), pa.array(windows[keep].astype(np.int32)),
-             pa.array(ids, mask=ids < 0)], ["doc", "start", "windows", "anchor"])
+             pa.array(times[keep].astype(np.int32)), pa.array(ids, mask=ids < 0)],
+            ["doc", "start", "windows", "times", "anchor"])
 
     held, now = [], None
     for batch in batches:
@@ -238,13 +247,13 @@ def _cut_out(length: int):
             raw, offsets = text_bytes(batch["text"])
             spans = batch["spans"]
             each = np.repeat(np.arange(batch.num_rows), np.diff(spans.offsets.to_numpy()))
-            start, windows, anchor = (x.to_numpy() for x in spans.flatten().flatten())
+            start, windows, times, anchor = (x.to_numpy() for x in spans.flatten().flatten())
             begin = offsets[each] + start
             data = raw.tobytes()
             cut = [data[i:j] for i, j in zip(begin.tolist(), (begin + windows + length - 1).tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(batch["doc"].to_numpy()[each]), pa.array(start), pa.array(cut, pa.binary())],
-                ["anchor", "doc", "start", "piece"])
+                [pa.array(anchor), pa.array(batch["doc"].to_numpy()[each]), pa.array(start), pa.array(times),
+                 pa.array(cut, pa.binary())], ["anchor", "doc", "start", "times", "piece"])
     return run
 
 
@@ -252,15 +261,23 @@ def _sort_suffixes(length: int):
     """Windows of pieces that also start in a piece of an earlier document."""
     def judge(rows: pa.Table) -> pa.RecordBatch:
         raw, offsets = text_bytes(rows["piece"].combine_chunks())
-        docs, start = rows["doc"].to_numpy(), rows["start"].to_numpy()
+        docs, start, times = (rows[name].to_numpy() for name in ("doc", "start", "times"))
         at = repeated_windows(raw, offsets, docs, length)
         piece = np.searchsorted(offsets, at, "right") - 1
         # a gap between pieces keeps their runs apart
         first, count = _runs(at + piece)
         piece = piece[np.searchsorted(at + piece, first)]
+        begin = start[piece] + first - piece - offsets[piece]
+        # what repeats in a piece repeats each time it follows itself; whole pieces stay one span
+        size = np.diff(offsets)[piece] - length + 1
+        whole = count == size
+        count = np.where(whole, count * times[piece], count)
+        each = np.where(whole, 1, times[piece])
+        row = np.repeat(np.arange(len(piece)), each)
+        turn = np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each)
         return pa.RecordBatch.from_arrays(
-            [pa.array(docs[piece]), pa.array((start[piece] + first - piece - offsets[piece]).astype(np.int32)),
-             pa.array(count.astype(np.int32))], ["doc", "start", "windows"])
+            [pa.array(docs[piece][row]), pa.array((begin[row] + turn * size[row]).astype(np.int32)),
+             pa.array(count[row].astype(np.int32))], ["doc", "start", "windows"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -315,8 +332,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
 
     ``key`` is a unique integer and decides which document is earlier.  Texts
     count as UTF-8 bytes, a null text as empty; strings are judged on the
-    input, not on what is left, and never cross documents.
+    input, not on what is left, and never cross documents.  ``length`` lies
+    between 16 and 65,000.
     """
+    if not GRAM <= length <= 65_000:
+        raise ValueError(f"length must be between {GRAM} and 65,000, not {length}")
     spark = docs.sparkSession
     folder = run_folder(spark, "remove_repeats")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -329,16 +349,16 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
     met = spark.read.schema(SPANS).parquet(f"{folder}/met")
 
     unsure = met.filter("anchor IS NOT NULL").groupBy("doc").agg(
-        F.collect_list(F.struct("start", "windows", "anchor")).alias("spans"))
+        F.collect_list(F.struct("start", "windows", "times", "anchor")).alias("spans"))
     # both joins keep all documents: with equal inputs, the texts are shuffled once for the two
     marked = source.join(unsure, "doc", "left").select(
         "doc", F.when(F.col("spans").isNotNull(), F.col("text")).otherwise("").alias("text"),
-        F.coalesce("spans", F.array().cast("array<struct<start:int,windows:int,anchor:bigint>>")).alias("spans"))
-    cut = marked.mapInArrow(_cut_out(length), "anchor long, doc long, start int, piece binary")
+        F.coalesce("spans", F.array().cast("array<struct<start:int,windows:int,times:int,anchor:bigint>>")).alias("spans"))
+    cut = marked.mapInArrow(_cut_out(length), "anchor long, doc long, start int, times int, piece binary")
     found = cut.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(
         _sort_suffixes(length), "doc long, start int, windows int")
 
-    spans = met.filter("anchor IS NULL").select("doc", "start", "windows").union(found).groupBy("doc").agg(
+    spans = met.filter("anchor IS NULL").select("doc", "start", (F.col("windows") * F.col("times")).alias("windows")).union(found).groupBy("doc").agg(
         F.collect_list(F.struct("start", "windows")).alias("spans"))
     none = F.array().cast("array<struct<start:int,windows:int>>")
     joined = source.join(spans, "doc", "left").withColumn("spans", F.coalesce("spans", none))

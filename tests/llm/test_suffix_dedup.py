@@ -6,9 +6,10 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from ledgerlens.llm.queries import repeated_text_removal
-from ledgerlens.llm.suffix_dedup import remove_repeats, suffix_array
+from ledgerlens.llm.suffix_dedup import cut_pieces, remove_repeats, suffix_array
 
 
 def plain(texts, length=50):
@@ -62,6 +63,32 @@ def test_made_up_overlaps(spark):
         assert bytes(r.kept) == kept
 
 
+@pytest.mark.parametrize("length", [16, 50, 300, 1000])
+def test_lengths(spark, length):
+    # texts made up for the test: shared passages longer and shorter than the length, and runs of one or a few letters
+    rnd = random.Random(length)
+    passages = ["".join(rnd.choice("abcdé ") for _ in range(rnd.randrange(length // 2, 3 * length))) for _ in range(9)]
+    passages += [" " * 3 * length, "ab" * length, "- - _" * length]
+    rows = [(i, "".join(rnd.choice(passages)[rnd.randrange(20):] for _ in range(rnd.randrange(6)))) for i in range(60)]
+    want = plain(dict(rows), length)
+    for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length).collect():
+        n, removed, runs, kept = want[r.doc_id]
+        assert (r.n_bytes, sum(s.end - s.start for s in r.removed), len(r.removed), bytes(r.kept)) == (n, removed, runs, kept)
+
+
+def test_other_lengths_are_refused(spark):
+    with pytest.raises(ValueError):
+        remove_repeats(spark.createDataFrame([], "doc_id long, text string"), 15)
+
+
+def test_runs_are_sent_as_one_piece(spark):
+    for text in (b" " * 200_000, b"ab" * 100_000, b"- - _" * 40_000):
+        assert len(cut_pieces(np.frombuffer(text, np.uint8), np.array([0, len(text)]), 50)[0]) < 20
+    rows = [(i, f"{i} begins{' ' * 300_000}{i} ends") for i in range(24)]
+    got = {r.doc_id: bytes(r.kept).decode() for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0] == rows[0][1] and all(len(got[i]) < 120 for i in range(1, 24))
+
+
 def test_very_long_text(spark):
     # random letters made up for the test; the copied stretch crosses a slice of the long text
     rnd = random.Random(5)
