@@ -5,7 +5,7 @@ Scale notes.  Only small things reach the driver: two class counts, the
 feature means and deviations, the category levels and the fitted
 coefficients.  The split cuts each class at one value of a hash of the customer
 id, found from counts without sorting.  The model
-is Spark ML's distributed L-BFGS.  Scoring is a Column expression built
+is fitted by Newton steps, one pass over the rows each.  Scoring is a Column expression built
 from the coefficients, and ROC/AUC use distributed running sums over the
 distinct scores.
 """
@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -283,30 +283,57 @@ class ChurnModel:
         return cls(Encoding(**saved["encoding"]), saved["intercept"], saved["coefficients"])
 
 
-def fit_churn_model(train: DataFrame, c: float = 1.0, max_iter: int = 1000,
-                    tol: float = 1e-10) -> ChurnModel:
+def _newton_sums(rows: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Weighted log-loss at ``point`` with its gradient and curvature, over all rows in one pass."""
+    size = len(point)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + size + size * size)
+        for batch in batches:
+            x = batch["x"].flatten().to_numpy().reshape(batch.num_rows, size)
+            label, weight = batch["label"].to_numpy(), batch["weight"].to_numpy()
+            z = x @ point
+            p = 1 / (1 + np.exp(-np.clip(z, -700, 700)))
+            total[0] += weight @ (np.logaddexp(0, z) - label * z)
+            total[1:size + 1] += x.T @ (weight * (p - label))
+            total[size + 1:] += ((x * (weight * p * (1 - p))[:, None]).T @ x).ravel()
+        yield pa.RecordBatch.from_pydict({"at": np.arange(len(total), dtype=np.int32), "value": total})
+
+    found = np.zeros(1 + size + size * size)
+    for at, value in rows.mapInArrow(add_up, "at int, value double").groupBy("at").agg(F.sum("value")).collect():
+        found[at] = value
+    return found[0], found[1:size + 1], found[size + 1:].reshape(size, size)
+
+
+def fit_churn_model(train: DataFrame, c: float = 1.0, max_steps: int = 100) -> ChurnModel:
     """Weighted, L2-penalised logistic regression with an unpenalised intercept.
 
     Minimises ``0.5*|b|^2 + c * sum(w_i * logloss_i)`` with balanced class
-    weights.  Spark ML divides the loss by ``sum(w)``, so the same optimum is
-    reached with ``regParam = 1 / (c * sum(w))`` and no internal
-    standardisation (the features are standardised explicitly).
+    weights by Newton steps.  Each takes one pass, in which every task adds up
+    its own rows; a step that makes things worse is halved.  Raises
+    ``RuntimeError`` if no optimum is found.
     """
     enc = fit_encoding(train)
     names = enc.feature_names()
     weights = class_weights(train).select("churn_flag", "weight")
-    feats = (train.join(F.broadcast(weights), "churn_flag")
-             .select(F.col("churn_flag").cast("double").alias("label"), "weight",
-                     *enc.feature_columns()))
-    data = VectorAssembler(inputCols=names, outputCol="features").transform(feats)
-    wsum = data.agg(F.sum("weight")).first()[0]
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            regParam=1.0 / (c * wsum), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-                            family="binomial")
-    m = lr.fit(data)
-    coefs = m.coefficients.toArray().tolist()
-    return ChurnModel(enc, float(m.intercept), dict(zip(names, coefs)))
+    rows = train.join(F.broadcast(weights), "churn_flag").select(
+        F.col("churn_flag").cast("double").alias("label"), "weight", F.array(F.lit(1.0), *enc.feature_columns()).alias("x"))
+    penalty = np.append(0.0, np.ones(len(names)))
+    best, step, least = np.zeros(len(names) + 1), np.zeros(len(names) + 1), np.inf
+    for _ in range(max_steps):
+        point = best - step
+        loss, slope, curve = _newton_sums(rows, point)
+        loss = c * loss + 0.5 * penalty @ point**2
+        if loss > least + 1e-9 * abs(least):
+            step = step / 2
+            continue
+        best, least = point, loss
+        step = np.linalg.lstsq(c * curve + np.diag(penalty), c * slope + penalty * point)[0]
+        # steps shrink quadratically: after such a small one the next would be lost in rounding
+        if np.abs(step).max() <= 1e-6 * (1 + np.abs(point).max()):
+            found = (best - step).tolist()
+            return ChurnModel(enc, found[0], dict(zip(names, found[1:])))
+    raise RuntimeError(f"no optimum after {max_steps} Newton steps")
 
 
 def predict(model: ChurnModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -283,3 +283,50 @@ def daily_sample_ratio(df: DataFrame) -> DataFrame:
     """Sample-ratio check per session day, to catch assignment drift early."""
     s = arm_statistics(df.where(F.col("date").isNotNull()), by=["date"])
     return s.select("date", *srm_columns())
+
+
+#: Prior variance of the lift: how large effects are looked for.  It sets where the
+#: always-valid interval is tightest, not whether it holds.
+LIFT_VARIANCE = 0.0001
+
+
+def first_day_users(df: DataFrame) -> DataFrame:
+    """One row per user (``date``, ``group``, ``converted``), from the user's first day only.
+
+    Later sessions never change it, so each user is one observation, made
+    once.  Users seen in both arms on their first day are left out.
+    """
+    days = arms_only(df).where(F.col("user_id").isNotNull() & F.col("date").isNotNull()).groupBy("user_id", "date").agg(
+        F.min("group").alias("group"), F.max("group").alias("_last"), F.max("converted").alias("converted"))
+    first = days.groupBy("user_id").agg(F.min_by(F.struct("date", "group", "_last", "converted"), "date").alias("d"))
+    return first.select("d.*").where(F.col("group") == F.col("_last")).drop("_last")
+
+
+def always_valid_monitor(df: DataFrame, alpha: float = ALPHA, lift_variance: float = LIFT_VARIANCE) -> DataFrame:
+    """Daily lift with an interval and p-value that hold at every look together.
+
+    A fixed-sample test read every day raises false alarms far more often than
+    ``alpha``.  Here the likelihood ratio is mixed over normally distributed
+    lifts (variance ``lift_variance``); it exceeds ``1 / alpha`` on any day with
+    probability ``alpha`` at most if there is no effect.  So the test may be
+    checked daily and stopped at will.  One row per date with sessions.
+    """
+    kept = arms_only(df).where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
+    users = first_day_users(df).groupBy("date").agg(*[
+        f(F.when(F.col("group") == g, c)).alias(f"{name}_{a}") for a, g in ARMS.items()
+        for name, f, c in (("n", F.count, F.lit(1)), ("x", F.sum, F.col("converted")))])
+    daily = kept.select("date").distinct().join(users, "date", "left")
+    # one row per day from here on
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = daily.select("date", *[F.coalesce(F.sum(f"{m}_{a}").over(so_far), F.lit(0)).cast("long").alias(f"{m}_{a}")
+                                  for m in "nx" for a in ARMS])
+    rates = sums.select("date", "n_c", "n_t", *[_div(F.col(f"x_{a}"), F.col(f"n_{a}")).alias(f"rate_{a}") for a in ARMS])
+    lift = F.col("rate_t") - F.col("rate_c")
+    variance = sum(_div(F.col(f"rate_{a}") * (1 - F.col(f"rate_{a}")), F.col(f"n_{a}")) for a in ARMS)
+    rates = rates.select("*", lift.alias("lift"), F.when(variance > 0, variance).alias("_v"))
+    v, w = F.col("_v"), F.lit(lift_variance)
+    reach = F.sqrt(v * (v + w) / w * F.log((v + w) / (alpha**2 * v)))
+    evidence = F.sqrt((v + w) / v) * F.exp(-w * F.col("lift") ** 2 / (2 * v * (v + w)))
+    return rates.select("date", "n_c", "n_t", "rate_c", "rate_t", "lift", (F.col("lift") - reach).alias("ci_low"),
+                        (F.col("lift") + reach).alias("ci_high"),
+                        F.least(F.lit(1.0), F.min(evidence).over(so_far)).alias("p_value"))

@@ -100,3 +100,21 @@ def with_rank(df: DataFrame, value: Key, tiebreak: list[Key], name: str = "rank"
     pos = with_position(df, [value, *tiebreak], "_pos", **kw)
     first = pos.groupBy(F.col(value.name).alias("_tied")).agg(F.min("_pos").cast("int").alias(name))
     return pos.join(first, pos[value.name].eqNullSafe(first["_tied"])).select(*df.columns, name)
+
+
+def with_previous(df: DataFrame, by: str, order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``value`` of the row before, in ``order`` (total, ascending) within each ``by`` group.
+
+    Rows are dealt out by ranges of group and order, so a large group lies in
+    many tasks; the last value of each range is carried to the next one.
+    ``value`` has no NULLs; the first row of a group gets NULL.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(by, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy(by, "_range").orderBy(*order)
+    ends = ranged.groupBy(by, "_range").agg(F.max_by(value, F.struct(*order)).alias("_end"))
+    carried = ends.select(F.col(by).alias("_by"), F.col("_range").alias("_at"), F.lag("_end").over(
+        Window.partitionBy(by).orderBy("_range")).alias("_carried")).where(F.col("_carried").isNotNull())
+    local = ranged.withColumn("_before", F.lag(value).over(inside))
+    starts = local["_before"].isNull() & local[by].eqNullSafe(carried["_by"]) & (local["_range"] == carried["_at"])
+    return local.join(carried, starts, "left").select(*df.columns, F.coalesce("_before", "_carried").alias(name))

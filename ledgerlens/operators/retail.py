@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.stats import rounded_ratio
-from ledgerlens.operators.ordering import asc, desc, with_rank
+from ledgerlens.operators.ordering import asc, desc, with_previous, with_rank
 from ledgerlens.operators.selection import with_ntiles
 
 MONEY_SUM = "decimal(38,2)"
@@ -386,3 +386,20 @@ def acquisition_value(shoppers: DataFrame, orders: DataFrame, lines: DataFrame)
         F.count_if(F.col("signup").isNotNull() & F.col("orders").isNotNull()).alias("buyers"),
         F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
+
+
+def price_change_effect(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Units, revenue and price effect of each product's lines after a price rise, a cut or no change.
+
+    Each priced line is compared with the product's line before it, by order
+    date and line id.  The effect is what the change won or lost at the
+    quantity sold.  Repeated lines count once.
+    """
+    priced = completed_lines(orders, lines.dropDuplicates(["order_item_id"])).where(F.col("unit_price").isNotNull())
+    compared = with_previous(priced, "product_id", ["order_date", "order_item_id"], "unit_price", "earlier")
+    change = F.col("unit_price") - F.col("earlier")
+    direction = (F.when(change > 0, "rise").when(change < 0, "cut").when(change == 0, "same").otherwise("first"))
+    return compared.groupBy("product_id", direction.alias("direction")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+        F.sum("line_total").cast(MONEY_SUM).alias("revenue"),
+        F.sum(F.col("quantity") * change).cast(MONEY_SUM).alias("price_effect"))

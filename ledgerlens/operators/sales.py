@@ -304,3 +304,26 @@ def saved_views(df: DataFrame, views: Mapping[str, Mapping]) -> DataFrame:
         "view", F.lit("latest_mom_delta").alias("panel"), F.lit("total").alias("item"),
         F.lit("mom_delta_pct").alias("measure"), ((_ratio(sales, F.col("before")) - 1) * 100).alias("value"))
     return panels.unionByName(delta)
+
+
+def profit_change_bridge(df: DataFrame, years: tuple[int, int], by: str = "sub_category") -> DataFrame:
+    """Split each group's profit change between two years into growth, mix and margin.
+
+    Growth is what the group would have won by growing like the whole, mix what
+    it won by growing faster, and margin what it won by earning more per euro of
+    sales.  A NULL group counts as one.  A group without sales in the first year
+    is all mix; without any sales in that year nothing can be split.
+    """
+    year = F.year("order_date")
+    money = lambda c, y: F.coalesce(F.sum(F.when(year == y, F.col(c))), F.lit(0)).cast(MONEY_SUM)
+    groups = df.where(year.isin(*years)).groupBy(by).agg(*[
+        money(c, y).alias(f"{c}_{i}") for c in ("profit", "sales") for i, y in enumerate(years)])
+    total = groups.agg(F.sum("sales_0").alias("_t0"), F.sum("sales_1").alias("_t1"))
+    p0, p1, s0, s1 = (F.col(c).cast("double") for c in ("profit_0", "profit_1", "sales_0", "sales_1"))
+    growth = F.try_divide(F.col("_t1").cast("double"), F.col("_t0").cast("double"))
+    fresh, known = F.col("sales_0") == 0, F.col("_t0") != 0
+    effect = lambda c, first: F.when(known, F.when(fresh, first).otherwise(c))
+    return groups.crossJoin(F.broadcast(total)).select(
+        by, "profit_0", "profit_1", effect(p0 * (growth - 1), F.lit(0.0)).alias("growth_effect"),
+        effect(F.try_divide((s1 - growth * s0) * p0, s0), p1 - p0).alias("mix_effect"),
+        effect(p1 - F.try_divide(s1 * p0, s0), F.lit(0.0)).alias("margin_effect"))

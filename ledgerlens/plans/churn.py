@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn as M
+from ledgerlens.operators.survival import survival_curves
 from ledgerlens.session import run_folder
 from ledgerlens.sources.catalog import save_tables
 from ledgerlens.sources.snapshots import latest, new_snapshot, publish
@@ -180,3 +181,9 @@ def saved_churn_model_scoring(spark: SparkSession, data_dir: str, out_dir: str |
     active = _subscribers(spark, data_dir).where(~F.col("churn").eqNullSafe("Yes")).dropDuplicates(["customer_id"])
     return M.predict(M.ChurnModel.from_frame(spark.table("churn_model")), active).select(
         "customer_id", "probability", "prediction")
+
+
+def subscriber_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of subscribers still there after each month of tenure, per contract."""
+    once = M.with_label(_subscribers(spark, data_dir)).dropDuplicates(["customer_id"])
+    return survival_curves(once.withColumn("left", F.col("churn_flag") == 1), "contract", "tenure_months", "left")

@@ -95,3 +95,8 @@ def experiment_srm_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_level_experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole readout with one observation per user: sessions of one user are not independent."""
     return X.user_level_readout(_sessions(spark, data_dir))
+
+
+def always_valid_experiment_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily readout that may be checked every day and stopped at any time."""
+    return X.always_valid_monitor(_sessions(spark, data_dir))

@@ -139,3 +139,8 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_acquisition_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each market and acquisition channel brings: sign-ups, buyers, completed orders and revenue."""
     return R.acquisition_value(read_table(spark, data_dir, "shoppers"), *_orders_lines(spark, data_dir))
+
+
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What price rises and cuts did to each product's units and revenue."""
+    return R.price_change_effect(*_orders_lines(spark, data_dir))

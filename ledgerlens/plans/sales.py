@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -124,3 +124,8 @@ def dashboard_saved_views(spark: SparkSession, data_dir: str, views: Mapping[str
 def discount_margin_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit and margin per customer segment and discount level, to see where discounts stop paying."""
     return S.margin_by_discount(_ledger(spark, data_dir))
+
+
+def profit_change_bridge(spark: SparkSession, data_dir: str, years: Sequence[int] = (2023, 2024)) -> DataFrame:
+    """Why each sub-category's profit changed between two years: overall growth, mix or margin."""
+    return S.profit_change_bridge(_ledger(spark, data_dir), (int(years[0]), int(years[1])))
