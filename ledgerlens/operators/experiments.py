@@ -14,8 +14,10 @@ of the arm.  A missing arm makes every statistic that needs it NULL.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -330,3 +332,75 @@ def always_valid_monitor(df: DataFrame, alpha: float = ALPHA, lift_variance: flo
     return rates.select("date", "n_c", "n_t", "rate_c", "rate_t", "lift", (F.col("lift") - reach).alias("ci_low"),
                         (F.col("lift") + reach).alias("ci_high"),
                         F.least(F.lit(1.0), F.min(evidence).over(so_far)).alias("p_value"))
+
+
+#: Revenue metrics: what a group's revenue is divided by.
+REVENUE_PER = {"revenue_per_user": "users", "revenue_per_session": "sessions", "revenue_per_conversion": "conversions"}
+#: Chance of entering a resample at most 0, 1, 2, ... times: Poisson with mean 1.
+POISSON_1 = np.cumsum(np.exp(-1) / np.cumprod(np.maximum(np.arange(20.0), 1)))
+_USERS_AT_ONCE = 2_000
+
+
+def user_revenue(df: DataFrame) -> DataFrame:
+    """Revenue in cents, sessions and conversions of each user seen in one arm only; repeated rows count once."""
+    sessions = arms_only(df).where(F.col("user_id").isNotNull()).dropDuplicates()
+    return sessions.groupBy("user_id").agg(
+        F.min("group").alias("group"), F.max("group").alias("_last"),
+        F.coalesce(F.sum((F.col("revenue") * 100).cast("long")), F.lit(0)).alias("cents"), F.lit(1).cast("long").alias("users"),
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("converted") == 1).alias("conversions")
+    ).where(F.col("group") == F.col("_last")).drop("_last")
+
+
+def resampled_sums(users: DataFrame, measures: Sequence[str], resamples: int, seed: int) -> np.ndarray:
+    """Sums of whole-number ``measures`` per arm: of all users first, then of each resample.
+
+    How often a user enters a resample is drawn from a hash of the user's id,
+    so all resamples are made in one pass and come out the same on every run.
+    Every task adds up its own users.
+    """
+    shape = (resamples + 1, len(ARMS), len(measures))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape, np.int64)
+        turn = np.arange(resamples, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _USERS_AT_ONCE):
+                part = batch.slice(start, _USERS_AT_ONCE)
+                bits = part["hash"].to_numpy().view(np.uint64)[:, None] + turn
+                for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+                    bits = (bits ^ (bits >> np.uint64(shift))) * np.uint64(factor)
+                chance = ((bits ^ (bits >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
+                times = np.searchsorted(POISSON_1, chance, "right")
+                arm = part["arm"].to_numpy()
+                values = np.stack([part[m].to_numpy() for m in measures], 1)
+                for a in range(len(ARMS)):
+                    total[0, a] += values[arm == a].sum(0)
+                    total[1:, a] += times[arm == a].T @ values[arm == a]
+        yield pa.RecordBatch.from_pydict({"at": np.arange(total.size, dtype=np.int32), "value": total.ravel()})
+
+    arm = F.when(F.col("group") == CONTROL, 0).otherwise(1)
+    rows = users.select(F.xxhash64(F.lit(seed), "user_id").alias("hash"), arm.alias("arm"), *measures)
+    found = np.zeros(shape, np.int64)
+    for at, value in rows.mapInArrow(add_up, "at int, value long").groupBy("at").agg(F.sum("value")).collect():
+        found.flat[at] = value
+    return found
+
+
+def revenue_lift_bootstrap(df: DataFrame, resamples: int = 2000, alpha: float = ALPHA, seed: int = 1) -> DataFrame:
+    """Relative revenue lift per user, session and conversion, with intervals from resampling whole users.
+
+    Sessions of one user are not independent, so a user enters a resample with
+    all sessions or none.  A metric whose divisor is zero is NULL; resamples
+    without a defined lift don't count.
+    """
+    sums = resampled_sums(user_revenue(df), ["cents", *REVENUE_PER.values()], resamples, seed)
+    rows = []
+    for i, metric in enumerate(REVENUE_PER, 1):
+        with np.errstate(divide="ignore", invalid="ignore"):
+            value = sums[..., 0] / 100 / sums[..., i]
+            lift = value[:, 1] / value[:, 0] - 1
+        known = lift[1:][np.isfinite(lift[1:])]
+        bounds = np.quantile(known, [alpha / 2, 1 - alpha / 2]).tolist() if len(known) else [None, None]
+        rows.append((metric, *[float(x) if np.isfinite(x) else None for x in (*value[0], lift[0])], *bounds))
+    return df.sparkSession.createDataFrame(
+        rows, "metric string, value_c double, value_t double, rel_lift double, ci_low double, ci_high double")

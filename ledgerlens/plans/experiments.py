@@ -100,3 +100,8 @@ def user_level_experiment_readout(spark: SparkSession, data_dir: str) -> DataFra
 def always_valid_experiment_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily readout that may be checked every day and stopped at any time."""
     return X.always_valid_monitor(_sessions(spark, data_dir))
+
+
+def revenue_lift_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative revenue lift with intervals from resampling whole users."""
+    return X.revenue_lift_bootstrap(_sessions(spark, data_dir))

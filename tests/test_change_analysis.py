@@ -1,8 +1,10 @@
-"""Price changes, profit bridge, survival and the always-valid monitor against SQL, loops and simulation."""
+"""Price changes, profit bridge, survival, the always-valid monitor and the bootstrap against SQL, loops
+and simulation."""
 
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -75,3 +77,32 @@ def test_monitor_rarely_raises_false_alarms(spark):
             rows += [(f"{day}{group}{i}", dt.date(2024, 1, 1 + day), group, int(i < new)) for i in range(users)]
     got = X.always_valid_monitor(spark.createDataFrame(rows, "user_id string, date date, group string, converted int"))
     assert got.orderBy(F.desc("date")).first().p_value == pytest.approx(min(1, evidence[0].min()))
+
+
+def test_bootstrap_agrees_with_plain_resampling(spark, sf_dir):
+    sessions = spark.read.parquet(f"{sf_dir}/experiment_sessions.parquet")
+    got = {r.metric: r for r in X.revenue_lift_bootstrap(sessions).collect()}
+    again = {r.metric: r for r in X.revenue_lift_bootstrap(sessions.repartition(7)).collect()}
+    assert got == again
+    pdf = sessions.toPandas().drop_duplicates()
+    pdf = pdf[pdf["group"].isin(["control", "treatment"]) & pdf["user_id"].notna()]
+    pdf = pdf[pdf.groupby("user_id")["group"].transform("nunique") == 1].assign(revenue=lambda d: d["revenue"].astype(float))
+    users = pdf.groupby(["user_id", "group"]).agg(revenue=("revenue", "sum"), sessions=("revenue", "size"),
+                                                  conversions=("converted", "sum")).reset_index().assign(users=1)
+    treated = (users["group"] == "treatment").to_numpy()
+    times = np.random.default_rng(2).poisson(1.0, (3000, len(users)))
+    for metric, per in X.REVENUE_PER.items():
+        top, below = users["revenue"].to_numpy(), users[per].to_numpy()
+        value = lambda t, arm: (t[..., arm] @ top[arm]) / (t[..., arm] @ below[arm])
+        lifts = value(times, treated) / value(times, ~treated) - 1
+        r, one = got[metric], np.ones(len(users))
+        assert r.value_c == pytest.approx(value(one, ~treated)) and r.value_t == pytest.approx(value(one, treated))
+        assert np.abs(np.quantile(lifts, [0.025, 0.975]) - [r.ci_low, r.ci_high]).max() < 0.2 * lifts.std()
+
+
+def test_bootstrap_without_revenue_or_rows(spark):
+    schema = "user_id string, date date, group string, device string, converted int, revenue decimal(18,2)"
+    row = ("u", dt.date(2024, 1, 1), "control", "tablet", 0, Decimal(0))
+    for rows in ([], [row], [row, ("v", *row[1:2], "treatment", None, 0, Decimal(0))]):
+        found = X.revenue_lift_bootstrap(spark.createDataFrame(rows, schema)).collect()
+        assert len(found) == 3 and all(r.rel_lift is None and r.ci_low is None for r in found)
