@@ -26,6 +26,8 @@ WINDOW = 64
 POPULAR = 16
 LEVELS = 1024
 FILTER_BITS = 2048
+#: Filters of either chain that are compared at once.
+FILTERS_AT_ONCE = 256
 PER_FILTER = 160
 BATCH_BYTES = 1 << 20
 #: Growth of the sum of c * log2(c) as a count rises by one, in fixed point: no rounding drifts.
@@ -112,20 +114,32 @@ def _starts(n: int, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(_inside(n, offsets))
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Mean over the shorter chain of the best overlap beyond chance, from 0 to 1."""
-    if not len(a) or not len(b):
-        return float(len(a) == len(b))
-    if len(a) > len(b):
-        a, b = b, a
+def _overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Overlap of every filter of ``a`` with every one of ``b`` beyond chance."""
     x, y = (np.bitwise_count(c).sum(axis=1, dtype=np.int64) for c in (a, b))
     shared = np.bitwise_count(a[:, None] & b[None]).sum(axis=2, dtype=np.int64)
     most = np.minimum(x[:, None], y[None])
     chance = x[:, None] * y[None] / FILTER_BITS
     # a filter that lacks features of the other's is no full match
     whole = np.maximum(x[:, None], y[None])
-    score = np.where(whole > chance, (shared - chance) / np.maximum(whole - chance, 1e-9), shared == most)
-    return float(np.clip(score.max(axis=1).mean(), 0, 1))
+    return np.where(whole > chance, (shared - chance) / np.maximum(whole - chance, 1e-9), shared == most)
+
+
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Mean over the shorter chain of the best overlap beyond chance, from 0 to 1.
+
+    Long chains are compared block by block, so memory stays bounded.
+    """
+    if not len(a) or not len(b):
+        return float(len(a) == len(b))
+    if len(a) > len(b):
+        a, b = b, a
+    best = np.full(len(a), -np.inf)
+    for i in range(0, len(a), FILTERS_AT_ONCE):
+        for j in range(0, len(b), FILTERS_AT_ONCE):
+            found = _overlap(a[i:i + FILTERS_AT_ONCE], b[j:j + FILTERS_AT_ONCE]).max(axis=1)
+            best[i:i + FILTERS_AT_ONCE] = np.maximum(best[i:i + FILTERS_AT_ONCE], found)
+    return float(np.clip(best.mean(), 0, 1))
 
 
 def with_next(docs: DataFrame, parts: int) -> DataFrame:

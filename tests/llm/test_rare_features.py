@@ -8,6 +8,7 @@ from math import log2
 
 import numpy as np
 
+from ledgerlens.llm import rare_features
 from ledgerlens.llm.queries import edit_fingerprints
 from ledgerlens.llm.rare_features import LEVELS, compare_edits, entropy_levels
 
@@ -54,3 +55,13 @@ def test_single_and_empty(spark):
     one = spark.createDataFrame([(1, "abcd")], "doc_id long, text string")
     assert [r.edited for r in compare_edits(one).collect()] == ["abab"]
     assert compare_edits(one.limit(0)).count() == 0
+
+
+def test_long_chains_are_compared_in_blocks(monkeypatch):
+    rng = np.random.default_rng(4)
+    chains = [rng.integers(0, 1 << 63, (n, rare_features.FILTER_BITS // 64), dtype=np.uint64) for n in (1, 9, 30)]
+    chains.append(np.concatenate([chains[2][::3], chains[1]]))
+    whole = [rare_features.likeness(a, b) for a in chains for b in chains]
+    monkeypatch.setattr(rare_features, "FILTERS_AT_ONCE", 4)
+    assert [rare_features.likeness(a, b) for a in chains for b in chains] == whole
+    assert whole[0] == 1 and 0 < whole[1] < 1
