@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.newton import minimise
 from ledgerlens.operators.ordering import asc, desc, with_position, with_running_totals
 from ledgerlens.operators.selection import cut_rows
 
@@ -319,21 +320,13 @@ def fit_churn_model(train: DataFrame, c: float = 1.0, max_steps: int = 100) -> C
     rows = train.join(F.broadcast(weights), "churn_flag").select(
         F.col("churn_flag").cast("double").alias("label"), "weight", F.array(F.lit(1.0), *enc.feature_columns()).alias("x"))
     penalty = np.append(0.0, np.ones(len(names)))
-    best, step, least = np.zeros(len(names) + 1), np.zeros(len(names) + 1), np.inf
-    for _ in range(max_steps):
-        point = best - step
+
+    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         loss, slope, curve = _newton_sums(rows, point)
-        loss = c * loss + 0.5 * penalty @ point**2
-        if loss > least + 1e-9 * abs(least):
-            step = step / 2
-            continue
-        best, least = point, loss
-        step = np.linalg.lstsq(c * curve + np.diag(penalty), c * slope + penalty * point)[0]
-        # steps shrink quadratically: after such a small one the next would be lost in rounding
-        if np.abs(step).max() <= 1e-6 * (1 + np.abs(point).max()):
-            found = (best - step).tolist()
-            return ChurnModel(enc, found[0], dict(zip(names, found[1:])))
-    raise RuntimeError(f"no optimum after {max_steps} Newton steps")
+        return c * loss + 0.5 * penalty @ point**2, c * slope + penalty * point, c * curve + np.diag(penalty)
+
+    found = minimise(evaluate, len(names) + 1, max_steps)[0].tolist()
+    return ChurnModel(enc, found[0], dict(zip(names, found[1:])))
 
 
 def predict(model: ChurnModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -348,6 +341,55 @@ def score(model: ChurnModel, df: DataFrame, threshold: float = 0.5) -> DataFrame
         "customer_id", "churn_flag", "probability", "prediction")
 
 
+def hazard_features(df: DataFrame) -> dict[str, Column]:
+    """Features of the hazard model: charges per 10 euros, seniority and the indicators of ``df``'s category levels."""
+    levels: dict[str, list[str]] = {c: [] for c in CATEGORICAL}
+    for r in one_hot_levels(df).orderBy("position").collect():
+        levels[r.column_name].append(r.level)
+    encoding = Encoding({"monthly_charges": 0.0, "senior_citizen": 0.0}, {"monthly_charges": 10.0, "senior_citizen": 1.0}, levels)
+    return dict(zip(encoding.feature_names(), encoding.feature_columns()))
+
+
+# ---------------------------------------------------------------- retention offers
+
+def _offers() -> dict[str, dict[str, tuple[Column, str]]]:
+    """Columns that each offer changes: for whom, and to what."""
+    unprotected = (F.col("internet_service") == "Fiber optic") & (
+        F.col("tech_support").eqNullSafe("No") | F.col("online_security").eqNullSafe("No"))
+    offers = {
+        "annual_contract": {"contract": (F.col("contract") == "Month-to-month", "One year")},
+        "support_bundle": {"tech_support": (unprotected, "Yes"), "online_security": (unprotected, "Yes")},
+        "automatic_payment": {"payment_method": (F.col("payment_method") == "Electronic check", "Bank transfer")},
+    }
+    return {**offers, "all_offers": {c: change for offer in offers.values() for c, change in offer.items()}}
+
+
+def retention_scenarios(model: ChurnModel, subscribers: DataFrame) -> DataFrame:
+    """Mean churn risk, and monthly charges weighted by it, of those whom each offer changes, without and with it.
+
+    Subscribers are scored as they are and once more per offer that applies
+    to them.  An offer that applies to nobody has 0 subscribers and NULLs.
+    """
+    offers = _offers()
+    changed = [c for c in subscribers.columns if any(c in offer for offer in offers.values())]
+    scenarios = []
+    for name, offer in offers.items():
+        values = [F.when(offer[c][0], offer[c][1]).otherwise(F.col(c)).alias(c) if c in offer else F.col(c) for c in changed]
+        applies = F.lit(False)
+        for condition, _ in offer.values():
+            applies = applies | F.coalesce(condition, F.lit(False))
+        scenarios.append(F.when(applies, F.struct(F.lit(name).alias("scenario"), *values)))
+    before = predict(model, subscribers).withColumnRenamed("probability", "_before")
+    others = [c for c in subscribers.columns if c not in changed]
+    after = predict(model, before.select(*others, "_before", F.inline(F.array_compact(F.array(*scenarios)))))
+    measured = after.groupBy("scenario").agg(
+        F.count(F.lit(1)).alias("subscribers"), F.avg("_before").alias("risk_before"), F.avg("probability").alias("risk_after"),
+        *[F.sum(F.col("monthly_charges").cast("double") * F.col(p)).alias(name)
+          for name, p in (("charges_before", "_before"), ("charges_after", "probability"))])
+    names = subscribers.sparkSession.createDataFrame([(name,) for name in offers], "scenario string")
+    return names.join(measured, "scenario", "left").fillna(0, ["subscribers"])
+
+
 # ---------------------------------------------------------------- evaluation
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn as M
-from ledgerlens.operators.survival import survival_curves
+from ledgerlens.operators.survival import hazard_ratios, survival_curves
 from ledgerlens.session import run_folder
 from ledgerlens.sources.catalog import save_tables
 from ledgerlens.sources.snapshots import latest, new_snapshot, publish
@@ -170,6 +170,11 @@ def score_subscribers(spark: SparkSession, data_dir: str, model_dir: str) -> Dat
         "customer_id", "probability", "prediction")
 
 
+def _active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers who haven't churned, each once."""
+    return _subscribers(spark, data_dir).where(~F.col("churn").eqNullSafe("Yes")).dropDuplicates(["customer_id"])
+
+
 def saved_churn_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the model once, store it as table ``churn_model``, and score active subscribers with what is stored.
 
@@ -178,8 +183,7 @@ def saved_churn_model_scoring(spark: SparkSession, data_dir: str, out_dir: str |
     """
     model = M.fit_churn_model(_train(_split(spark, data_dir)))
     save_tables(spark, {"churn_model": model.to_frame(spark)}, out_dir or run_folder(spark, "churn_model"))
-    active = _subscribers(spark, data_dir).where(~F.col("churn").eqNullSafe("Yes")).dropDuplicates(["customer_id"])
-    return M.predict(M.ChurnModel.from_frame(spark.table("churn_model")), active).select(
+    return M.predict(M.ChurnModel.from_frame(spark.table("churn_model")), _active(spark, data_dir)).select(
         "customer_id", "probability", "prediction")
 
 
@@ -187,3 +191,20 @@ def subscriber_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of subscribers still there after each month of tenure, per contract."""
     once = M.with_label(_subscribers(spark, data_dir)).dropDuplicates(["customer_id"])
     return survival_curves(once.withColumn("left", F.col("churn_flag") == 1), "contract", "tenure_months", "left")
+
+
+def churn_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What makes subscribers leave sooner: the hazard ratio of each feature, from how long everyone stayed."""
+    once = M.with_label(_subscribers(spark, data_dir)).dropDuplicates(["customer_id"]).withColumn("left", F.col("churn_flag") == 1)
+    once = once.checkpoint()
+    return hazard_ratios(once, M.hazard_features(once), "tenure_months", "left")
+
+
+def retention_scenarios(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How far each retention offer would lower the churn risk of active subscribers, and the charges at stake.
+
+    Uses the last model trained to ``model_dir``; without one, a model is fitted first.
+    """
+    model = (M.ChurnModel.load(spark, f"{latest(spark, model_dir)}/model") if model_dir
+             else M.fit_churn_model(_train(_split(spark, data_dir))))
+    return M.retention_scenarios(model, _active(spark, data_dir))

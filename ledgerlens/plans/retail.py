@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators import forecasts
 from ledgerlens.operators import retail as R
 from ledgerlens.sources.tables import read_table
 
@@ -144,3 +145,13 @@ def market_acquisition_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What price rises and cuts did to each product's units and revenue."""
     return R.price_change_effect(*_orders_lines(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str, cutoff: str = "2024-06-30", end: str = "2024-12-31") -> DataFrame:
+    """Orders and revenue forecast for each customer from ``cutoff`` to ``end``, beside what came."""
+    return forecasts.customer_forecast(*_orders_lines(spark, data_dir), dt.date.fromisoformat(cutoff), dt.date.fromisoformat(end))
+
+
+def product_sales_forecast(spark: SparkSession, data_dir: str, last_month: str = "2024-09", horizon: int = 3) -> DataFrame:
+    """Units forecast for every product in each month after ``last_month``, beside what was sold."""
+    return forecasts.product_forecast(*_orders_lines(spark, data_dir), last_month, horizon)
