@@ -130,7 +130,7 @@ def test_training_job_summary(spark, sf_dir, tmp_path):
     r = P.churn_model_training(spark, sf_dir, str(tmp_path / "run")).first()
     assert r.rows == r.train_rows + r.test_rows
     assert r.roc_auc > 0.70
-    drivers = spark.read.parquet(str(tmp_path / "run" / "drivers"))
+    drivers = spark.read.parquet(f"{latest(spark, str(tmp_path / 'run'))}/drivers")
     assert drivers.where(F.col("feature") == "intercept").count() == 0
 
 
