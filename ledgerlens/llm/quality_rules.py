@@ -108,12 +108,14 @@ def judge_documents(docs: DataFrame, text: str = "text", lang: str = "lang", max
     of three.  ``kept`` is false then, and else when a distance is over its
     limit in a document of at least ``min_chars`` characters (classes) or
     ``min_words`` words (common words).  References are means over all documents that pass the base rules.
-    Columns of ``docs`` with the names of results are replaced.
+    Columns of ``docs`` with the names of results are replaced; all others pass through, whatever their names.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     results = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                "class_distance", "word_distance", "kept"]
-    counts = text_counts(docs.drop(*results), text, lang).withColumn(
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, *results)]
+    packed = docs.select(F.struct(*others).alias("_row"), F.col(text).alias("_whole"), F.col(lang).alias("_lang"))
+    counts = text_counts(packed, "_whole", "_lang").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
     counts = counts.withColumns({"_classes": _shares(F.col("_classes")),
@@ -132,5 +134,4 @@ def judge_documents(docs: DataFrame, text: str = "text", lang: str = "lang", max
         "word_distance": F.coalesce(distance(F.col("_common_hits"), word_mean), F.lit(0.0))})
     odd = (((F.col("word_chars") >= min_chars) & (F.col("class_distance") > max_class_distance))
            | ((F.col("n_words") >= min_words) & (F.col("word_distance") > max_word_distance)))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~odd).drop(
-        "_known", "_classes", "_common_hits", "_class_mean", "_word_mean")
+    return judged.withColumn("kept", ~F.col("base_failed") & ~odd).select("_row.*", *results)

@@ -56,5 +56,12 @@ def test_odd_rows(judged):
     assert not any(rows[i].kept for i in (100, 101, 102, 103, 104, 105))
 
 
+def test_columns_of_any_name_pass_through(spark):
+    names = ["_known", "_words", "_text", "_classes", "_row", "_whole", "_lang", "_left0", "a.b", "word_mean"]
+    docs = spark.createDataFrame([(1, "some words", "en", *range(len(names)))], ["doc_id", "text", "lang", *names])
+    row = judge_documents(docs).first()
+    assert [row[n] for n in names] == [*range(len(names))] and row.n_words == 2 and not row.kept
+
+
 def test_empty_table(spark):
     assert judge_documents(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
