@@ -91,16 +91,6 @@ def product_forecast(orders: DataFrame, lines: DataFrame, last_month: str, horiz
 
 # ---------------------------------------------------------------- customers
 
-def _history_loss(point: np.ndarray, repeats: np.ndarray, active: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Negative log-likelihood of purchase histories under the model of ``fit_purchases``."""
-    r, alpha, a, b = np.exp(point)
-    counts, at = np.unique(repeats, return_inverse=True)
-    gammas = np.array([lgamma(r + x) - lgamma(r) + lgamma(b + x + 1) - lgamma(b) + lgamma(a + b) - lgamma(a + b + x + 1)
-                       for x in counts.tolist()])[at]
-    gone = np.log(a / (b + repeats)) + (r + repeats) * np.log((alpha + known) / (alpha + active))
-    return -(gammas + r * np.log(alpha) - (r + repeats) * np.log(alpha + known) + np.logaddexp(0, gone))
-
-
 def fit_purchases(histories: DataFrame) -> tuple[float, float, float, float]:
     """Fit how often customers order and how soon they stop, from counts of equal histories.
 
@@ -115,12 +105,22 @@ def fit_purchases(histories: DataFrame) -> tuple[float, float, float, float]:
     pairs = [(i, j) for i in range(size) for j in range(i)]
     moves += [h * (np.eye(size)[i] + np.eye(size)[j]) for i, j in pairs]
 
+    # inside, so that it travels with the job and tasks need not import this module
+    def history_loss(point: np.ndarray, repeats: np.ndarray, active: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Negative log-likelihood of purchase histories under the model."""
+        r, alpha, a, b = np.exp(point)
+        counts, at = np.unique(repeats, return_inverse=True)
+        gammas = np.array([lgamma(r + x) - lgamma(r) + lgamma(b + x + 1) - lgamma(b) + lgamma(a + b) - lgamma(a + b + x + 1)
+                           for x in counts.tolist()])[at]
+        gone = np.log(a / (b + repeats)) + (r + repeats) * np.log((alpha + known) / (alpha + active))
+        return -(gammas + r * np.log(alpha) - (r + repeats) * np.log(alpha + known) + np.logaddexp(0, gone))
+
     def evaluate(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(len(moves))
             for batch in batches:
                 *history, customers = (batch[c].to_numpy().astype(float) for c in ("repeats", "active", "known", "customers"))
-                total += [customers @ _history_loss(point + move, *history) for move in moves]
+                total += [customers @ history_loss(point + move, *history) for move in moves]
             yield pa.RecordBatch.from_pydict({"at": np.arange(len(moves), dtype=np.int32), "value": total})
 
         # a weak pull towards 1 keeps parameters finite that the histories say nothing about
