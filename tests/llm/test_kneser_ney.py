@@ -2,27 +2,79 @@
 
 from __future__ import annotations
 
+import math
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
-import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.llm import kneser_ney
 from ledgerlens.llm.arrow import text_bytes
-from ledgerlens.llm.kneser_ney import fit_models, fold_repeats, judge_by_perplexity, log_chances
-from ledgerlens.llm.letters import DITTO, SYMBOLS
+from ledgerlens.llm.kneser_ney import ORDER, fold_repeats, gram_chances, gram_counts, judge_by_perplexity
+from ledgerlens.llm.letters import BITS, DITTO, SYMBOLS, TABLE
 from ledgerlens.llm.queries import perplexity_verdicts
 from tests.conftest import data_root
 
 
 def test_probabilities_sum_to_one(spark):
-    docs = spark.createDataFrame([("en", "the cat sat on the mat, the end"), ("de", "der"), ("en", None)],
-                                 "lang string, text string")
-    models = fit_models(docs)
-    assert set(models) == {"en", "de"}
-    for model in models.values():
-        sums = (2.0 ** log_chances(model).astype(np.float64)).reshape(-1, SYMBOLS).sum(axis=1)
-        assert np.abs(sums - 1).max() < 0.01
+    docs = spark.createDataFrame([("en", "the cat sat on the mat, the end"), ("de", "der")], "lang string, text string")
+    every = spark.range(SYMBOLS ** ORDER).select(F.col("id").cast("int").alias("gram"), F.explode(F.array(
+        F.lit("en"), F.lit("de"))).alias("lang"))
+    counts = every.join(F.broadcast(gram_counts(docs)), ["lang", "gram"], "left").fillna(0, "n")
+    sums = gram_chances(counts).groupBy("lang", F.shiftright("gram", BITS)).agg(F.sum("chance").alias("all"), F.count("*").alias("n"))
+    got = {r.lang: r for r in sums.groupBy("lang").agg(F.count("*").alias("contexts"), F.min("n").alias("letters"),
+                                                       F.max(F.abs(F.col("all") - 1)).alias("off")).collect()}
+    assert set(got) == {"en", "de"}
+    for r in got.values():
+        assert r.contexts == SYMBOLS ** (ORDER - 1) and r.letters == SYMBOLS and r.off < 1e-9
+
+
+def plain_perplexity(trusted: list[str], text: str) -> float:
+    """The same model, from dictionaries."""
+    def sequences(t: str) -> list[tuple[int, ...]]:
+        letters = [0] * (ORDER - 1) + [int(TABLE[b]) for b in t.encode()]
+        return [tuple(letters[i:i + ORDER]) for i in range(len(letters) - ORDER + 1)]
+    levels = [Counter(g for t in trusted for g in sequences(t))]
+    for _ in range(ORDER - 1):
+        levels.append(Counter(g[1:] for g in levels[-1]))
+
+    def chance(gram: tuple[int, ...]) -> float:
+        if not gram:
+            return 1 / SYMBOLS
+        counts = levels[ORDER - len(gram)]
+        n = Counter(counts.values())
+        y = n[1] / max(n[1] + 2 * n[2], 1)
+        cut = [0.0] + [max(0.1, min(i, i - (i + 1) * y * n[i + 1] / n[i] if n[i] else 0.5)) for i in (1, 2, 3)]
+        after = [counts[(*gram[:-1], s)] for s in range(SYMBOLS)]
+        if not sum(after):
+            return chance(gram[1:])
+        cuts = [min(cut[min(c, 3)], c) for c in after]
+        return (after[gram[-1]] - cuts[gram[-1]] + sum(cuts) * chance(gram[1:])) / sum(after)
+    asked = sequences(text)
+    return 2 ** (-sum(math.log2(chance(g)) for g in asked) / len(asked))
+
+
+def test_perplexity_equals_plain_model(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "BLOCK_BYTES", 40)
+    english = ["the cat sat on the mat", "a dog and the cat ran to town", "then the end came, at last"]
+    german = ["der Hund und die Katze", "das Ende der Welt"]
+    rows = [(i, lang, t) for i, (lang, t) in enumerate(
+        [*[("en", t) for t in english], *[("de", t) for t in german], ("en", "the hat #12 sat"), ("de", "the hat #12 sat"),
+         ("fr", "le chat"), (None, "the cat"), ("en", "")])] + [(None, "en", "cats on mats"), (0, "en", "zebra")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    # keys of another type, one unknown and one null
+    trusted = spark.createDataFrame([(i,) for i in (0, 1, 2, 3, 4, 4, 99, None)], "doc_id int")
+    known = {"en": [*english, "zebra"], "de": german}
+    want = [(i, lang or "", plain_perplexity(known[lang], t) if lang in known and t else None) for i, lang, t in rows]
+    got = [(r.doc_id, r.lang, r.perplexity) for r in judge_by_perplexity(docs, trusted).collect()]
+
+    def order(r: tuple) -> tuple:
+        return r[0] is None, r[0] or 0, r[1], r[2] or 0
+    assert len(got) == len(want)
+    for a, b in zip(sorted(got, key=order), sorted(want, key=order)):
+        assert a == (*b[:2], b[2] and pytest.approx(b[2], rel=1e-5))
 
 
 def test_labels(spark):
