@@ -22,6 +22,9 @@ from ledgerlens.operators.selection import with_ntiles
 
 MONEY_SUM = "decimal(38,2)"
 
+#: Order lines whose product pairs one task counts.
+LINES_PER_TASK = 100_000
+
 # RFM segment rules, first match wins: (label, condition on r, f, m scores)
 RFM_RULES = (
     ("Champions", lambda r, f, m: (r >= 4) & (f >= 4) & (m >= 4)),
@@ -361,7 +364,11 @@ def segment_migration(orders: DataFrame, lines: DataFrame, until: dt.date) -> Da
 
 def bought_together(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Pairs of products that share a completed order, with how often they do and the lift over chance."""
-    baskets = product_lines(orders, lines, products).select("order_id", "product_id").distinct()
+    # a task's pairs take far more memory than its lines, so lines are dealt out by their number, not their size,
+    # by order from the start: one shuffle serves the joins, the distinct products and the pairs
+    parts = 1 + lines.count() // LINES_PER_TASK
+    orders, lines = orders.repartition(parts, "order_id"), lines.repartition(parts, "order_id")
+    baskets = product_lines(orders, lines, products).select("order_id", "product_id").distinct().repartition(parts, "order_id")
     pairs = baskets.select("order_id", F.col("product_id").alias("product_a")).join(
         baskets.select("order_id", F.col("product_id").alias("product_b")), "order_id").where("product_a < product_b")
     together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
