@@ -2,9 +2,9 @@
 
 Readers keep white space inside values (Spark's CSV reader would not trim by
 default, and we say so explicitly) and writers turn trimming off too, so a
-value such as ``'PACIFIC '`` survives a round trip.  Values may hold line
-breaks, so one task reads a whole file; the writer bounds the size of its
-files.  NULL is written as an empty field.
+value such as ``'PACIFIC '`` survives a round trip.  Large files are read by many tasks.  Only where values
+hold line breaks does one task read a whole file; the writer bounds the size
+of its files.  NULL is written as an empty field.
 """
 
 from __future__ import annotations
@@ -28,9 +28,22 @@ ROWS_PER_FILE = 1_000_000
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _reader(spark: SparkSession):
+def one_record_a_line(spark: SparkSession, path: str) -> bool:
+    """Whether files can be cut at any line: no quoted value goes on in the next one.
+
+    Blank lines and carriage returns also count against it, because their
+    meaning depends on the lines around them.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.where((quotes % 2 == 1) | line.contains("\r") | (F.trim(line) == "")).isEmpty()
+
+
+def _reader(spark: SparkSession, path: str):
+    lines = {"lineSep": "\n"} if one_record_a_line(spark, path) else {"multiLine": "true"}
     return (spark.read.option("header", "true").option("sep", ",").option("quote", '"')
-            .option("escape", '"').option("multiLine", "true").options(**_KEEP_SPACES))
+            .option("escape", '"').options(**lines, **_KEEP_SPACES))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -40,7 +53,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     Columns in ``date_cols`` are parsed as dates when the schema does not
     already type them.  A missing path is an error, not an empty result.
     """
-    r = _reader(spark).option("dateFormat", date_format)
+    r = _reader(spark, path).option("dateFormat", date_format)
     r = r.schema(schema).option("enforceSchema", "false") if schema is not None \
         else r.option("inferSchema", "true")
     df = r.csv(path)
@@ -52,7 +65,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text exactly as written; only empty fields are NULL."""
-    return _reader(spark).option("inferSchema", "false").csv(path)
+    return _reader(spark, path).option("inferSchema", "false").csv(path)
 
 
 def read_csv_raw(spark: SparkSession, path: str,
