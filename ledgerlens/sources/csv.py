@@ -2,19 +2,23 @@
 
 Readers keep white space inside values (Spark's CSV reader would not trim by
 default, and we say so explicitly) and writers turn trimming off too, so a
-value such as ``'PACIFIC '`` survives a round trip.  Large files are read by many tasks.  Only where values
-hold line breaks does one task read a whole file; the writer bounds the size
-of its files.  NULL is written as an empty field.
+value such as ``'PACIFIC '`` survives a round trip.  Large files are read by
+many tasks, also where quoted values hold line breaks; the latter needs
+``spark.checkpoint.dir``.  Of files with line breaks in values, one task still
+reads a whole one if quotes stand inside unquoted values, if the header isn't
+the column names, or to infer types.  NULL is written as an empty field.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.ordering import asc, with_running_totals
+
 # Field texts that count as missing when an extract is read as raw text: the
 # empty field and the usual spreadsheet / dataframe spellings of "not
 # available".  Matching is exact (case and spaces matter).
@@ -25,25 +29,82 @@ RAW_NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
 #: Keeps written files small enough for one task each.
 ROWS_PER_FILE = 1_000_000
 
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Up to this size one task reads a whole file if values hold line breaks.
+WHOLE_FILE_BYTES = 128 * 2**20
 
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_FORMAT = {"header": "true", "sep": ",", "quote": '"', "escape": '"', **_KEEP_SPACES}
 
-def one_record_a_line(spark: SparkSession, path: str) -> bool:
-    """Whether files can be cut at any line: no quoted value goes on in the next one.
 
-    Blank lines and carriage returns also count against it, because their
-    meaning depends on the lines around them.
-    """
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files, with their place and whether they hold an odd number of quotes."""
     line = F.col("value")
     quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-    lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.where((quotes % 2 == 1) | line.contains("\r") | (F.trim(line) == "")).isEmpty()
-
-
-def _reader(spark: SparkSession, path: str):
-    lines = {"lineSep": "\n"} if one_record_a_line(spark, path) else {"multiLine": "true"}
-    return (spark.read.option("header", "true").option("sep", ",").option("quote", '"')
-            .option("escape", '"').options(**lines, **_KEEP_SPACES))
+    return spark.read.option("lineSep", "\n").text(path).select(
+        "value", (quotes % 2).alias("odd"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("bytes"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"))
+
+
+def _outside_quotes(text: Column) -> Column:
+    """``text`` with one quote in place of each quoted stretch."""
+    return F.regexp_replace(text, '"[^"]*"', '"')
+
+
+def _stray_quotes(text: Column) -> Column:
+    """Whether quotes stand elsewhere than around values or doubled inside them."""
+    return _outside_quotes(text).rlike('[^,"]"|"[^,"]')
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType | None = None, **options: str) -> DataFrame:
+    reader = spark.read.options(**_FORMAT, **options)
+    if schema is not None:
+        reader = reader.schema(schema).option("enforceSchema", "false")
+    # Blank lines and carriage returns get their meaning from the lines around them.
+    # With quotes inside unquoted values, a value may go on after an even number of quotes.
+    opens = _stray_quotes(F.col("value")) & F.replace("value", F.lit('""'), F.lit("")).rlike('(^|,)"[^"]*$')
+    tied = (F.col("odd") == 1) | F.col("value").contains("\r") | (F.trim("value") == "") | opens
+    any_tied, largest = _lines(spark, path).agg(F.bool_or(tied), F.max("bytes")).first()
+    if not any_tied:
+        return reader.option("lineSep", "\n").csv(path)
+    whole = reader.option("multiLine", "true").csv(path)
+    if largest <= WHOLE_FILE_BYTES or options.get("inferSchema") == "true":
+        return whole
+    records = _rejoined_records(spark, path, whole.columns)
+    if records is None:
+        return whole
+    parsed = F.from_csv("record", whole.schema.toDDL(), {**_FORMAT, **options, "header": "false", "multiLine": "true"})
+    return records.select(parsed.alias("row")).select("row.*")
+
+
+def _rejoined_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
+    """One row a record, without headers; lines that a quoted value spans are joined again.
+
+    A line lies inside such a value if an odd number of lines with an odd
+    number of quotes come before it.  That holds only where all quotes enclose
+    values or are doubled inside them, and each file starts with the header
+    ``columns``; otherwise the result is None.
+    """
+    place = ["file", "block", "line"]
+    lines = with_running_totals(_lines(spark, path), [asc(c) for c in place], {"odds": F.col("odd")})
+    heads = lines.groupBy("file").agg(F.min(F.struct("block", "line", "value", "odds")).alias("head"))
+    lines = lines.join(F.broadcast(heads), "file")
+    crlf = F.col("head.value").endswith("\r")
+    starts_inside, ends_inside = (F.col("odds") - F.col("odd")) % 2 == 1, F.col("odds") % 2 == 1
+    text = F.when(crlf, F.regexp_replace("value", "\r$", "")).otherwise(F.col("value"))
+    closed = F.concat(F.when(starts_inside, '"').otherwise(""), text, F.when(ends_inside, '"').otherwise(""))
+    is_head = (F.col("block") == F.col("head.block")) & (F.col("line") == F.col("head.line"))
+    names = F.from_csv(text, ", ".join(f"c{i} string" for i in range(len(columns) + 1)), _FORMAT | {"header": "false"})
+    other_head = is_head & (starts_inside | ends_inside | ~names.eqNullSafe(
+        F.struct(*[F.lit(c).alias(f"c{i}") for i, c in enumerate([*columns, None])])))
+    if not lines.where(_stray_quotes(closed) | _outside_quotes(closed).contains("\r") | other_head).isEmpty():
+        return None
+    lines = lines.where(~is_head).select(
+        *place, "odds", text.alias("value"), (starts_inside | ends_inside).alias("part"))
+    joined = (lines.where("part").groupBy(F.ceil(F.col("odds") / 2))
+              .agg(F.array_sort(F.collect_list(F.struct(*place, "value"))).alias("parts"))
+              .select(F.array_join("parts.value", "\n").alias("record")))
+    return lines.where(~F.col("part") & (F.col("value") != "")).select(F.col("value").alias("record")).unionAll(joined)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -53,10 +114,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     Columns in ``date_cols`` are parsed as dates when the schema does not
     already type them.  A missing path is an error, not an empty result.
     """
-    r = _reader(spark, path).option("dateFormat", date_format)
-    r = r.schema(schema).option("enforceSchema", "false") if schema is not None \
-        else r.option("inferSchema", "true")
-    df = r.csv(path)
+    infer = {"inferSchema": "true"} if schema is None else {}
+    df = _read(spark, path, schema, dateFormat=date_format, **infer)
     for c in date_cols:
         if not isinstance(df.schema[c].dataType, T.DateType):
             df = df.withColumn(c, F.to_date(F.col(c), date_format))
@@ -65,7 +124,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text exactly as written; only empty fields are NULL."""
-    return _reader(spark, path).option("inferSchema", "false").csv(path)
+    return _read(spark, path)
 
 
 def read_csv_raw(spark: SparkSession, path: str,
