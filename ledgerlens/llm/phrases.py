@@ -3,10 +3,10 @@
 Each task sorts the phrases of its share of the text and folds them into an
 acyclic automaton whose arcs carry a word and how often the phrase up to there
 occurs; equal endings are stored once.  Automata of the same range of leading
-words are then united and their weights summed.  Text is read twice: first for
-words and pairs, then for longer phrases, which can only be frequent where all
-their pairs are.  A bitmap of fixed size says so; it may pass a rare pair, never
-miss a frequent one.
+words are then united and their weights summed.  Text is read twice: first only
+hashes of pairs are counted, then words and phrases, which can only be frequent
+where all their pairs are.  A bitmap of fixed size says so; it may pass a rare
+pair, never miss a frequent one.  Most pairs are rare, so few are sent as text.
 
 The parts of a phrase lie in other ranges than the phrase.  So every range sends
 an automaton of the parts it needs, which is composed with the counts where
@@ -18,11 +18,12 @@ from __future__ import annotations
 import pickle
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -270,42 +271,16 @@ def _by_range(words: list[bytes], phrases: np.ndarray, counts: np.ndarray, lead:
         yield int(place[rows[0]]), fold(Counts(words, phrases[rows], counts[rows]))
 
 
-def _shards(docs: DataFrame, text: str, longest: int, ranges: int, pairs: bytes | None) -> DataFrame:
-    """Automata of words and pairs, or with the map of frequent ``pairs`` of all longer phrases."""
-    shared = docs.sparkSession.sparkContext.broadcast(pairs)
-
-    def count(words: list[bytes], ids: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-        if shared.value is None:
-            single = np.bincount(ids[starts], minlength=len(words))
-            seen = np.flatnonzero(single)
-            yield from ((1, *x) for x in _by_range(words, seen[:, None].astype(np.int32), single[seen], 1, ranges))
-            at = np.flatnonzero(starts[:-1] & (ids[1:] > 0))
-            yield from ((2, *x) for x in _by_range(words, *summed(np.stack([ids[at], ids[at + 1]], 1)), 2, ranges))
-            return
-        bits, hashes = np.frombuffer(shared.value, np.uint8), _hashes(words)
-        spot = _lead(hashes, np.stack([ids[:-1], ids[1:]], 1)) >> np.uint64(64 - MAP_BITS)
-        joined = np.append((bits[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                           & (ids[:-1] > 0) & (ids[1:] > 0), np.zeros(longest, bool))
-        at = np.flatnonzero(starts & joined[:len(ids)] & joined[1:len(ids) + 1])
-        padded, on = np.append(ids, np.zeros(longest, np.int32)), np.ones(len(at), bool)
-        columns = [padded[at]]
-        for step in range(1, longest):
-            on = on & joined[at + step - 1]
-            columns.append(np.where(on, padded[at + step], 0))
-        yield from ((3, *x) for x in _by_range(words, *summed(np.stack(columns, 1)), 3, ranges))
-
+def _in_blocks(docs: DataFrame, text: str, depth: int, count: Callable[..., Iterator[pa.RecordBatch]],
+               schema: str) -> DataFrame:
+    """What ``count`` makes of each block of words, given its language and what ``Shard.block`` returns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards: dict[str, Shard] = defaultdict(lambda: Shard(2 if shared.value is None else longest))
+        shards: dict[str, Shard] = defaultdict(lambda: Shard(depth))
 
         def flush(last: bool) -> Iterator[pa.RecordBatch]:
             for lang, shard in shards.items():
                 if shard.size:
-                    found = [*count(*shard.block(last))]
-                    if found:
-                        level, place, automaton = zip(*found)
-                        yield pa.RecordBatch.from_pydict({
-                            "lang": [lang] * len(found), "level": pa.array(level, pa.int32()),
-                            "place": pa.array(place, pa.int32()), "automaton": pa.array(automaton, pa.binary())})
+                    yield from count(lang, *shard.block(last))
 
         for batch in cut_batches(batches, text, SLICE):
             for lang, content in zip(batch["lang"].to_pylist(), batch[text].cast(pa.large_binary())):
@@ -321,7 +296,58 @@ def _shards(docs: DataFrame, text: str, longest: int, ranges: int, pairs: bytes
                 shards[lang].add(b"\n")
         yield from flush(True)
 
-    return docs.mapInArrow(run, "lang string, level int, place int, automaton binary")
+    return docs.mapInArrow(run, schema)
+
+
+def _pair_hashes(docs: DataFrame, text: str, ranges: int) -> DataFrame:
+    """Hashes of the pairs of each block, 32 bits each, with their counts; a row for each range of hashes."""
+    def count(lang: str, words: list[bytes], ids: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        at = np.flatnonzero(starts[:-1] & (ids[1:] > 0))
+        pairs, counts = summed(np.stack([ids[at], ids[at + 1]], 1))
+        hashes = _lead(_hashes(words), pairs) >> np.uint64(32)
+        order = np.argsort(hashes)
+        cuts = np.searchsorted(hashes[order] * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_pydict({
+            "place": pa.array(range(ranges), pa.int32()),
+            "hashes": pa.ListArray.from_arrays(cuts, hashes[order].astype(np.uint32).view(np.int32)),
+            "counts": pa.ListArray.from_arrays(cuts, counts[order].astype(np.int32))})
+
+    return _in_blocks(docs, text, 2, count, "place int, hashes array<int>, counts array<int>")
+
+
+def _shards(docs: DataFrame, text: str, longest: int, ranges: int, pairs: bytes) -> DataFrame:
+    """Automata of words, of pairs and of longer phrases, as far as the map of frequent ``pairs`` lets them through."""
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
+
+    def found(words: list[bytes], ids: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+        single = np.bincount(ids[starts], minlength=len(words))
+        seen = np.flatnonzero(single)
+        yield from ((1, *x) for x in _by_range(words, seen[:, None].astype(np.int32), single[seen], 1, ranges))
+        bits, hashes = np.frombuffer(shared.value, np.uint8), _hashes(words)
+        spot = _lead(hashes, np.stack([ids[:-1], ids[1:]], 1)) >> np.uint64(64 - MAP_BITS)
+        joined = np.append((bits[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                           & (ids[:-1] > 0) & (ids[1:] > 0), np.zeros(longest, bool))
+        at = np.flatnonzero(starts & joined[:len(ids)])
+        yield from ((2, *x) for x in _by_range(words, *summed(np.stack([ids[at], ids[at + 1]], 1)), 2, ranges))
+        if longest == 2:
+            return
+        at = at[joined[at + 1]]
+        padded, on = np.append(ids, np.zeros(longest, np.int32)), np.ones(len(at), bool)
+        columns = [padded[at]]
+        for step in range(1, longest):
+            on = on & joined[at + step - 1]
+            columns.append(np.where(on, padded[at + step], 0))
+        yield from ((3, *x) for x in _by_range(words, *summed(np.stack(columns, 1)), 3, ranges))
+
+    def count(lang: str, *block: list[bytes] | np.ndarray) -> Iterator[pa.RecordBatch]:
+        rows = [*found(*block)]
+        if rows:
+            level, place, automaton = zip(*rows)
+            yield pa.RecordBatch.from_pydict({
+                "lang": [lang] * len(rows), "level": pa.array(level, pa.int32()),
+                "place": pa.array(place, pa.int32()), "automaton": pa.array(automaton, pa.binary())})
+
+    return _in_blocks(docs, text, longest, count, "lang string, level int, place int, automaton binary")
 
 
 def _spots(found: Counts) -> np.ndarray:
@@ -354,10 +380,16 @@ def _frequent(shards: DataFrame, least: int, ranges: int) -> DataFrame:
         run, "lang string, phrase string, size int, count long, spot long, home int")
 
 
-def _pair_map(frequent: DataFrame) -> bytes:
-    """One bit for each hash of a frequent pair, ``2 ** MAP_BITS`` in all."""
+def _pair_map(hashed: DataFrame, least: int) -> bytes:
+    """One bit for each hash of a pair found ``least`` times or more, ``2 ** MAP_BITS`` in all."""
+    def frequent(table: pa.Table) -> pa.Table:
+        hashes, counts = (pc.list_flatten(table[c]).to_numpy() for c in ("hashes", "counts"))
+        hashes, counts = summed(hashes.view(np.uint32)[:, None], counts.astype(np.int64))
+        return pa.table({"spot": (hashes[counts >= least, 0] >> (32 - MAP_BITS)).astype(np.int64)})
+
     spot = F.col("spot")
-    parts = (frequent.filter("size = 2").groupBy(F.bitmap_bucket_number(spot + 1).alias("part"))
+    parts = (hashed.groupBy("place").applyInArrow(frequent, "spot long")
+             .groupBy(F.bitmap_bucket_number(spot + 1).alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot + 1)).alias("bits")).collect())
     whole = bytearray(1 << MAP_BITS - 3)
     for part, bits in parts:
@@ -439,13 +471,9 @@ def mine_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = run_folder(spark, "phrases")
     docs = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).cast("string").alias("text"))
-    _frequent(_shards(docs, "text", longest, ranges, None), least, ranges).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    if longest > 2:
-        _frequent(_shards(docs, "text", longest, ranges, _pair_map(pairs)), least, ranges).write.parquet(f"{folder}/longer")
-        frequent = pairs.unionByName(spark.read.parquet(f"{folder}/longer"))
-    else:
-        frequent = pairs
+    pairs = _pair_map(_pair_hashes(docs, "text", ranges), least)
+    _frequent(_shards(docs, "text", longest, ranges, pairs), least, ranges).write.parquet(folder)
+    frequent = spark.read.parquet(folder)
     inner = F.expr("""flatten(transform(sequence(2, size - 1), n -> transform(sequence(1, size - n + 1),
                       i -> array_join(slice(split(phrase, ' '), i, n), ' '))))""")
     around = (frequent.filter("size > 2").select("lang", F.explode(inner).alias("phrase"), "count")

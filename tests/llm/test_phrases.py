@@ -59,12 +59,21 @@ def test_equals_the_definition_however_text_is_cut(spark, monkeypatch, block):
     assert sorted(map(tuple, found.collect())) == plain(rows, 5)
     few = mine_phrases(spark.createDataFrame(rows, SCHEMA), least=5, top=3)
     assert sorted(map(tuple, few.collect())) == plain(rows, 5, top=3)
+    pairs = mine_phrases(spark.createDataFrame(rows, SCHEMA), least=5, longest=2)
+    assert sorted(map(tuple, pairs.collect())) == plain(rows, 5, longest=2)
 
 
 def test_empty_table(spark):
     assert mine_phrases(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_rare_pairs_are_not_sent_as_text(spark):
+    docs = spark.createDataFrame([("en", f"the end of part{i}") for i in range(40)], "lang string, text string")
+    frequent = phrases._pair_map(phrases._pair_hashes(docs, "text", 3), 30)
+    sent = phrases._shards(docs, "text", 4, 3, frequent).filter("level > 1").collect()
+    assert {p for row in sent for p in unfold(Automaton(row.automaton)).texts()} == {b"the end", b"end of", b"the end of"}
+
+
 def test_automaton_keeps_phrases_and_shares_endings():
     rng = random.Random(1)
     words = [b"", *(bytes([97 + i]) for i in range(8))]
