Median prices (quality_gates): count the prices once for all steps

Symptom: The quality gates shuffle about ten times what they read.
Evidence: The median search joins the counts of prices three times. Each join adds its own filter for NULL keys, so Spark reads and deduplicates the extract anew for each.
Fix: The joins are null-safe, and rows without category or price are left out by the count itself. All steps then share one set of counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 664 -> 459 s, shuffle 1.29 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.06 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 604 -> 201 MB; at 6 GB of input CPU 2049 -> 1405 s, shuffle 7.56 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 0.36 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 3221 -> 906 MB; with hot keys, at 1 GB of input CPU 652 -> 492 s, shuffle 1.28 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.06 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 604 -> 201 MB.

@@ -32,12 +32,16 @@ def values_at(rows: DataFrame, by: Sequence[str], value: str, wanted: Callable[[
               bits: int = 36) -> DataFrame:
     """Columns ``by``, ``position``, ``value`` and ``before``, the number of smaller values, for each wanted position.
 
-    ``value`` is a whole number without NULLs.  ``wanted`` maps the size of a
-    group to an array of positions from 1; those outside the group are left
-    out.  ``bits`` is the usual width of values; wider ones are found as well,
-    but make the first step longer.
+    ``value`` is a whole number.  Rows where it or a column of ``by`` is NULL
+    don't count.  ``wanted`` maps the size of a group to an array of positions
+    from 1; those outside the group are left out.  ``bits`` is the usual width
+    of values; wider ones are found as well, but make the first step longer.
+
+    Joins are null-safe, as others would filter ``rows`` differently for each
+    step, and Spark would count them again each time.
     """
-    per_value = rows.groupBy(*by, F.col(value).cast("long").alias(value)).agg(F.count(F.lit(1)).alias("_n"))
+    counted_rows = F.call_function("count", *[F.col(c) for c in (*by, value)])
+    per_value = rows.groupBy(*by, F.col(value).cast("long").alias(value)).agg(counted_rows.alias("_n")).where("_n > 0")
     shifts = [*range(max(0, bits - STEP_BITS), 0, -STEP_BITS), 0]
     groups, found = [*by], None
     for before, shift in zip([None, *shifts], shifts):
@@ -46,8 +50,9 @@ def values_at(rows: DataFrame, by: Sequence[str], value: str, wanted: Callable[[
             counted = per_value.groupBy(*by, part.alias("_part")).agg(F.sum("_n").alias("_n"))
             counted = counted.withColumn("_size", F.sum("_n").over(Window.partitionBy(*by))).withColumn("before", F.lit(0))
         else:
-            inside = per_value.withColumn("_in", F.shiftright(value, before)).join(
-                found.withColumnRenamed("_part", "_in"), [*by, "_in"])
+            ranges = found.select(*[F.col(c).alias(f"_of_{c}") for c in by], "position", "before", F.col("_part").alias("_in"))
+            same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in by]
+            inside = per_value.join(ranges, [*same, F.shiftright(value, before).eqNullSafe(F.col("_in"))])
             counted = inside.groupBy(*groups, "before", part.alias("_part")).agg(F.sum("_n").alias("_n"))
         upto = F.col("before") + F.sum("_n").over(Window.partitionBy(*groups).orderBy("_part"))
         counted = counted.withColumn("_upto", upto)

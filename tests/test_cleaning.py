@@ -94,6 +94,27 @@ def test_median_impute_and_revenue_before_imputation(spark):
     assert got["1"] == (Decimal("10.00"), Decimal("20.00"))
 
 
+def files_read(df) -> int:
+    """How often the executed plan reads files; shuffles that Spark reuses count once."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().executedPlan().toString().count("FileScan")
+
+
+def test_medians_count_prices_once(spark, small_dir):
+    prices = spark.read.parquet(f"{small_dir}/crm_extract.parquet").select(
+        "category", F.col("unit_price").try_cast("decimal(18,2)").alias("price"))
+    assert files_read(C.values_at(prices.select("category", (F.col("price") * 100).cast("long").alias("cents")),
+                                  ["category"], "cents", lambda n: F.array(n))) == 1
+
+
+def test_medians_leave_out_rows_without_category_or_price(spark):
+    rows = [("a", 1), ("a", 1), ("a", 4), ("a", None), (None, 2), (None, None), ("b", None), ("", 7)]
+    df = spark.createDataFrame(rows, "category string, price int").withColumn("price", F.col("price").cast("decimal(18,2)"))
+    assert sorted(map(tuple, C.group_medians(df, "price", "category").collect())) == [("", Decimal(7)), ("a", Decimal(1))]
+    assert_same_rows(C.impute_group_median(df, "price", "category").collect(),
+                     [("a", 1), ("a", 1), ("a", 4), ("a", 1), (None, 2), (None, None), ("b", None), ("", 7)])
+
+
 def test_dedup_after_token_normalisation(spark):
     # made-up extract rows for the test
     raw = spark.createDataFrame([("1", "N/A", "a", "x", "de", "T", "1", "1", "30"),
