Cleaning (cleaning_audit): deduplicate the extract once for rows and medians

Symptom: The cleaning audit shuffles about ten times what it reads, mostly whole rows of the extract.
Evidence: The join that fills in median prices adds a filter for NULL categories behind the medians only, so Spark reads and deduplicates the extract for the rows and again for the medians.
Fix: That join is null-safe too. No median has a NULL category, so such rows still keep their missing price.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 604 -> 322 s, shuffle 1.13 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.06 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 78 -> 111 MB; at 6 GB of input CPU 1602 -> 863 s, shuffle 6.63 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 0.36 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 534 -> 338 s, shuffle 1.13 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.06 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 78 -> 111 MB.

@@ -126,7 +126,9 @@ def impute_group_median(df: DataFrame, value: str = "unit_price", by: str = "cat
     Rows whose group key is NULL, or whose group has no value at all, keep
     NULL.  With ``keep_before`` the original value is kept under that name.
     """
-    j = df.join(group_medians(df, value, by), by, "left")
+    # null-safe, as another join would filter the rows behind the medians, and Spark would prepare df twice
+    medians = group_medians(df, value, by).withColumnRenamed(by, "_group")
+    j = df.join(medians, F.col(by).eqNullSafe(F.col("_group")), "left")
     cols = []
     for c in df.columns:
         if c == value:

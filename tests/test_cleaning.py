@@ -107,6 +107,11 @@ def test_medians_count_prices_once(spark, small_dir):
                                   ["category"], "cents", lambda n: F.array(n))) == 1
 
 
+def test_clean_table_reads_the_extract_once(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/crm_extract.parquet")
+    assert files_read(C.clean_extract(raw).clean) == 1
+
+
 def test_medians_leave_out_rows_without_category_or_price(spark):
     rows = [("a", 1), ("a", 1), ("a", 4), ("a", None), (None, 2), (None, None), ("b", None), ("", 7)]
     df = spark.createDataFrame(rows, "category string, price int").withColumn("price", F.col("price").cast("decimal(18,2)"))
